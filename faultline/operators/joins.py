@@ -49,3 +49,15 @@ def salted_lookup(
 def bounded(df: DataFrame) -> DataFrame:
     """Broadcast a table whose row count is bounded by the domain, not the data."""
     return F.broadcast(df)
+
+
+def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of df.
+
+    ``one_row`` must be a global aggregate (exactly one row); it is
+    broadcast and joined on a constant key.
+    """
+    key = "_one"
+    return (df.withColumn(key, F.lit(1))
+              .join(F.broadcast(one_row.withColumn(key, F.lit(1))), on=key, how="inner")
+              .drop(key))

@@ -63,7 +63,7 @@ def set_where_orders(
     """set_where on lines whose order is in order_ids (and pred, if given)."""
     flagged = flag_by_orders(lines, order_ids)
     cond = F.col("_hit") if pred is None else (F.col("_hit") & F.coalesce(pred, F.lit(False)))
-    return set_where(flagged, cond, values)
+    return _keep_schema(set_where(flagged, cond, values), lines)
 
 
 def replay_orders(

@@ -258,6 +258,16 @@ MART_BUILDERS = {
 }
 
 
+# Source tables each mart reads; a mart whose inputs are unchanged is unchanged.
+MART_INPUTS = {
+    "fct_order_revenue": {"order_headers", "order_lines", "fx_rates"},
+    "fct_daily_revenue": {"order_headers", "order_lines", "fx_rates"},
+    "dim_product_margin": {"order_headers", "order_lines", "fx_rates", "products"},
+    "fct_shipment_performance": {"shipments"},
+    "mart_monthly_margin": {"order_headers", "order_lines", "fx_rates", "products"},
+}
+
+
 def build_marts(raw: Tables, names: tuple[str, ...] = MART_NAMES) -> Tables:
     return {name: MART_BUILDERS[name](raw) for name in names}
 

@@ -60,3 +60,18 @@ def read_tables(
     spark: SparkSession, data_dir: str, names: tuple[str, ...]
 ) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None):
+    """A table of a data folder as a file stream with its declared schema.
+
+    A table stored as one file is streamed from its folder with a file-name
+    filter; a table stored as a folder of files is streamed from that folder.
+    """
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(ALL_SCHEMAS[name])
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isdir(path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
