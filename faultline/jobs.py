@@ -140,7 +140,7 @@ def impacts(spark: SparkSession, data_dir: str) -> DataFrame:
         for iid in P.incident_ids(_catalogue(spark, data_dir)):
             if iid in I.INJECTORS:
                 written = storage.persist_tables(spark, I.INJECTORS[iid](raw), f"{folder}/tasks/{iid}")
-                damaged[iid] = P.Scenario(lambda w=written: {**raw, **w}, set(written))
+                damaged[iid] = P.changed_scenario(raw, written)
         imp = P.with_inert(P.impact(spark, raw, _catalogue(spark, data_dir), damaged))
         storage.write_table(imp.select(*IMPACT.fieldNames()), folder, "impact")
         _IMPACTS[key] = folder

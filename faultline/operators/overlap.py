@@ -34,7 +34,7 @@ RESULT = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-MAX_PER_PASS = 60
+MAX_PER_PASS = 1024
 _SRC = "_src"
 _REF = -1
 
@@ -69,59 +69,91 @@ def _matched(
     unchanged: Sequence[str] = (),
 ) -> DataFrame:
     ref = normalised(reference)
-    parts = [ref.withColumn(_SRC, F.lit(_REF))]
+    tagged = None
     for i, (_, cur) in enumerate(currents):
-        parts.append(_aligned(normalised(cur), ref).withColumn(_SRC, F.lit(i)))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    n = len(currents)
+        part = _aligned(normalised(cur), ref).withColumn(_SRC, F.lit(i))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return _compare(ref, tagged, [k for k, _ in currents], unchanged)
+
+
+def overlap_tagged(
+    reference: DataFrame,
+    tagged: DataFrame,
+    keys: Sequence[str],
+    unchanged: Sequence[str] = (),
+) -> DataFrame:
+    """Like overlap_many for currents held in one frame with a ``_src`` index column.
+
+    Row i of ``keys`` names the current whose rows carry ``_src = i``.  This
+    lets one plan build all variants of a table (a scenario-tagged build)
+    and compare them with the reference in the same single aggregation.
+    """
+    ref = normalised(reference)
+    cur = normalised(tagged)
+    cur = cur.select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ref.schema.fields],
+        F.col(_SRC).cast("int").alias(_SRC),
+    )
+    return _compare(ref, cur, list(keys), unchanged)
+
+
+def _compare(
+    ref: DataFrame, tagged: DataFrame | None, keys: Sequence[str], unchanged: Sequence[str]
+) -> DataFrame:
+    """Counts per current from the normalised reference and tagged currents.
+
+    Three aggregations with a fixed number of expressions, whatever the
+    number of currents: rows counted per (row, source); sources gathered per
+    distinct row (at most one entry per source); then, per source, the
+    distinct rows it shares with the reference and the ones it adds.
+    """
+    spark = ref.sparkSession
+    union = ref.withColumn(_SRC, F.lit(_REF))
+    if tagged is not None:
+        union = union.unionByName(tagged)
+    cols = ref.columns
     src = F.col(_SRC)
-    groups = union.groupBy(*ref.columns).agg(
+    per_src = union.groupBy(*cols, _SRC).agg(F.count(F.lit(1)).alias("_cnt"))
+    rows = per_src.groupBy(*cols).agg(
         F.max(src == _REF).alias("in_ref"),
-        F.bit_or(F.when(src >= 0, F.expr(f"shiftleft(CAST(1 AS BIGINT), {_SRC})"))).alias("mask"),
-        F.count(F.when(src == _REF, 1)).alias("n_ref"),
-        *[F.count(F.when(src == i, 1)).alias(f"n_{i}") for i in range(n)],
+        F.sum(F.when(src == _REF, F.col("_cnt"))).alias("ref_cnt"),
+        F.collect_list(F.when(src >= 0, F.struct(src.alias("i"), F.col("_cnt").alias("cnt")))).alias("srcs"),
     )
-    in_ref = F.col("in_ref")
-    aggs = [F.sum("n_ref").alias("rows_reference"),
-            F.count(F.when(in_ref, 1)).alias("distinct_ref")]
-    for i in range(n):
-        has = (F.coalesce(F.col("mask"), F.lit(0)).bitwiseAND(F.lit(1 << i)) != 0)
-        aggs += [
-            F.count(F.when(in_ref & has, 1)).alias(f"both_{i}"),
-            F.count(F.when(~in_ref & has, 1)).alias(f"extra_{i}"),
-            F.count(F.when(in_ref & ~has, 1)).alias(f"missing_{i}"),
-            F.sum(f"n_{i}").alias(f"rows_{i}"),
-        ]
-    totals = groups.agg(*aggs)
-    rows = []
-    for i, (key, _) in enumerate(currents):
-        both, extra, missing = F.col(f"both_{i}"), F.col(f"extra_{i}"), F.col(f"missing_{i}")
-        union_n = both + extra + missing
-        rows.append(F.struct(
-            F.lit(key).alias("key"),
-            F.lit(True).alias("ok"),
-            F.when(union_n > 0, both / union_n).otherwise(F.lit(0.0)).alias("jaccard"),
-            F.coalesce(F.col(f"rows_{i}"), F.lit(0)).cast("bigint").alias("rows_current"),
-            F.coalesce(F.col("rows_reference"), F.lit(0)).cast("bigint").alias("rows_reference"),
-            missing.cast("bigint").alias("missing"),
-            extra.cast("bigint").alias("extra"),
-            F.lit(None).cast("string").alias("error"),
-        ))
-    rows_ref = F.coalesce(F.col("rows_reference"), F.lit(0)).cast("bigint")
-    for key in unchanged:
-        rows.append(F.struct(
-            F.lit(key).alias("key"),
-            F.lit(True).alias("ok"),
+    ref_tot = rows.agg(
+        F.count(F.when(F.col("in_ref"), 1)).alias("distinct_ref"),
+        F.coalesce(F.sum("ref_cnt"), F.lit(0)).cast("bigint").alias("rows_reference"),
+    )
+    hits = rows.select("in_ref", F.explode("srcs").alias("s")).groupBy(F.col("s.i").alias("i")).agg(
+        F.count(F.when(F.col("in_ref"), 1)).alias("both"),
+        F.count(F.when(~F.col("in_ref"), 1)).alias("extra"),
+        F.sum("s.cnt").alias("rows_current"),
+    )
+    names = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, key string")
+    per_key = attach(names.join(hits, on="i", how="left"), ref_tot)
+    both = F.coalesce(F.col("both"), F.lit(0))
+    extra = F.coalesce(F.col("extra"), F.lit(0))
+    missing = F.col("distinct_ref") - both
+    union_n = both + extra + missing
+    out = per_key.select(
+        "key", F.lit(True).alias("ok"),
+        F.when(union_n > 0, both / union_n).otherwise(F.lit(0.0)).alias("jaccard"),
+        F.coalesce(F.col("rows_current"), F.lit(0)).cast("bigint").alias("rows_current"),
+        "rows_reference",
+        missing.cast("bigint").alias("missing"),
+        extra.cast("bigint").alias("extra"),
+        F.lit(None).cast("string").alias("error"),
+    )
+    if unchanged:
+        same = spark.createDataFrame([(k,) for k in unchanged], "key string")
+        out_same = attach(same, ref_tot).select(
+            "key", F.lit(True).alias("ok"),
             F.when(F.col("distinct_ref") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("jaccard"),
-            rows_ref.alias("rows_current"),
-            rows_ref.alias("rows_reference"),
-            F.lit(0).cast("bigint").alias("missing"),
-            F.lit(0).cast("bigint").alias("extra"),
+            F.col("rows_reference").alias("rows_current"), "rows_reference",
+            F.lit(0).cast("bigint").alias("missing"), F.lit(0).cast("bigint").alias("extra"),
             F.lit(None).cast("string").alias("error"),
-        ))
-    return totals.select(F.inline(F.array(*rows)))
+        )
+        out = out.unionByName(out_same) if keys else out_same
+    return out
 
 
 def _mismatched(reference: DataFrame, key: str, current: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from faultline.names import MART_NAMES
-from faultline.operators.overlap import RESULT, error_rows, overlap_many
+from faultline.operators.overlap import RESULT, error_rows, overlap_many, overlap_tagged
 from faultline.plans import incidents as I
 from faultline.plans import repairs as R
 from faultline.plans.warehouse import MART_BUILDERS, MART_INPUTS, build_marts, conform_mart
@@ -54,12 +54,61 @@ class Scenario:
 
     build: Callable[[], Tables]
     changed: set[str] | None = None
+    tables: Tables | None = None
+    base: Tables | None = None
 
 
 def damaged_scenario(raw: Tables, change: Callable[[Tables], Tables]) -> Scenario:
     """The warehouse after a rewrite returning only the tables it changes."""
     changed = change(raw)
-    return Scenario(lambda: {**raw, **changed}, set(changed))
+    return changed_scenario(raw, changed)
+
+
+def changed_scenario(raw: Tables, changed: Tables) -> Scenario:
+    """The warehouse raw with the given tables replaced."""
+    return Scenario(lambda: {**raw, **changed}, set(changed), changed, raw)
+
+
+SRC = "_src"
+
+
+def tagged_tables(raw: Tables, variants: list[Tables], names: set[str]) -> Tables:
+    """Source tables of many warehouse variants in one frame each, tagged by variant.
+
+    ``variants[i]`` holds the tables variant i changed; every other table of
+    variant i is the clean one, fanned out by exploding the list of variant
+    indices that kept it.  Marts built with ``by=("_src",)`` over the result
+    compute all variants in one plan.
+    """
+    out = {}
+    for name in names:
+        parts = [v[name].withColumn(SRC, F.lit(i)) for i, v in enumerate(variants) if name in v]
+        kept = [i for i, v in enumerate(variants) if name not in v]
+        if kept:
+            ids = F.array(*[F.lit(i) for i in kept]) if len(kept) > 1 else None
+            src = F.explode(ids) if ids is not None else F.lit(kept[0])
+            parts.append(raw[name].withColumn(SRC, src))
+        frame = parts[0]
+        for p in parts[1:]:
+            frame = frame.unionByName(p)
+        out[name] = frame
+    return out
+
+
+def _tagged_overlap(
+    spark: SparkSession, raw: Tables, ref: DataFrame, mart: str,
+    keys: list[str], variants: list[Tables], unchanged: list[str],
+) -> DataFrame:
+    try:
+        tagged = tagged_tables(raw, variants, MART_INPUTS[mart])
+        cur = MART_BUILDERS[mart](tagged, by=(SRC,))
+        return overlap_tagged(ref, cur, keys, unchanged)
+    except (AnalysisException, KeyError, ValueError) as exc:
+        msg = f"{mart}: {type(exc).__name__}: {str(exc).splitlines()[0]}"
+        out = error_rows(spark, [(k, msg) for k in keys])
+        if unchanged:
+            out = out.unionByName(overlap_many(ref, [], unchanged))
+        return out
 
 
 def compare_scenarios(
@@ -72,9 +121,12 @@ def compare_scenarios(
 
     Result: the RESULT columns (``key`` is the scenario) plus ``mart``.
     """
+    tagged_keys = [k for k, sc in scenarios.items() if sc.tables is not None]
     built: dict[str, Tables] = {}
     failed: dict[str, str] = {}
     for key, sc in scenarios.items():
+        if sc.tables is not None:
+            continue
         tables, err = _try_build(key, sc.build)
         if err is not None:
             failed[key] = err
@@ -102,6 +154,15 @@ def compare_scenarios(
         if ref is None:
             errors = [(k, f"reference {mart} unreadable") for k in scenarios]
             currents, unchanged = [], []
+        elif tagged_keys:
+            hit = [k for k in tagged_keys if MART_INPUTS[mart] & set(scenarios[k].tables)]
+            same = [k for k in tagged_keys if k not in hit]
+            if hit:
+                parts.append(_tagged_overlap(
+                    spark, scenarios[hit[0]].base, ref, mart, hit,
+                    [scenarios[k].tables for k in hit], same).withColumn("mart", F.lit(mart)))
+            elif same:
+                unchanged.extend(same)
         if currents or unchanged:
             parts.append(overlap_many(ref, currents, unchanged).withColumn("mart", F.lit(mart)))
         if errors:
@@ -258,7 +319,7 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
             continue
         changed = I.INJECTORS[iid](raw)
         written = storage.persist_tables(spark, changed, f"{folder}/tasks/{iid}")
-        damaged[iid] = Scenario(lambda w=written: {**raw, **w}, set(written))
+        damaged[iid] = changed_scenario(raw, written)
     imp = impact(spark, raw, catalogue, damaged)
     rows = with_inert(imp).select(
         "incident_id", "mart", F.bround("jaccard", 4).alias("jaccard"),
@@ -298,7 +359,8 @@ def solvability_check(
             hurt = {**raw, **hurt_changed}
             fixed_changed = R.REPAIRS[iid](hurt)
             fixed = R.guard_source_only(hurt, fixed_changed)
-            scenarios[iid] = Scenario(lambda f=fixed: f, set(hurt_changed) | set(fixed_changed))
+            touched = set(hurt_changed) | set(fixed_changed)
+            scenarios[iid] = changed_scenario(raw, {t: fixed[t] for t in touched})
     parts = []
     if scenarios:
         res = compare_scenarios(spark, build_marts(raw), scenarios)

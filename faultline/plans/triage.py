@@ -54,7 +54,7 @@ def triage_price_magnitude(raw: Tables) -> DataFrame:
     """Channel-months whose mean USD unit price is off by powers of ten."""
     h = stg_orders(raw).select("order_id", "currency", "order_date", "source_system")
     fx = _fx_exact(raw)
-    hx = h.join(fx, (h.currency == fx.currency) & (h.order_date == fx.rate_date), "inner")
+    hx = h.join(fx, (h.currency == fx._ccy) & (h.order_date == fx._day), "inner")
     hx = hx.select("order_id", "source_system", F.trunc("order_date", "month").alias("month"), "rate")
     lines = raw["order_lines"].select("order_id", X.dec("unit_price", X.PRICE).alias("p"))
     j = lines.join(hx, on="order_id", how="inner")
@@ -276,7 +276,7 @@ def triage_unconvertible(raw: Tables) -> DataFrame:
     h = h.select("order_id", "customer_id", "order_ts", "status", "currency", "ship_country",
                  "source_system", "order_date").distinct()
     fx = _fx_exact(raw)
-    lost = h.join(fx, (h.currency == fx.currency) & (h.order_date == fx.rate_date), "left_anti")
+    lost = h.join(fx, (h.currency == fx._ccy) & (h.order_date == fx._day), "left_anti")
     countries = raw["shoppers"].select("customer_id", "country")
     j = salted_lookup(lost, countries, "customer_id", spread_by=["order_id"], how="left")
     rec = known_country(F.col("country"))

@@ -29,53 +29,64 @@ Tables = dict[str, DataFrame]
 
 
 # ---------------------------------------------------------------- staging
+# Every builder takes ``by``: extra key columns present in every source
+# table (a scenario tag when many variants of a warehouse are built in one
+# plan).  They are carried through every join and grouping; with ``by``
+# empty the builders produce the plain marts.
 
-def stg_orders(raw: Tables) -> DataFrame:
+By = tuple[str, ...]
+
+
+def _k(by: By, *cols) -> list:
+    return [*by, *cols]
+
+
+def stg_orders(raw: Tables, by: By = ()) -> DataFrame:
     """Order headers with the calendar date of order_ts."""
     h = raw["order_headers"]
     return h.select(
-        "order_id", "customer_id", "order_ts",
+        *by, "order_id", "customer_id", "order_ts",
         F.to_date("order_ts").alias("order_date"),
         "status", "currency", "ship_country", "source_system",
     )
 
 
-def _lines_exact(raw: Tables) -> DataFrame:
+def _lines_exact(raw: Tables, by: By = ()) -> DataFrame:
     """Order lines with the decimal line amount (internal)."""
     lines = raw["order_lines"]
     return lines.select(
-        "item_id", "order_id", "sku", "quantity", "unit_price",
+        *by, "item_id", "order_id", "sku", "quantity", "unit_price",
         F.coalesce(F.col("discount_pct"), F.lit(0.0)).alias("discount_pct"),
         X.line_amount("quantity", "unit_price", "discount_pct").alias("line_amount"),
     )
 
 
-def stg_order_items(raw: Tables) -> DataFrame:
+def stg_order_items(raw: Tables, by: By = ()) -> DataFrame:
     """Order lines, missing discounts as zero, with the unrounded line amount."""
-    return _lines_exact(raw).select(
-        "item_id", "order_id", "sku", "quantity", "unit_price", "discount_pct",
+    return _lines_exact(raw, by).select(
+        *by, "item_id", "order_id", "sku", "quantity", "unit_price", "discount_pct",
         X.to_double(F.col("line_amount")).alias("line_amount_local"),
     )
 
 
-def stg_products(raw: Tables) -> DataFrame:
-    return raw["products"].select("sku", "category", "cost_usd", "weight_kg")
+def stg_products(raw: Tables, by: By = ()) -> DataFrame:
+    return raw["products"].select(*by, "sku", "category", "cost_usd", "weight_kg")
 
 
-def stg_shipments(raw: Tables) -> DataFrame:
+def stg_shipments(raw: Tables, by: By = ()) -> DataFrame:
     """Shipments with transit_hours = clock-hour boundaries crossed."""
     s = raw["shipments"]
     return s.select(
-        "shipment_id", "order_id", "carrier", "dispatch_ts", "delivery_ts",
+        *by, "shipment_id", "order_id", "carrier", "dispatch_ts", "delivery_ts",
         hour_boundaries(F.col("dispatch_ts"), F.col("delivery_ts")).cast("bigint").alias("transit_hours"),
         "weight_kg", "cost_usd",
     )
 
 
-def stg_fx(raw: Tables) -> DataFrame:
+def stg_fx(raw: Tables, by: By = ()) -> DataFrame:
     """One rate per (currency, calendar day): the largest loaded."""
     fx = raw["fx_rates"]
-    return fx.groupBy("currency", F.to_date("rate_date").alias("rate_date")).agg(
+    return fx.groupBy(*by, "currency", F.to_date("rate_date").alias("rate_date")).agg(
         F.max("rate_to_usd").alias("rate_to_usd")
     )
 
@@ -92,46 +103,45 @@ def staging(raw: Tables) -> Tables:
 
 # ---------------------------------------------------------------- shared parts
 
-def _fx_exact(raw: Tables) -> DataFrame:
-    """stg_fx with a decimal rate, broadcast: its size is bounded by the calendar."""
-    fx = stg_fx(raw).select(
-        "currency", "rate_date", X.dec("rate_to_usd", X.RATE).alias("rate")
+def _fx_exact(raw: Tables, by: By = ()) -> DataFrame:
+    """stg_fx with a decimal rate, broadcast: its size is bounded by the calendar
+    (times the number of variants when ``by`` tags several)."""
+    fx = stg_fx(raw, by).select(
+        *by, F.col("currency").alias("_ccy"), F.col("rate_date").alias("_day"),
+        X.dec("rate_to_usd", X.RATE).alias("rate")
     )
     return bounded(fx)
 
 
-def qualifying_orders(raw: Tables) -> DataFrame:
+def qualifying_orders(raw: Tables, by: By = ()) -> DataFrame:
     """Header rows kept by the revenue marts, with sign and fx rate.
 
     Status not null and not 'cancelled', and a rate for (currency, order
     date); a null currency never has one.  One row per header row.
     """
-    h = stg_orders(raw).filter(F.col("status").isNotNull() & (F.col("status") != "cancelled"))
-    fx = _fx_exact(raw)
-    joined = h.join(
-        fx,
-        (h.currency == fx.currency) & (h.order_date == fx.rate_date),
-        "inner",
-    ).drop(fx.currency).drop(fx.rate_date)
+    h = stg_orders(raw, by).filter(F.col("status").isNotNull() & (F.col("status") != "cancelled"))
+    fx = _fx_exact(raw, by)
+    cond = [h[b] == fx[b] for b in by] + [h.currency == fx._ccy, h.order_date == fx._day]
+    joined = h.join(fx, cond, "inner").select(*[h[c] for c in h.columns], fx.rate)
     sign = F.when(F.col("status") == "refunded", F.lit(-1)).otherwise(F.lit(1))
     return joined.withColumn("sign", sign)
 
 
-def _order_line_sums(raw: Tables) -> DataFrame:
-    return _lines_exact(raw).groupBy("order_id").agg(
+def _order_line_sums(raw: Tables, by: By = ()) -> DataFrame:
+    return _lines_exact(raw, by).groupBy(*by, "order_id").agg(
         F.sum("line_amount").cast(X.ORDER_SUM).alias("line_sum")
     )
 
 
-def order_revenue_exact(raw: Tables) -> DataFrame:
+def order_revenue_exact(raw: Tables, by: By = ()) -> DataFrame:
     """fct_order_revenue with decimal money columns (internal)."""
-    orders = qualifying_orders(raw)
-    sums = _order_line_sums(raw)
-    j = orders.join(sums, on="order_id", how="inner")
+    orders = qualifying_orders(raw, by)
+    sums = _order_line_sums(raw, by)
+    j = orders.join(sums, on=_k(by, "order_id"), how="inner")
     local = (F.col("line_sum") * F.col("sign")).cast(X.ORDER_SUM)
     usd = F.round(local * F.col("rate"), 2)
     return j.select(
-        "order_id", "order_date", "currency", "status", "ship_country",
+        *by, "order_id", "order_date", "currency", "status", "ship_country",
         "source_system",
         local.alias("revenue_local"),
         usd.alias("revenue_usd"),
@@ -140,40 +150,40 @@ def order_revenue_exact(raw: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- marts
 
-def fct_order_revenue(raw: Tables) -> DataFrame:
+def fct_order_revenue(raw: Tables, by: By = ()) -> DataFrame:
     """Order-grain revenue; cancelled orders out, refunds negative."""
-    r = order_revenue_exact(raw)
+    r = order_revenue_exact(raw, by)
     return r.select(
-        "order_id", "order_date", "currency", "status", "ship_country",
+        *by, "order_id", "order_date", "currency", "status", "ship_country",
         "source_system",
         X.to_double(F.col("revenue_local")).alias("revenue_local"),
         X.to_double(F.col("revenue_usd")).alias("revenue_usd"),
     )
 
 
-def fct_daily_revenue(raw: Tables) -> DataFrame:
+def fct_daily_revenue(raw: Tables, by: By = ()) -> DataFrame:
     """Per order day: order rows and the sum of their rounded USD revenue."""
-    r = order_revenue_exact(raw)
-    return r.groupBy("order_date").agg(
+    r = order_revenue_exact(raw, by)
+    return r.groupBy(*by, "order_date").agg(
         F.count(F.lit(1)).alias("order_count"),
         X.to_double(F.round(F.sum("revenue_usd"), 2)).alias("revenue_usd"),
     )
 
 
-def dim_product_margin(raw: Tables) -> DataFrame:
+def dim_product_margin(raw: Tables, by: By = ()) -> DataFrame:
     """Units, USD revenue, cost of goods and margin per (sku, category)."""
-    orders = qualifying_orders(raw).select("order_id", "sign", "rate")
-    lines = _lines_exact(raw).select("order_id", "sku", "quantity", "line_amount")
-    pairs = lines.join(orders, on="order_id", how="inner")
+    orders = qualifying_orders(raw, by).select(*by, "order_id", "sign", "rate")
+    lines = _lines_exact(raw, by).select(*by, "order_id", "sku", "quantity", "line_amount")
+    pairs = lines.join(orders, on=_k(by, "order_id"), how="inner")
     line_rev = (F.col("line_amount") * F.col("sign")).cast(X.LINE) * F.col("rate")
-    per_sku = pairs.groupBy("sku").agg(
+    per_sku = pairs.groupBy(*by, "sku").agg(
         F.sum("quantity").alias("units"),
         F.sum(line_rev).alias("rev"),
     )
-    products = stg_products(raw).select("sku", "category", X.dec("cost_usd", X.COST).alias("cost"))
-    j = per_sku.join(products, on="sku", how="inner")
+    products = stg_products(raw, by).select(*by, "sku", "category", X.dec("cost_usd", X.COST).alias("cost"))
+    j = per_sku.join(products, on=_k(by, "sku"), how="inner")
     cogs = X.dec(F.col("units"), X.QTY) * F.col("cost")
-    grouped = j.groupBy("sku", "category").agg(
+    grouped = j.groupBy(*by, "sku", "category").agg(
         F.sum("units").alias("units_sold"),
         F.sum("rev").alias("rev"),
         F.sum(cogs).alias("cogs"),
@@ -181,7 +191,7 @@ def dim_product_margin(raw: Tables) -> DataFrame:
     margin = F.col("rev") - F.col("cogs")
     pct = F.round(F.lit(100.0) * X.ratio(margin, F.col("rev")), 2)
     return grouped.select(
-        "sku", "category",
+        *by, "sku", "category",
         F.col("units_sold").cast("bigint").alias("units_sold"),
         X.to_double(F.round(F.col("rev"), 2)).alias("revenue_usd"),
         X.to_double(F.round(F.col("cogs"), 2)).alias("cogs_usd"),
@@ -190,27 +200,28 @@ def dim_product_margin(raw: Tables) -> DataFrame:
     )
 
 
-def fct_shipment_performance(raw: Tables) -> DataFrame:
+def fct_shipment_performance(raw: Tables, by: By = ()) -> DataFrame:
     """Per carrier: count, mean transit hours, weight, cost and cost per kg."""
-    s = stg_shipments(raw)
-    g = s.groupBy("carrier").agg(
+    s = stg_shipments(raw, by)
+    g = s.groupBy(*by, "carrier").agg(
         F.count(F.lit(1)).alias("shipment_count"),
         F.sum(X.dec("transit_hours", X.QTY)).alias("t_sum"),
         F.count("transit_hours").alias("t_n"),
         F.sum(X.dec("weight_kg", X.WEIGHT)).alias("w"),
         F.sum(X.dec("cost_usd", X.COST)).alias("c"),
     )
+    mean = F.col("t_sum") / F.nullif(X.dec(F.col("t_n"), X.QTY), F.lit(0).cast(X.QTY))
     return g.select(
-        "carrier",
+        *by, "carrier",
         F.col("shipment_count").cast("bigint").alias("shipment_count"),
-        X.to_double(F.round(F.col("t_sum") / F.nullif(X.dec(F.col("t_n"), X.QTY), F.lit(0).cast(X.QTY)), 2)).alias("avg_transit_hours"),
+        X.to_double(F.round(mean, 2)).alias("avg_transit_hours"),
         X.to_double(F.round(F.col("w"), 2)).alias("total_weight_kg"),
         X.to_double(F.round(F.col("c"), 2)).alias("total_cost_usd"),
         F.round(X.ratio(F.col("c"), F.col("w")), 4).alias("cost_per_kg"),
     )
 
 
-def mart_monthly_margin(raw: Tables) -> DataFrame:
+def mart_monthly_margin(raw: Tables, by: By = ()) -> DataFrame:
     """Monthly USD revenue, cost of goods and gross margin percent.
 
     Each header row pairs with each revenue row of its order, and each pair
@@ -219,30 +230,30 @@ def mart_monthly_margin(raw: Tables) -> DataFrame:
     (order, month), pushed down to the lines, and lines are summed per
     (sku, month) before the products join: the same sums, no hot-sku skew.
     """
-    headers = stg_orders(raw).select(
-        "order_id", F.trunc("order_date", "month").alias("month")
+    headers = stg_orders(raw, by).select(
+        *by, "order_id", F.trunc("order_date", "month").alias("month")
     )
-    h_count = headers.groupBy("order_id", "month").agg(F.count(F.lit(1)).alias("nh"))
-    rev = order_revenue_exact(raw).groupBy("order_id").agg(
+    h_count = headers.groupBy(*by, "order_id", "month").agg(F.count(F.lit(1)).alias("nh"))
+    rev = order_revenue_exact(raw, by).groupBy(*by, "order_id").agg(
         F.sum("revenue_usd").alias("rsum"), F.count(F.lit(1)).alias("nr")
     )
-    pairs = h_count.join(rev, on="order_id", how="inner")
-    month_rev = pairs.groupBy("month").agg(
+    pairs = h_count.join(rev, on=_k(by, "order_id"), how="inner")
+    month_rev = pairs.groupBy(*by, "month").agg(
         F.sum(F.col("rsum") * F.col("nh")).alias("rev")
     )
-    weights = pairs.select("order_id", "month", (F.col("nh") * F.col("nr")).alias("w"))
-    lines = raw["order_lines"].select("order_id", "sku", "quantity")
-    wq = lines.join(weights, on="order_id", how="inner").groupBy("sku", "month").agg(
+    weights = pairs.select(*by, "order_id", "month", (F.col("nh") * F.col("nr")).alias("w"))
+    lines = raw["order_lines"].select(*by, "order_id", "sku", "quantity")
+    wq = lines.join(weights, on=_k(by, "order_id"), how="inner").groupBy(*by, "sku", "month").agg(
         F.sum(F.col("w") * F.col("quantity")).alias("wq")
     )
-    products = stg_products(raw).select("sku", X.dec("cost_usd", X.COST).alias("cost"))
-    month_cogs = wq.join(products, on="sku", how="inner").groupBy("month").agg(
+    products = stg_products(raw, by).select(*by, "sku", X.dec("cost_usd", X.COST).alias("cost"))
+    month_cogs = wq.join(products, on=_k(by, "sku"), how="inner").groupBy(*by, "month").agg(
         F.sum(X.dec(F.col("wq"), X.QTY) * F.col("cost")).alias("cogs")
     )
-    m = month_rev.join(month_cogs, on="month", how="left")
+    m = month_rev.join(month_cogs, on=_k(by, "month"), how="left")
     pct = F.round(F.lit(100.0) * X.ratio(F.col("rev") - F.col("cogs"), F.col("rev")), 2)
     return m.select(
-        "month",
+        *by, "month",
         X.to_double(F.round(F.col("rev"), 2)).alias("revenue_usd"),
         X.to_double(F.round(F.col("cogs"), 2)).alias("cogs_usd"),
         pct.alias("gross_margin_pct"),
