@@ -216,3 +216,164 @@ def injected_table(raw: Tables, incident_id: str) -> DataFrame:
     changed = INJECTORS[incident_id](raw)
     name = PRIMARY_OUTPUT.get(incident_id, next(iter(changed)))
     return changed[name]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named like the source tables, stating what
+# each injector returns; tests compare the DataFrame rewrites with them.
+# Scaled values are computed on decimals, as the rewrites do.
+
+_DAY = "CAST(order_ts AS DATE)"
+_ORDERS_OF = "order_id IN (SELECT order_id FROM order_headers WHERE {})"
+
+INJECT_UNIT_DRIFT_WEIGHT_SQL = """
+SELECT shipment_id, order_id, carrier, dispatch_ts, delivery_ts,
+       CASE WHEN carrier = 'TIDEWAY'
+            THEN CAST(CAST(weight_kg AS DECIMAL(18,6)) * 1000 AS DOUBLE)
+            ELSE weight_kg END AS weight_kg,
+       cost_usd
+FROM shipments
+"""
+
+INJECT_CURRENCY_MISLABEL_SQL = f"""
+SELECT order_id, customer_id, order_ts, status,
+       CASE WHEN source_system = 'partner_api'
+             AND {_DAY} >= DATE '2024-06-01' AND {_DAY} < DATE '2024-08-01'
+            THEN 'USD' ELSE currency END AS currency,
+       ship_country, source_system
+FROM order_headers
+"""
+
+INJECT_DUPLICATE_ITEMS_SQL = f"""
+SELECT * FROM order_lines
+UNION ALL
+SELECT item_id + {OFFSET}, order_id, sku, quantity, unit_price, discount_pct
+FROM order_lines
+WHERE {_ORDERS_OF.format(f"{_DAY} >= DATE '2024-05-01' AND {_DAY} < DATE '2024-05-15'")}
+"""
+
+INJECT_FX_DUPLICATE_RATE_SQL = """
+SELECT * FROM fx_rates
+UNION ALL
+SELECT currency, rate_date,
+       CAST(round(CAST(rate_to_usd AS DECIMAL(15,8)) * 1.35, 6) AS DOUBLE)
+FROM fx_rates
+WHERE currency = 'EUR'
+  AND CAST(rate_date AS DATE) >= DATE '2024-07-01' AND CAST(rate_date AS DATE) < DATE '2024-07-15'
+"""
+
+INJECT_DISCOUNT_SCALE_SQL = f"""
+SELECT item_id, order_id, sku, quantity, unit_price,
+       CASE WHEN {_ORDERS_OF.format(f"{_DAY} >= DATE '2024-03-01' AND {_DAY} < DATE '2024-03-20'")}
+             AND discount_pct > 0
+            THEN CAST(CAST(discount_pct AS DECIMAL(12,6)) * 100 AS DOUBLE)
+            ELSE discount_pct END AS discount_pct
+FROM order_lines
+"""
+
+INJECT_PRICE_SCALE_SQL = f"""
+SELECT item_id, order_id, sku, quantity,
+       CASE WHEN {_ORDERS_OF.format(f"source_system = 'mobile' AND {_DAY} >= DATE '2024-09-01'")}
+            THEN CAST(CAST(unit_price AS DECIMAL(18,4)) * 100 AS DOUBLE)
+            ELSE unit_price END AS unit_price,
+       discount_pct
+FROM order_lines
+"""
+
+INJECT_TIMEZONE_SHIFT_SQL = """
+SELECT order_id, customer_id,
+       CASE WHEN source_system = 'partner_api'
+            THEN order_ts + INTERVAL 5 HOUR + INTERVAL 30 MINUTE
+            ELSE order_ts END AS order_ts,
+       status, currency, ship_country, source_system
+FROM order_headers
+"""
+
+INJECT_STALE_PARTITION_SQL = f"""
+SELECT * FROM order_headers
+UNION ALL
+SELECT order_id + {OFFSET}, customer_id, order_ts + INTERVAL 1 DAY, status, currency,
+       ship_country, source_system
+FROM order_headers WHERE {_DAY} = DATE '2024-04-10'
+"""
+
+INJECT_STALE_PARTITION_LINES_SQL = f"""
+SELECT * FROM order_lines
+UNION ALL
+SELECT item_id + {OFFSET}, order_id + {OFFSET}, sku, quantity, unit_price, discount_pct
+FROM order_lines WHERE {_ORDERS_OF.format(f"{_DAY} = DATE '2024-04-10'")}
+"""
+
+INJECT_CATEGORY_CASE_SQL = """
+SELECT sku,
+       CASE WHEN right(sku, 1) IN ('1', '3', '5') THEN upper(category)
+            WHEN right(sku, 1) IN ('7', '9') THEN '  ' || category || ' '
+            ELSE category END AS category,
+       cost_usd, weight_kg
+FROM products
+"""
+
+INJECT_FX_INVERTED_SQL = """
+SELECT currency, rate_date,
+       CASE WHEN currency = 'INR'
+            THEN CAST(round(1 / nullif(CAST(rate_to_usd AS DECIMAL(15,8)), 0), 6) AS DOUBLE)
+            ELSE rate_to_usd END AS rate_to_usd
+FROM fx_rates
+"""
+
+INJECT_SHIPMENT_DUPES_SQL = f"""
+SELECT * FROM shipments
+UNION ALL
+SELECT shipment_id + {OFFSET}, order_id, carrier, dispatch_ts, delivery_ts, weight_kg, cost_usd
+FROM shipments WHERE carrier = 'CITYHOP'
+"""
+
+INJECT_TIMESTAMP_SWAP_SQL = """
+SELECT shipment_id, order_id, carrier,
+       CASE WHEN carrier = 'SKYLANE' THEN delivery_ts ELSE dispatch_ts END AS dispatch_ts,
+       CASE WHEN carrier = 'SKYLANE' THEN dispatch_ts ELSE delivery_ts END AS delivery_ts,
+       weight_kg, cost_usd
+FROM shipments
+"""
+
+INJECT_SOURCE_ROWS_DELETED_SQL = f"""
+SELECT * FROM order_lines
+WHERE NOT {_ORDERS_OF.format(f"{_DAY} >= DATE '2024-09-20'")}
+"""
+
+INJECT_CURRENCY_ERASED_SQL = f"""
+SELECT order_id, customer_id, order_ts, status,
+       CASE WHEN {_DAY} >= DATE '2024-02-10' AND {_DAY} < DATE '2024-02-20'
+            THEN NULL ELSE currency END AS currency,
+       CASE WHEN {_DAY} >= DATE '2024-02-10' AND {_DAY} < DATE '2024-02-20'
+            THEN NULL ELSE ship_country END AS ship_country,
+       source_system
+FROM order_headers
+"""
+
+INJECT_CURRENCY_ERASED_SHOPPERS_SQL = f"""
+SELECT customer_id,
+       CASE WHEN customer_id IN (SELECT customer_id FROM order_headers
+                                 WHERE {_DAY} >= DATE '2024-02-10' AND {_DAY} < DATE '2024-02-20')
+            THEN NULL ELSE country END AS country,
+       signup_date, segment
+FROM shoppers
+"""
+
+INJECT_COGS_CONTRACT_CHANGE_SQL = """
+SELECT sku, category,
+       CASE WHEN category = 'Electronics'
+            THEN CAST(round(CAST(cost_usd AS DECIMAL(18,4)) * 1.42, 2) AS DOUBLE)
+            ELSE cost_usd END AS cost_usd,
+       weight_kg
+FROM products
+"""
+
+INJECT_AMBIGUOUS_BACKFILL_SQL = f"""
+SELECT * FROM order_lines
+UNION ALL
+SELECT item_id + {OFFSET}, order_id, sku, quantity,
+       CAST(round(CAST(unit_price AS DECIMAL(18,4)) * 1.18, 2) AS DOUBLE), discount_pct
+FROM order_lines
+WHERE {_ORDERS_OF.format(f"{_DAY} >= DATE '2024-01-20' AND {_DAY} < DATE '2024-01-31'")}
+"""

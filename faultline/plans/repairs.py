@@ -230,3 +230,139 @@ def quarantine_split(raw: Tables) -> tuple[Tables, DataFrame]:
     p = raw["products"]
     out["products"] = p.join(ids("products"), p.sku == F.col("row_id"), "left_anti")
     return out, q
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named like the source tables, stating what
+# each repair returns; tests compare the DataFrame rewrites with them.
+# Divisions by powers of ten are written as products so they stay decimal.
+
+_DAY = "CAST(order_ts AS DATE)"
+
+REPAIR_UNIT_DRIFT_WEIGHT_SQL = """
+SELECT shipment_id, order_id, carrier, dispatch_ts, delivery_ts,
+       CASE WHEN carrier = 'TIDEWAY'
+            THEN CAST(CAST(weight_kg AS DECIMAL(18,6)) * 0.001 AS DOUBLE)
+            ELSE weight_kg END AS weight_kg,
+       cost_usd
+FROM shipments
+"""
+
+REPAIR_CURRENCY_MISLABEL_SQL = f"""
+SELECT h.order_id, h.customer_id, h.order_ts, h.status,
+       CASE WHEN h.source_system = 'partner_api'
+             AND CAST(h.order_ts AS DATE) >= DATE '2024-06-01'
+             AND CAST(h.order_ts AS DATE) < DATE '2024-08-01'
+            THEN CASE s.country WHEN 'US' THEN 'USD' WHEN 'GB' THEN 'GBP'
+                                WHEN 'SG' THEN 'SGD' WHEN 'IN' THEN 'INR'
+                                WHEN 'DE' THEN 'EUR' WHEN 'FR' THEN 'EUR'
+                                WHEN 'NL' THEN 'EUR' END
+            ELSE h.currency END AS currency,
+       h.ship_country, h.source_system
+FROM order_headers h LEFT JOIN shoppers s ON s.customer_id = h.customer_id
+"""
+
+REPAIR_DUPLICATE_ITEMS_SQL = """
+SELECT item_id, order_id, sku, quantity, unit_price, discount_pct
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY order_id, sku, quantity, unit_price, discount_pct ORDER BY item_id) AS rn
+      FROM order_lines)
+WHERE rn = 1
+"""
+
+REPAIR_FX_DUPLICATE_RATE_SQL = """
+WITH m AS (SELECT currency, median(rate_to_usd) AS m FROM fx_rates GROUP BY currency)
+SELECT currency, rate_date, rate_to_usd
+FROM (SELECT f.*, row_number() OVER (
+        PARTITION BY f.currency, f.rate_date
+        ORDER BY abs(f.rate_to_usd - m.m), f.rate_to_usd) AS rn
+      FROM fx_rates f JOIN m USING (currency))
+WHERE rn = 1
+"""
+
+REPAIR_DISCOUNT_SCALE_SQL = """
+SELECT item_id, order_id, sku, quantity, unit_price,
+       CASE WHEN discount_pct > 1
+            THEN CAST(CAST(discount_pct AS DECIMAL(12,6)) * 0.01 AS DOUBLE)
+            ELSE discount_pct END AS discount_pct
+FROM order_lines
+"""
+
+REPAIR_PRICE_SCALE_SQL = f"""
+SELECT item_id, order_id, sku, quantity,
+       CASE WHEN order_id IN (SELECT order_id FROM order_headers
+                              WHERE source_system = 'mobile' AND {_DAY} >= DATE '2024-09-01')
+            THEN CAST(round(CAST(unit_price AS DECIMAL(18,4)) * 0.01, 2) AS DOUBLE)
+            ELSE unit_price END AS unit_price,
+       discount_pct
+FROM order_lines
+"""
+
+REPAIR_TIMEZONE_SHIFT_SQL = """
+SELECT order_id, customer_id,
+       CASE WHEN source_system = 'partner_api'
+            THEN order_ts - INTERVAL 5 HOUR - INTERVAL 30 MINUTE
+            ELSE order_ts END AS order_ts,
+       status, currency, ship_country, source_system
+FROM order_headers
+"""
+
+REPAIR_STALE_PARTITION_SQL = f"SELECT * FROM order_headers WHERE order_id < {OFFSET}"
+
+REPAIR_STALE_PARTITION_LINES_SQL = f"SELECT * FROM order_lines WHERE order_id < {OFFSET}"
+
+REPAIR_CATEGORY_CASE_SQL = """
+SELECT sku,
+       CASE upper(trim(category))
+            WHEN 'APPAREL' THEN 'Apparel' WHEN 'HOME' THEN 'Home'
+            WHEN 'ELECTRONICS' THEN 'Electronics' WHEN 'GROCERY' THEN 'Grocery'
+            WHEN 'OUTDOOR' THEN 'Outdoor' WHEN 'BEAUTY' THEN 'Beauty'
+            ELSE category END AS category,
+       cost_usd, weight_kg
+FROM products
+"""
+
+REPAIR_FX_INVERTED_SQL = """
+SELECT currency, rate_date,
+       CASE WHEN currency = 'INR'
+            THEN CAST(round(1 / nullif(CAST(rate_to_usd AS DECIMAL(15,8)), 0), 6) AS DOUBLE)
+            ELSE rate_to_usd END AS rate_to_usd
+FROM fx_rates
+"""
+
+REPAIR_SHIPMENT_DUPES_SQL = """
+SELECT shipment_id, order_id, carrier, dispatch_ts, delivery_ts, weight_kg, cost_usd
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY order_id, carrier, dispatch_ts, delivery_ts, weight_kg, cost_usd
+        ORDER BY shipment_id) AS rn
+      FROM shipments)
+WHERE rn = 1
+"""
+
+REPAIR_TIMESTAMP_SWAP_SQL = """
+SELECT shipment_id, order_id, carrier,
+       CASE WHEN carrier = 'SKYLANE' THEN delivery_ts ELSE dispatch_ts END AS dispatch_ts,
+       CASE WHEN carrier = 'SKYLANE' THEN dispatch_ts ELSE delivery_ts END AS delivery_ts,
+       weight_kg, cost_usd
+FROM shipments
+"""
+
+QUARANTINE_SQL = f"""
+SELECT 'source_rows_deleted' AS reason, 'order_headers' AS table_name,
+       CAST(order_id AS VARCHAR) AS row_id
+FROM order_headers h
+WHERE status <> 'cancelled' AND {_DAY} >= DATE '2024-09-20'
+  AND NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = h.order_id)
+UNION ALL
+SELECT 'currency_erased', 'order_headers', CAST(order_id AS VARCHAR)
+FROM order_headers WHERE currency IS NULL AND status <> 'cancelled'
+UNION ALL
+SELECT 'ambiguous_backfill', 'order_lines', CAST(l.item_id AS VARCHAR)
+FROM order_lines l
+JOIN (SELECT order_id, sku, quantity, discount_pct FROM order_lines
+      GROUP BY ALL HAVING count(DISTINCT unit_price) > 1) g
+  ON l.order_id = g.order_id AND l.sku = g.sku AND l.quantity = g.quantity
+ AND l.discount_pct IS NOT DISTINCT FROM g.discount_pct
+UNION ALL
+SELECT 'cogs_contract_change', 'products', sku FROM products WHERE category = 'Electronics'
+"""
