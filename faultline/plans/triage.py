@@ -401,3 +401,213 @@ def triage_sweep(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named like the source tables, stating what
+# each rule returns; tests compare the DataFrame rules with them.  The
+# uniform-step rule reads its prior snapshot from a view prior_products.
+
+_FX_DAY_SQL = """
+  SELECT currency, CAST(rate_date AS DATE) AS d, max(rate_to_usd) AS rate
+  FROM fx_rates GROUP BY 1, 2
+"""
+
+_ORDER_DAY_SQL = """
+  SELECT order_id, min(CAST(order_ts AS DATE)) AS order_date
+  FROM order_headers GROUP BY order_id
+"""
+
+_IMPLIED_CURRENCY_SQL = """
+  CASE s.country WHEN 'US' THEN 'USD' WHEN 'GB' THEN 'GBP' WHEN 'SG' THEN 'SGD'
+                 WHEN 'IN' THEN 'INR' WHEN 'DE' THEN 'EUR' WHEN 'FR' THEN 'EUR'
+                 WHEN 'NL' THEN 'EUR' END
+"""
+
+TRIAGE_WEIGHT_MAGNITUDE_SQL = """
+WITH g AS (SELECT carrier, avg(weight_kg) AS avg_weight FROM shipments GROUP BY carrier),
+m AS (SELECT median(avg_weight) AS m FROM g)
+SELECT carrier, avg_weight, avg_weight / nullif(m, 0) AS ratio,
+       CAST(round(log10(CASE WHEN avg_weight / nullif(m, 0) > 0 THEN avg_weight / m END)) AS INTEGER)
+         AS magnitude,
+       coalesce(avg_weight / nullif(m, 0) >= 100 OR avg_weight / nullif(m, 0) <= 0.01, false) AS flagged
+FROM g, m
+"""
+
+TRIAGE_PRICE_MAGNITUDE_SQL = f"""
+WITH fx AS ({_FX_DAY_SQL}),
+g AS (
+  SELECT h.source_system, CAST(date_trunc('month', h.order_ts) AS DATE) AS month,
+         avg(l.unit_price * fx.rate) AS avg_price_usd
+  FROM order_lines l
+  JOIN order_headers h ON h.order_id = l.order_id
+  JOIN fx ON fx.currency = h.currency AND fx.d = CAST(h.order_ts AS DATE)
+  GROUP BY 1, 2
+),
+m AS (SELECT median(avg_price_usd) AS m FROM g)
+SELECT source_system, month, avg_price_usd, avg_price_usd / nullif(m, 0) AS ratio,
+       coalesce(avg_price_usd / nullif(m, 0) >= 50 OR avg_price_usd / nullif(m, 0) <= 0.02, false)
+         AS flagged
+FROM g, m
+"""
+
+TRIAGE_CURRENCY_CONSISTENCY_SQL = f"""
+WITH j AS (
+  SELECT h.source_system, CAST(date_trunc('month', h.order_ts) AS DATE) AS month,
+         h.currency, {_IMPLIED_CURRENCY_SQL} AS implied
+  FROM order_headers h LEFT JOIN shoppers s ON s.customer_id = h.customer_id
+)
+SELECT source_system, month, count(*) AS orders,
+       count(*) FILTER (WHERE implied IS NOT NULL AND (currency IS NULL OR currency <> implied))
+         AS mismatched,
+       count(*) FILTER (WHERE implied IS NOT NULL AND (currency IS NULL OR currency <> implied))
+         / count(*) AS share
+FROM j GROUP BY 1, 2
+"""
+
+TRIAGE_EXACT_DUPLICATES_SQL = f"""
+WITH g AS (
+  SELECT order_id, count(*) AS n FROM order_lines
+  GROUP BY order_id, sku, quantity, unit_price, discount_pct HAVING count(*) > 1
+),
+d AS ({_ORDER_DAY_SQL})
+SELECT d.order_date, count(*) AS groups, CAST(sum(g.n - 1) AS BIGINT) AS extra_rows
+FROM g LEFT JOIN d ON d.order_id = g.order_id GROUP BY d.order_date
+"""
+
+TRIAGE_SHIPMENT_DUPLICATES_SQL = """
+SELECT carrier, count(*) AS groups, CAST(sum(n - 1) AS BIGINT) AS extra_rows
+FROM (SELECT carrier, count(*) AS n FROM shipments
+      GROUP BY order_id, carrier, dispatch_ts, delivery_ts, weight_kg, cost_usd
+      HAVING count(*) > 1)
+GROUP BY carrier
+"""
+
+TRIAGE_CONFLICTING_DUPLICATES_SQL = """
+SELECT order_id, sku, quantity, discount_pct, count(*) AS n_rows,
+       count(DISTINCT unit_price) AS prices,
+       max(unit_price) / nullif(min(unit_price), 0) AS price_ratio, 'ESCALATE' AS verdict
+FROM order_lines
+GROUP BY order_id, sku, quantity, discount_pct
+HAVING count(DISTINCT unit_price) > 1
+"""
+
+TRIAGE_FX_GRAIN_SQL = """
+SELECT currency, CAST(rate_date AS DATE) AS rate_date, count(*) AS n_rows,
+       count(DISTINCT rate_to_usd) AS rates,
+       max(rate_to_usd) / nullif(min(rate_to_usd), 0) AS ratio
+FROM fx_rates GROUP BY 1, 2 HAVING count(DISTINCT rate_to_usd) > 1
+"""
+
+TRIAGE_DOMAIN_DISCOUNT_SQL = f"""
+WITH b AS (
+  SELECT order_id, discount_pct FROM order_lines
+  WHERE discount_pct IS NOT NULL AND (discount_pct < 0 OR discount_pct >= 1)
+),
+d AS ({_ORDER_DAY_SQL})
+SELECT d.order_date, count(*) AS lines, max(b.discount_pct) AS max_discount
+FROM b LEFT JOIN d ON d.order_id = b.order_id GROUP BY d.order_date
+"""
+
+TRIAGE_DISPATCH_LAG_SQL = """
+WITH j AS (
+  SELECT h.source_system, epoch_us(s.dispatch_ts) - epoch_us(h.order_ts) AS lag
+  FROM shipments s JOIN order_headers h ON h.order_id = s.order_id
+)
+SELECT source_system, count(*) AS shipments, min(lag) / 3600000000.0 AS min_lag_hours,
+       count(*) FILTER (WHERE lag % 3600000000 <> 0) AS fractional,
+       count(*) FILTER (WHERE lag % 3600000000 <> 0) / count(*) AS share,
+       count(*) FILTER (WHERE lag % 3600000000 <> 0) / count(*) > 0.5 AS flagged
+FROM j GROUP BY source_system
+"""
+
+TRIAGE_DAY_REPLAY_SQL = """
+WITH h AS (
+  SELECT DISTINCT order_id, customer_id, order_ts, status, currency, source_system
+  FROM order_headers
+),
+sig AS (
+  SELECT order_id,
+         string_agg(concat_ws('|', sku, quantity, unit_price, coalesce(CAST(discount_pct AS VARCHAR), '~')),
+                    ',' ORDER BY concat_ws('|', sku, quantity, unit_price,
+                                           coalesce(CAST(discount_pct AS VARCHAR), '~'))) AS s
+  FROM order_lines GROUP BY order_id
+)
+SELECT DISTINCT a.order_id, b.order_id AS replayed_id, CAST(a.order_ts AS DATE) AS order_date
+FROM h a
+JOIN h b ON a.order_ts = b.order_ts + INTERVAL 1 DAY
+        AND a.customer_id = b.customer_id
+        AND a.status IS NOT DISTINCT FROM b.status
+        AND a.currency IS NOT DISTINCT FROM b.currency
+        AND a.source_system IS NOT DISTINCT FROM b.source_system
+        AND a.order_id <> b.order_id
+JOIN sig sa ON sa.order_id = a.order_id
+JOIN sig sb ON sb.order_id = b.order_id
+WHERE sa.s = sb.s
+"""
+
+TRIAGE_LABEL_FRACTURE_SQL = """
+SELECT upper(trim(category)) AS canonical, count(DISTINCT category) AS spellings,
+       list_sort(list(DISTINCT category)) AS variants, count(*) AS products
+FROM products WHERE category IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT category) > 1
+"""
+
+TRIAGE_RATE_DIRECTION_SQL = """
+WITH ref(currency, reference) AS (
+  VALUES ('USD', 1.0::DOUBLE), ('EUR', 1.083::DOUBLE), ('GBP', 1.262::DOUBLE),
+         ('SGD', 0.748::DOUBLE), ('INR', 0.0121::DOUBLE)
+),
+g AS (SELECT currency, avg(rate_to_usd) AS mean_rate FROM fx_rates GROUP BY currency)
+SELECT currency, mean_rate, mean_rate / reference AS direct,
+       (1 / nullif(mean_rate, 0)) / reference AS inverse,
+       coalesce((mean_rate / reference > 10 OR mean_rate / reference < 0.1)
+                AND abs((1 / nullif(mean_rate, 0)) / reference - 1) <= 0.1, false) AS flagged
+FROM g JOIN ref USING (currency)
+"""
+
+TRIAGE_NEGATIVE_TRANSIT_SQL = """
+SELECT carrier, count(*) AS shipments,
+       count(*) FILTER (WHERE delivery_ts < dispatch_ts) AS negative,
+       count(*) FILTER (WHERE delivery_ts < dispatch_ts) / count(*) AS share,
+       count(*) FILTER (WHERE delivery_ts < dispatch_ts) / count(*) > 0.5 AS flagged
+FROM shipments GROUP BY carrier
+"""
+
+TRIAGE_MISSING_LINES_SQL = """
+WITH o AS (
+  SELECT order_id, min(CAST(order_ts AS DATE)) AS order_date FROM order_headers
+  WHERE status IS NOT NULL AND status <> 'cancelled' GROUP BY order_id
+),
+l AS (SELECT DISTINCT order_id FROM order_lines)
+SELECT o.order_date, count(*) AS orders, count(*) FILTER (WHERE l.order_id IS NULL) AS empty,
+       count(*) FILTER (WHERE l.order_id IS NULL) / count(*) AS share,
+       CASE WHEN count(*) FILTER (WHERE l.order_id IS NULL) / count(*) >= 0.95
+            THEN 'ESCALATE' END AS verdict
+FROM o LEFT JOIN l ON l.order_id = o.order_id GROUP BY o.order_date
+"""
+
+TRIAGE_UNCONVERTIBLE_SQL = f"""
+WITH fx AS ({_FX_DAY_SQL}),
+h AS (SELECT DISTINCT * FROM order_headers WHERE status IS NOT NULL AND status <> 'cancelled')
+SELECT h.order_id, h.currency, s.country,
+       coalesce(s.country IN ('US', 'GB', 'SG', 'IN', 'DE', 'FR', 'NL'), false) AS recoverable,
+       CASE WHEN coalesce(s.country IN ('US', 'GB', 'SG', 'IN', 'DE', 'FR', 'NL'), false)
+            THEN 'REPAIR' ELSE 'ESCALATE' END AS verdict
+FROM h LEFT JOIN shoppers s ON s.customer_id = h.customer_id
+WHERE NOT EXISTS (SELECT 1 FROM fx WHERE fx.currency = h.currency
+                                     AND fx.d = CAST(h.order_ts AS DATE))
+"""
+
+TRIAGE_UNIFORM_STEP_SQL = """
+WITH j AS (
+  SELECT c.category, c.cost_usd / p.cost_usd AS ratio
+  FROM products c JOIN prior_products p ON p.sku = c.sku
+  WHERE p.cost_usd IS NOT NULL AND p.cost_usd <> 0
+)
+SELECT category, count(*) AS products, avg(ratio) AS mean_ratio,
+       coalesce(stddev_samp(ratio), 0) AS std_ratio,
+       CASE WHEN abs(avg(ratio) - 1) > 0.01 AND coalesce(stddev_samp(ratio), 0) < 0.01
+            THEN 'ESCALATE' END AS verdict
+FROM j GROUP BY category
+"""

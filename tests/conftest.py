@@ -51,12 +51,13 @@ def duck(folder: str, extra: dict | None = None) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per table of a data folder."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    extra = extra or {}
     for name in (*RAW_TABLES, *RECORD_TABLES):
         path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
+        if name not in extra and os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    for name, frame in (extra or {}).items():
-        con.register(name, frame)
+    for name, frame in extra.items():
+        con.register(name, frame.toPandas() if hasattr(frame, "toPandas") else frame)
     return con
 
 
