@@ -250,7 +250,9 @@ def strategy_attempts(catalogue: DataFrame) -> DataFrame:
         F.when(oracle, F.col("table_name")).otherwise(F.lit("")).alias("table_name"),
         F.when(oracle, F.coalesce(F.col("column_name"), F.lit(""))).otherwise(F.lit("")).alias("column_name"),
         F.when(oracle, F.array_join(F.col("keywords"), " ")).otherwise(F.lit("")).alias("failure_mode"),
-        F.concat(F.lit("fixed strategy: "), s).alias("rationale"),
+        # the strategy that never decides gives no rationale either
+        F.when(s == "never-decides", F.lit("")).otherwise(
+            F.concat(F.lit("fixed strategy: "), s)).alias("rationale"),
         F.array().cast("array<string>").alias("writes"),
         F.lit(None).cast("string").alias("error"),
     )
