@@ -115,8 +115,8 @@ def compare_all_marts(spark, data_dir, incident: str = DEFAULT_INCIDENT):
 
 
 def task_build(spark, data_dir):
-    raw = _raw(spark, data_dir)
-    return P.task_build(spark, raw, _catalogue(spark, data_dir), storage.run_dir(spark, "task_build"))
+    """Damage of every incident to every mart (4-dp jaccards), from the written build."""
+    return storage.read_written(spark, _task_build_folder(spark, data_dir), "impact", IMPACT)
 
 
 def impact_pivot(spark, data_dir):
@@ -127,24 +127,26 @@ def solvability_check(spark, data_dir):
     return P.solvability_check(spark, _raw(spark, data_dir), _catalogue(spark, data_dir))
 
 
-_IMPACTS: dict[tuple[int, str], str] = {}
+_TASK_BUILDS: dict[tuple[int, str], str] = {}
 
 
-def impacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unrounded per-(incident, mart) jaccards of a data folder, computed once per session."""
+def _task_build_folder(spark: SparkSession, data_dir: str) -> str:
+    """Run the task build of a data folder once per session; its output folder.
+
+    The damaged tables and the impact table are facts of the (immutable)
+    source tables, so every job that needs them reads one written build.
+    """
     key = (id(spark), data_dir)
-    if key not in _IMPACTS:
-        raw = _raw(spark, data_dir)
-        folder = storage.run_dir(spark, "impact")
-        damaged = {}
-        for iid in P.incident_ids(_catalogue(spark, data_dir)):
-            if iid in I.INJECTORS:
-                written = storage.persist_tables(spark, I.INJECTORS[iid](raw), f"{folder}/tasks/{iid}")
-                damaged[iid] = P.changed_scenario(raw, written)
-        imp = P.with_inert(P.impact(spark, raw, _catalogue(spark, data_dir), damaged))
-        storage.write_table(imp.select(*IMPACT.fieldNames()), folder, "impact")
-        _IMPACTS[key] = folder
-    return storage.read_written(spark, _IMPACTS[key], "impact", IMPACT)
+    if key not in _TASK_BUILDS:
+        folder = storage.run_dir(spark, "task_build")
+        P.task_build(spark, _raw(spark, data_dir), _catalogue(spark, data_dir), folder)
+        _TASK_BUILDS[key] = folder
+    return _TASK_BUILDS[key]
+
+
+def impacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unrounded per-(incident, mart) jaccards of a data folder, from its task build."""
+    return storage.read_written(spark, _task_build_folder(spark, data_dir), "impact_exact", IMPACT)
 
 
 # ---------------------------------------------------------------- incidents and repairs

@@ -308,9 +308,10 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
     """Damage a copy per incident, write it, rebuild marts, record the impact.
 
     Each incident's damaged tables are written under ``folder/tasks/<id>``
-    and the marts rebuilt from the written files.  The impact table and the
-    task list (non-inert incidents with their impact per mart) are written
-    too; the returned frame reads the written impact table.
+    and the marts rebuilt from the written files.  The impact table (exact
+    jaccards in ``impact_exact``, 4-dp ones in ``impact``) and the task list
+    (non-inert incidents with their impact per mart) are written too; the
+    returned frame reads the written 4-dp impact table.
     """
     ids = incident_ids(catalogue)
     damaged = {}
@@ -321,9 +322,9 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
         written = storage.persist_tables(spark, changed, f"{folder}/tasks/{iid}")
         damaged[iid] = changed_scenario(raw, written)
     imp = impact(spark, raw, catalogue, damaged)
-    rows = with_inert(imp).select(
-        "incident_id", "mart", F.bround("jaccard", 4).alias("jaccard"),
-        "is_primary", "inert", "error")
+    storage.write_table(with_inert(imp).select(*IMPACT.fieldNames()), folder, "impact_exact")
+    exact_rows = storage.read_written(spark, folder, "impact_exact", IMPACT)
+    rows = exact_rows.withColumn("jaccard", F.bround("jaccard", 4))
     storage.write_table(rows, folder, "impact")
     written = storage.read_written(spark, folder, "impact", IMPACT)
     tasks = (written.filter(~F.col("inert") & F.col("error").isNull())

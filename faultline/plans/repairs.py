@@ -40,14 +40,17 @@ def repair_currency_mislabel(raw: Tables) -> Tables:
     """Partner orders of June-July take the currency of the customer's country.
 
     Only the affected rows are joined to the customers, through a salted
-    lookup because one customer holds a large share of the orders.
+    lookup because one customer holds a large share of the orders; the
+    replicated side holds only the customers of affected orders.
     """
     h = raw["order_headers"]
     pred = (F.col("source_system") == "partner_api") & in_dates(
         F.col("order_ts"), "2024-06-01", "2024-08-01")
     hit = h.filter(pred)
     rest = h.filter(~pred)
-    countries = raw["shoppers"].select("customer_id", "country")
+    # only customers of affected orders are replicated for the salted join
+    countries = raw["shoppers"].select("customer_id", "country").join(
+        hit.select("customer_id").distinct(), on="customer_id", how="left_semi")
     looked = salted_lookup(hit, countries, "customer_id",
                            spread_by=["order_id", "order_ts"], how="left")
     fixed = looked.withColumn("currency", currency_of_country(F.col("country")))

@@ -6,8 +6,9 @@ ESCALATE when they cannot), where the rule allows.  Every rule is a grouped
 aggregate or a join of aggregates; nothing is collected on the driver.
 
 Hot keys: the order-day of a line is found by aggregating headers per order
-first (one row per order_id), so a popular customer or sku never meets a
-join on its own key.  Medians over groups (carriers, channel-months) are
+first (one row per order_id), and headers are counted per customer before
+the customer join, so a popular customer or sku never meets a join on its
+own key.  Medians over groups (carriers, channel-months) are
 taken over the aggregated rows, whose number is bounded by the domain.
 """
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import exact as X
 from faultline.functions.domain import REFERENCE_RATES, currency_of_country, known_country, micros_between
-from faultline.operators.joins import attach, bounded, salted_lookup
+from faultline.operators.joins import attach, bounded
 from faultline.plans.warehouse import _fx_exact, stg_orders
 
 Tables = dict[str, DataFrame]
@@ -70,14 +71,21 @@ def triage_price_magnitude(raw: Tables) -> DataFrame:
 
 def triage_currency_consistency(raw: Tables) -> DataFrame:
     """Orders whose currency disagrees with the customer's country, by channel and month."""
-    h = raw["order_headers"].select("order_id", "order_ts", "customer_id", "currency", "source_system")
+    h = raw["order_headers"]
+    # Headers are counted per (customer, channel, month, currency) before the
+    # customer join: a customer holding a large share of the orders becomes
+    # a few dozen rows, and the join moves counts, not orders.
+    per_customer = h.groupBy(
+        "customer_id", "source_system",
+        F.trunc(F.to_date("order_ts"), "month").alias("month"), "currency",
+    ).agg(F.count(F.lit(1)).alias("n"))
     countries = raw["shoppers"].select("customer_id", "country")
-    j = salted_lookup(h, countries, "customer_id", spread_by=["order_id", "order_ts"], how="left")
+    j = per_customer.join(countries, on="customer_id", how="left")
     implied = currency_of_country(F.col("country"))
     mismatch = implied.isNotNull() & (F.col("currency").isNull() | (F.col("currency") != implied))
-    g = j.groupBy("source_system", F.trunc(F.to_date("order_ts"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.count(F.when(mismatch, 1)).alias("mismatched"),
+    g = j.groupBy("source_system", "month").agg(
+        F.sum("n").cast("bigint").alias("orders"),
+        F.coalesce(F.sum(F.when(mismatch, F.col("n"))), F.lit(0)).cast("bigint").alias("mismatched"),
     )
     return g.select("source_system", "month", "orders", "mismatched",
                     (F.col("mismatched") / F.col("orders")).alias("share"))
@@ -277,8 +285,10 @@ def triage_unconvertible(raw: Tables) -> DataFrame:
                  "source_system", "order_date").distinct()
     fx = _fx_exact(raw)
     lost = h.join(fx, (h.currency == fx._ccy) & (h.order_date == fx._day), "left_anti")
-    countries = raw["shoppers"].select("customer_id", "country")
-    j = salted_lookup(lost, countries, "customer_id", spread_by=["order_id"], how="left")
+    # The unconvertible orders are few; only their customers are looked up.
+    countries = raw["shoppers"].select("customer_id", "country").join(
+        lost.select("customer_id").distinct(), on="customer_id", how="left_semi")
+    j = lost.join(countries, on="customer_id", how="left")
     rec = known_country(F.col("country"))
     return j.select("order_id", "currency", "country", rec.alias("recoverable"),
                     F.when(rec, F.lit("REPAIR")).otherwise(F.lit("ESCALATE")).alias("verdict"))
