@@ -124,7 +124,24 @@ def impact_pivot(spark, data_dir):
 
 
 def solvability_check(spark, data_dir):
-    return P.solvability_check(spark, _raw(spark, data_dir), _catalogue(spark, data_dir))
+    """Inject, repair, rebuild, compare; reads the damaged tables of a task build
+    of this session when there is one."""
+    raw = _raw(spark, data_dir)
+    return P.solvability_check(spark, raw, _catalogue(spark, data_dir),
+                               damaged=_written_damage(spark, data_dir, raw))
+
+
+def _written_damage(spark: SparkSession, data_dir: str, raw: Tables) -> dict[str, Tables] | None:
+    """The damaged tables written by this session's task build of data_dir, if any."""
+    folder = _TASK_BUILDS.get((id(spark), data_dir))
+    if folder is None:
+        return None
+    out = {}
+    for iid, inject in I.INJECTORS.items():
+        names = inject(raw).keys()
+        out[iid] = {n: storage.read_written(spark, f"{folder}/tasks/{iid}", n, raw[n].schema)
+                    for n in names}
+    return out
 
 
 _TASK_BUILDS: dict[tuple[int, str], str] = {}

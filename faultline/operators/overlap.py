@@ -6,11 +6,11 @@ jaccard = |A and B| / |A or B|, and 0 when both are empty.  Tables whose
 column names or order differ from the reference score 0 and report all of
 their distinct rows as missing and extra.
 
-``overlap_many`` compares up to 60 current tables with one reference in a
-single aggregation: every row carries the index of its source, the union is
-grouped by all columns once, and each distinct row records a bit mask of the
-current tables holding it and whether the reference holds it.  The reference
-is read once, not once per comparison, and the only shuffle is the grouping.
+``overlap_many`` compares many current tables with one reference in one
+plan: every row carries the index of its source, the union is grouped by all
+columns, and each distinct row records which sources hold it and how often.
+The reference is read once, not once per comparison, and the plan has no
+branches, so no input is computed twice.
 """
 
 from __future__ import annotations
@@ -102,10 +102,13 @@ def _compare(
 ) -> DataFrame:
     """Counts per current from the normalised reference and tagged currents.
 
-    Three aggregations with a fixed number of expressions, whatever the
-    number of currents: rows counted per (row, source); sources gathered per
-    distinct row (at most one entry per source); then, per source, the
-    distinct rows it shares with the reference and the ones it adds.
+    One lineage, no branches, so the tables being compared are computed
+    once: rows are counted per (row, source); sources are gathered per
+    distinct row; each distinct row then emits one entry per current holding
+    it, plus one for the reference, and the entries are summed per source.
+    The per-source sums (at most one row per current) are gathered into a
+    single row, which every result row reads its own and the reference's
+    figures from.
     """
     spark = ref.sparkSession
     union = ref.withColumn(_SRC, F.lit(_REF))
@@ -116,44 +119,41 @@ def _compare(
     per_src = union.groupBy(*cols, _SRC).agg(F.count(F.lit(1)).alias("_cnt"))
     rows = per_src.groupBy(*cols).agg(
         F.max(src == _REF).alias("in_ref"),
-        F.sum(F.when(src == _REF, F.col("_cnt"))).alias("ref_cnt"),
-        F.collect_list(F.when(src >= 0, F.struct(src.alias("i"), F.col("_cnt").alias("cnt")))).alias("srcs"),
+        F.collect_list(F.struct(src.alias("i"), F.col("_cnt").alias("cnt"))).alias("srcs"),
     )
-    ref_tot = rows.agg(
-        F.count(F.when(F.col("in_ref"), 1)).alias("distinct_ref"),
-        F.coalesce(F.sum("ref_cnt"), F.lit(0)).cast("bigint").alias("rows_reference"),
-    )
-    hits = rows.select("in_ref", F.explode("srcs").alias("s")).groupBy(F.col("s.i").alias("i")).agg(
+    entries = rows.select("in_ref", F.explode("srcs").alias("s"))
+    per_i = entries.groupBy(F.col("s.i").alias("i")).agg(
         F.count(F.when(F.col("in_ref"), 1)).alias("both"),
         F.count(F.when(~F.col("in_ref"), 1)).alias("extra"),
-        F.sum("s.cnt").alias("rows_current"),
+        F.sum("s.cnt").alias("rows"),
     )
-    names = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "i int, key string")
-    per_key = attach(names.join(hits, on="i", how="left"), ref_tot)
-    both = F.coalesce(F.col("both"), F.lit(0))
-    extra = F.coalesce(F.col("extra"), F.lit(0))
-    missing = F.col("distinct_ref") - both
+    totals = per_i.agg(F.collect_list(F.struct("i", "both", "extra", "rows")).alias("_all"))
+    names = spark.createDataFrame(
+        [(i, k, False) for i, k in enumerate(keys)] + [(_REF, k, True) for k in unchanged],
+        "i int, key string, same boolean")
+
+    def entry(i: Column) -> Column:
+        return F.try_element_at(F.filter(F.col("_all"), lambda x: x["i"] == i), F.lit(1))
+
+    j = attach(names, totals)
+    ref_e = entry(F.lit(_REF))
+    own = entry(F.col("i"))
+    distinct_ref = F.coalesce(ref_e["both"], F.lit(0))
+    rows_reference = F.coalesce(ref_e["rows"], F.lit(0))
+    both = F.when(F.col("same"), distinct_ref).otherwise(F.coalesce(own["both"], F.lit(0)))
+    extra = F.when(F.col("same"), F.lit(0)).otherwise(F.coalesce(own["extra"], F.lit(0)))
+    rows_current = F.when(F.col("same"), rows_reference).otherwise(F.coalesce(own["rows"], F.lit(0)))
+    missing = distinct_ref - both
     union_n = both + extra + missing
-    out = per_key.select(
+    return j.select(
         "key", F.lit(True).alias("ok"),
         F.when(union_n > 0, both / union_n).otherwise(F.lit(0.0)).alias("jaccard"),
-        F.coalesce(F.col("rows_current"), F.lit(0)).cast("bigint").alias("rows_current"),
-        "rows_reference",
+        rows_current.cast("bigint").alias("rows_current"),
+        rows_reference.cast("bigint").alias("rows_reference"),
         missing.cast("bigint").alias("missing"),
         extra.cast("bigint").alias("extra"),
         F.lit(None).cast("string").alias("error"),
     )
-    if unchanged:
-        same = spark.createDataFrame([(k,) for k in unchanged], "key string")
-        out_same = attach(same, ref_tot).select(
-            "key", F.lit(True).alias("ok"),
-            F.when(F.col("distinct_ref") > 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("jaccard"),
-            F.col("rows_reference").alias("rows_current"), "rows_reference",
-            F.lit(0).cast("bigint").alias("missing"), F.lit(0).cast("bigint").alias("extra"),
-            F.lit(None).cast("string").alias("error"),
-        )
-        out = out.unionByName(out_same) if keys else out_same
-    return out
 
 
 def _mismatched(reference: DataFrame, key: str, current: DataFrame) -> DataFrame:

@@ -343,9 +343,15 @@ def impact_pivot(task_rows: DataFrame) -> DataFrame:
 
 
 def solvability_check(
-    spark: SparkSession, raw: Tables, catalogue: DataFrame, fail: bool = False
+    spark: SparkSession, raw: Tables, catalogue: DataFrame, fail: bool = False,
+    damaged: dict[str, Tables] | None = None,
 ) -> DataFrame:
-    """Inject, repair, rebuild and compare every repairable incident."""
+    """Inject, repair, rebuild and compare every repairable incident.
+
+    ``damaged`` may hold, per incident, the tables its injector changed as
+    already written by a task build; they are then read instead of being
+    derived again.
+    """
     repairable = catalogue.filter(F.col("expected_action") == "REPAIR")
     ids = incident_ids(repairable)
     scenarios = {}
@@ -356,7 +362,10 @@ def solvability_check(
         elif iid not in R.REPAIRS:
             missing[iid] = f"no repair for {iid}"
         else:
-            hurt_changed = I.INJECTORS[iid](raw)
+            if damaged is not None and iid in damaged:
+                hurt_changed = damaged[iid]
+            else:
+                hurt_changed = I.INJECTORS[iid](raw)
             hurt = {**raw, **hurt_changed}
             fixed_changed = R.REPAIRS[iid](hurt)
             fixed = R.guard_source_only(hurt, fixed_changed)
