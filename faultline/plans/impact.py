@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from faultline.names import MART_NAMES
+from faultline.operators.joins import bounded
 from faultline.operators.overlap import RESULT, error_rows, overlap_many, overlap_tagged
 from faultline.plans import incidents as I
 from faultline.plans import repairs as R
@@ -287,7 +288,7 @@ def impact(
             "incident_id string, mart string, jaccard double, error string")
         parts.append(errs)
     res = _union(parts)
-    cat = F.broadcast(catalogue.select("incident_id", "primary_mart"))
+    cat = bounded(catalogue.select("incident_id", "primary_mart"))
     j = res.join(cat, on="incident_id", how="left")
     return j.select(
         "incident_id", "mart", "jaccard",
@@ -330,7 +331,7 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
     tasks = (written.filter(~F.col("inert") & F.col("error").isNull())
                     .groupBy("incident_id")
                     .agg(F.map_from_entries(F.collect_list(F.struct("mart", "jaccard"))).alias("impact")))
-    tasks = tasks.join(F.broadcast(catalogue), on="incident_id", how="inner")
+    tasks = tasks.join(bounded(catalogue), on="incident_id", how="inner")
     storage.write_table(tasks, folder, "task_list")
     return written
 
