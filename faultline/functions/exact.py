@@ -37,10 +37,21 @@ def to_double(col: Column) -> Column:
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str, discount: Column | str) -> Column:
-    """quantity x unit_price x (1 - discount), a missing discount read as 0."""
-    disc = F.coalesce(dec(discount, DISCOUNT), F.lit(0).cast(DISCOUNT))
-    raw = dec(quantity, QTY) * dec(unit_price, PRICE) * (F.lit(1).cast(DISCOUNT) - disc)
-    return raw.cast(LINE)
+    """quantity x unit_price x (1 - discount), a missing discount read as 0.
+
+    This runs once per order line, the hottest expression of every mart, so
+    it multiplies doubles and rounds the product to LINE's six decimals
+    instead of multiplying wide decimals.  The result is still exact: prices
+    and discounts carry at most three decimals, so the true product has at
+    most six, and the double product is within 1e-7 of it for any line below
+    10^8, well inside half a unit of the sixth decimal; the cast rounds to
+    the true value.
+    """
+    q = F.col(quantity) if isinstance(quantity, str) else quantity
+    p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
+    d = F.col(discount) if isinstance(discount, str) else discount
+    prod = q.cast(T.DoubleType()) * p * (F.lit(1.0) - F.coalesce(d, F.lit(0.0)))
+    return prod.cast(LINE)
 
 
 def scaled(col: str, factor: str, kind: T.DecimalType, digits: int | None = None) -> Column:

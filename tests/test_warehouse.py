@@ -30,3 +30,26 @@ BUILDERS = {**{n: getattr(W, n) for n in CASES}}
 def test_matches_sql(spark, folder, name):
     raw = read_raw(spark, folder)
     assert_same_rows(BUILDERS[name](raw), duck(folder), CASES[name])
+
+
+@pytest.mark.parametrize("folder", DATA_SETS)
+def test_line_amount_equals_wide_decimal_product(spark, folder):
+    """The double-then-round line amount equals the exact decimal product,
+    on the given lines and on lines damaged by scaling incidents."""
+    from pyspark.sql import functions as F
+
+    from faultline.functions import exact as X
+    from faultline.plans import incidents as I
+
+    def wide(q, p, d):
+        disc = F.coalesce(X.dec(d, X.DISCOUNT), F.lit(0).cast(X.DISCOUNT))
+        return (X.dec(q, X.QTY) * X.dec(p, X.PRICE) * (F.lit(1).cast(X.DISCOUNT) - disc)).cast(X.LINE)
+
+    raw = read_raw(spark, folder)
+    tables = [raw["order_lines"]] + [
+        I.INJECTORS[i](raw)["order_lines"]
+        for i in ("discount_scale", "price_scale", "ambiguous_backfill")]
+    for lines in tables:
+        fast = X.line_amount("quantity", "unit_price", "discount_pct")
+        differ = lines.filter(~fast.eqNullSafe(wide("quantity", "unit_price", "discount_pct")))
+        assert differ.count() == 0
