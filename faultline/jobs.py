@@ -238,12 +238,14 @@ def guard_source_only(spark, data_dir):
 
 
 def quarantine_unrepairable(spark, data_dir):
+    """Quarantine rows damaged beyond repair; write them and each table's clean remainder."""
     raw = _raw(spark, data_dir)
-    clean, q = R.quarantine_split(raw)
     folder = storage.run_dir(spark, "quarantine")
+    q = storage.persist_tables(spark, {"quarantine": R.quarantine(raw)}, folder)["quarantine"]
+    clean, _ = R.quarantine_split(raw, q)
     storage.persist_tables(spark, {k: clean[k] for k in ("order_headers", "order_lines", "products")},
                            f"{folder}/clean")
-    return storage.persist_tables(spark, {"quarantine": q}, folder)["quarantine"]
+    return q
 
 
 # ---------------------------------------------------------------- triage

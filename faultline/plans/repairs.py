@@ -216,9 +216,13 @@ def quarantine(raw: Tables) -> DataFrame:
     return lost.unionByName(erased).unionByName(backfill).unionByName(cogs)
 
 
-def quarantine_split(raw: Tables) -> tuple[Tables, DataFrame]:
-    """The clean remainder of each table and the quarantine rows."""
-    q = quarantine(raw)
+def quarantine_split(raw: Tables, q: DataFrame | None = None) -> tuple[Tables, DataFrame]:
+    """The clean remainder of each table and the quarantine rows.
+
+    ``q`` may be the quarantine already computed (and written), so the
+    remainders read it instead of deriving it again for every table.
+    """
+    q = quarantine(raw) if q is None else q
     out = dict(raw)
 
     def ids(table: str) -> DataFrame:

@@ -135,3 +135,18 @@ def test_guard_rejects_non_source_and_schema_change(spark):
     with pytest.raises(R.GuardError):
         R.guard_source_only(raw, {"products": raw["products"].withColumn("cost_usd", F.lit("x"))})
     assert R.guard_source_only(raw, R.repair_discount_scale(raw))["order_lines"] is not None
+
+
+def test_quarantine_split_partitions_the_tables(spark):
+    raw = read_raw(spark, TINY)
+    hurt = {**raw, **I.inject_ambiguous_backfill(raw)}
+    hurt = {**hurt, **I.inject_currency_erased(hurt)}
+    clean, q = R.quarantine_split(hurt)
+    ids = {(r.table_name, r.row_id) for r in q.collect()}
+    keys = {"order_headers": "order_id", "order_lines": "item_id", "products": "sku"}
+    for table, key in keys.items():
+        kept = {str(r[0]) for r in clean[table].select(key).collect()}
+        held = {i for t, i in ids if t == table}
+        every = {str(r[0]) for r in hurt[table].select(key).collect()}
+        assert kept | held == every and not kept & held, table
+    assert any(t == "order_lines" for t, _ in ids) and any(t == "order_headers" for t, _ in ids)
