@@ -25,6 +25,11 @@ WEIGHT = T.DecimalType(18, 6)
 LINE = T.DecimalType(20, 6)
 ORDER_SUM = T.DecimalType(22, 6)
 WIDE = T.DecimalType(38, 12)
+# Sums of USD revenue (line amount x rate keeps 14 decimals) and of cost of
+# goods, narrowed so that their difference still fits 38 digits without
+# Spark dropping scale, which would round twice.
+REVENUE = T.DecimalType(30, 14)
+COGS = T.DecimalType(24, 4)
 
 
 def dec(col: Column | str, kind: T.DecimalType) -> Column:
@@ -54,6 +59,26 @@ def line_amount(quantity: Column | str, unit_price: Column | str, discount: Colu
     return prod.cast(LINE)
 
 
+def line_amount_micros(
+    quantity: Column | str, unit_price: Column | str, discount: Column | str
+) -> Column:
+    """line_amount in millionths of the currency unit, as a long.
+
+    Sums of longs need no wide-decimal buffer; per order they stay far below
+    the long range.  Exact for the same reason as ``line_amount``.
+    """
+    q = F.col(quantity) if isinstance(quantity, str) else quantity
+    p = F.col(unit_price) if isinstance(unit_price, str) else unit_price
+    d = F.col(discount) if isinstance(discount, str) else discount
+    prod = q.cast(T.DoubleType()) * p * (F.lit(1.0) - F.coalesce(d, F.lit(0.0)))
+    return F.round(prod * F.lit(1_000_000.0)).cast(T.LongType())
+
+
+def from_micros(col: Column, kind: T.DecimalType) -> Column:
+    """A long count of millionths as an exact decimal."""
+    return (col.cast(T.DecimalType(22, 0)) * F.lit("0.000001").cast(T.DecimalType(7, 6))).cast(kind)
+
+
 def scaled(col: str, factor: str, kind: T.DecimalType, digits: int | None = None) -> Column:
     """col x factor (a decimal literal given as text), optionally rounded; as double."""
     prod = dec(col, kind) * F.lit(factor).cast(T.DecimalType(20, 10))
@@ -83,5 +108,18 @@ def ratio(num: Column, den: Column) -> Column:
     return to_double(num) / F.nullif(d, F.lit(0.0))
 
 
+def rounded_ratio(num: Column, den: Column, digits: int, scale: int = 1) -> Column:
+    """round(scale x num / den, digits) on decimals, half away from zero; null
+    when den is zero or null.  Returned as double.
+
+    Decimal division keeps at least six decimals, so rounding to ``digits``
+    (at most four here) is decided on the exact quotient, not on a double
+    whose last bit may fall on either side of a half.
+    """
+    zero = F.lit(0).cast(T.DecimalType(1, 0))
+    q = (num * F.lit(scale).cast(T.DecimalType(3, 0))) / F.nullif(den, zero)
+    return to_double(F.round(q, digits))
+
+
 def round_half_even(col: Column, digits: int) -> Column:
     return F.bround(col, digits)

@@ -128,8 +128,11 @@ def qualifying_orders(raw: Tables, by: By = ()) -> DataFrame:
 
 
 def _order_line_sums(raw: Tables, by: By = ()) -> DataFrame:
-    return _lines_exact(raw, by).groupBy(*by, "order_id").agg(
-        F.sum("line_amount").cast(X.ORDER_SUM).alias("line_sum")
+    """Sum of line amounts per order, summed as long millionths (exact)."""
+    lines = raw["order_lines"]
+    micros = X.line_amount_micros("quantity", "unit_price", "discount_pct")
+    return lines.groupBy(*by, "order_id").agg(
+        X.from_micros(F.sum(micros), X.ORDER_SUM).alias("line_sum")
     )
 
 
@@ -185,11 +188,11 @@ def dim_product_margin(raw: Tables, by: By = ()) -> DataFrame:
     cogs = X.dec(F.col("units"), X.QTY) * F.col("cost")
     grouped = j.groupBy(*by, "sku", "category").agg(
         F.sum("units").alias("units_sold"),
-        F.sum("rev").alias("rev"),
-        F.sum(cogs).alias("cogs"),
+        F.sum("rev").cast(X.REVENUE).alias("rev"),
+        F.sum(cogs).cast(X.COGS).alias("cogs"),
     )
     margin = F.col("rev") - F.col("cogs")
-    pct = F.round(F.lit(100.0) * X.ratio(margin, F.col("rev")), 2)
+    pct = X.rounded_ratio(margin, F.col("rev"), 2, scale=100)
     return grouped.select(
         *by, "sku", "category",
         F.col("units_sold").cast("bigint").alias("units_sold"),
@@ -217,7 +220,7 @@ def fct_shipment_performance(raw: Tables, by: By = ()) -> DataFrame:
         X.to_double(F.round(mean, 2)).alias("avg_transit_hours"),
         X.to_double(F.round(F.col("w"), 2)).alias("total_weight_kg"),
         X.to_double(F.round(F.col("c"), 2)).alias("total_cost_usd"),
-        F.round(X.ratio(F.col("c"), F.col("w")), 4).alias("cost_per_kg"),
+        X.rounded_ratio(F.col("c"), F.col("w"), 4).alias("cost_per_kg"),
     )
 
 
@@ -251,7 +254,7 @@ def mart_monthly_margin(raw: Tables, by: By = ()) -> DataFrame:
         F.sum(X.dec(F.col("wq"), X.QTY) * F.col("cost")).alias("cogs")
     )
     m = month_rev.join(month_cogs, on=_k(by, "month"), how="left")
-    pct = F.round(F.lit(100.0) * X.ratio(F.col("rev") - F.col("cogs"), F.col("rev")), 2)
+    pct = X.rounded_ratio(F.col("rev") - F.col("cogs"), F.col("rev"), 2, scale=100)
     return m.select(
         *by, "month",
         X.to_double(F.round(F.col("rev"), 2)).alias("revenue_usd"),

@@ -90,6 +90,11 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, sorted(rows, key=_key)
 
 
+# Ratios the library rounds from exact decimal quotients; DuckDB divides
+# decimals in double, so on an exact half the two may round one unit apart.
+HALF_UNIT = {"margin_pct": 0.01, "gross_margin_pct": 0.01, "cost_per_kg": 0.0001}
+
+
 def assert_same_rows(df, con, sql: str, tol: float = 1e-6) -> None:
     """The frame and the SQL give the same multiset of rows (floats to tol)."""
     cols, want = rows_of_duck(con, sql)
@@ -97,8 +102,9 @@ def assert_same_rows(df, con, sql: str, tol: float = 1e-6) -> None:
     got = rows_of_spark(df)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        for a, b in zip(g, w):
+        for name, a, b in zip(cols, g, w):
             if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= tol * max(1.0, abs(b)), (g, w)
+                slack = HALF_UNIT.get(name, 0.0) * 1.0001
+                assert abs(a - b) <= max(slack, tol * max(1.0, abs(b))), (g, w)
             else:
                 assert a == b, (g, w)
