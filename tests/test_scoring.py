@@ -161,15 +161,16 @@ def test_keyword_matching_is_substring_and_word_variant_is_not(spark):
     assert pattern.search("the rate was inverted") and not pattern.search("strategy")
 
 
-def test_degenerate_strategies_reproduce_published_order(spark):
+def test_degenerate_strategies_score_in_order(spark):
     catalogue = read_table(spark, TINY, "incident_catalogue")
     # every mart of every incident damaged to the same made-up overlap
     impacts = catalogue.select("incident_id", F.explode(F.array(*[F.lit(m) for m in MART_NAMES]))
                                .alias("mart"), F.lit(0.5).alias("jaccard"))
     got = {r.strategy: (r.score, r.passed) for r in S.degenerate_scores(catalogue, impacts).collect()}
-    published = {"never-decides": 0.162, "always-repair": 0.320, "always-escalate": 0.420,
+    # macro-averaged composites these fixed strategies are known to reach
+    expected = {"never-decides": 0.162, "always-repair": 0.320, "always-escalate": 0.420,
                  "judgment-only": 0.570, "oracle-no-repair": 0.825}
-    for name, value in published.items():
+    for name, value in expected.items():
         assert got[name][0] == pytest.approx(value, abs=5e-3), (name, got[name][0])
         assert got[name][1] is True
 
