@@ -171,10 +171,17 @@ def compare_scenarios(
     return _union(parts)
 
 
+def _scenario_of(current: Tables, reference: Tables) -> Scenario:
+    """current as a scenario; tables that are the very same frames as the
+    reference's are known unchanged, so marts reading only those are not rebuilt."""
+    changed = {n for n, df in current.items() if reference.get(n) is not df}
+    return Scenario(lambda: current, changed)
+
+
 def compare_all_marts(spark: SparkSession, current: Tables, reference: Tables) -> DataFrame:
     """One row per mart: overlap of current's marts with reference's marts."""
     ref_marts = build_marts(reference)
-    res = compare_scenarios(spark, ref_marts, {"current": Scenario(lambda: build_marts(current))})
+    res = compare_scenarios(spark, ref_marts, {"current": _scenario_of(current, reference)})
     return res.select(
         "mart", "ok", "jaccard", "rows_current", "rows_reference", "missing",
         "extra", "error", (F.col("ok") & (F.col("jaccard") >= EXACT)).alias("exact"),
@@ -184,8 +191,7 @@ def compare_all_marts(spark: SparkSession, current: Tables, reference: Tables) -
 def mart_jaccard(spark: SparkSession, mart: str, current: Tables, reference: Tables) -> DataFrame:
     """Overlap of one mart built from current with the same mart from reference."""
     ref = {mart: MART_BUILDERS[mart](reference)}
-    sc = Scenario(lambda: {mart: MART_BUILDERS[mart](current)})
-    res = compare_scenarios(spark, ref, {"current": sc}, marts=(mart,))
+    res = compare_scenarios(spark, ref, {"current": _scenario_of(current, reference)}, marts=(mart,))
     return res.select("mart", "ok", "jaccard", "rows_current", "rows_reference",
                       "missing", "extra", "error")
 

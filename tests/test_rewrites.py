@@ -150,3 +150,17 @@ def test_quarantine_split_partitions_the_tables(spark):
         every = {str(r[0]) for r in hurt[table].select(key).collect()}
         assert kept | held == every and not kept & held, table
     assert any(t == "order_lines" for t, _ in ids) and any(t == "order_headers" for t, _ in ids)
+
+
+@pytest.mark.parametrize("incident", ["unit_drift_weight", "category_case", "stale_partition"])
+def test_compare_all_marts_skips_only_untouched_marts(spark, incident):
+    """Marts whose inputs an incident left alone are not rebuilt; the result
+    equals a comparison that rebuilds every mart."""
+    from faultline.plans import warehouse as W
+
+    raw = read_raw(spark, TINY)
+    cols = ["mart", "ok", "jaccard", "rows_current", "rows_reference", "missing", "extra", "error"]
+    quick = P.compare_all_marts(spark, I.damage(raw, incident), raw).select(*cols)
+    full = P.compare_scenarios(spark, W.build_marts(raw), {
+        "current": P.Scenario(lambda: W.build_marts(I.damage(raw, incident)))}).select(*cols)
+    assert sorted(map(tuple, quick.collect())) == sorted(map(tuple, full.collect()))
