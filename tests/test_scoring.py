@@ -35,6 +35,10 @@ def made_up_impacts(spark, catalogue):
     return spark.createDataFrame(rows, "incident_id string, mart string, jaccard double")
 
 
+def _strip_lower(text):
+    return (text or "").strip().lower()
+
+
 def brute_scores(attempts, catalogue, attempt_marts, impacts):
     """The scoring rules, row by row, in plain Python."""
     latest = {}
@@ -54,9 +58,8 @@ def brute_scores(attempts, catalogue, attempt_marts, impacts):
         t = truth.get(a["task_id"])
         if t is None:
             continue
-        strip = lambda s: (s or "").strip().lower()
-        dt = 1.0 if strip(a["table_name"]) == t["table_name"].lower() else 0.0
-        dc = 1.0 if t["column_name"] is None or strip(a["column_name"]) == t["column_name"].lower() else 0.0
+        dt = 1.0 if _strip_lower(a["table_name"]) == t["table_name"].lower() else 0.0
+        dc = 1.0 if t["column_name"] is None or _strip_lower(a["column_name"]) == t["column_name"].lower() else 0.0
         text = ((a["failure_mode"] or "") + " " + (a["rationale"] or "")).lower()
         dm = 1.0 if any(k.lower() in text for k in t["keywords"]) else 0.0
         det = 0.4 * dt + 0.2 * dc + 0.4 * dm
@@ -117,6 +120,7 @@ def test_score_attempts_matches_brute_force(spark, folder):
 
 
 def _attempt(spark, **over):
+    """One attempt record, made up for the test."""
     base = dict(attempt_id=1, task_id="unit_drift_weight", model="m", expected_action="REPAIR",
                 action="REPAIR", table_name="shipments", column_name="weight_kg",
                 failure_mode="", rationale="", writes=[], error=None)
