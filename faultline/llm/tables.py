@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,3 +30,8 @@ def kept(df: DataFrame, job: str) -> DataFrame:
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """True for the fifth of the documents that no model may learn from."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often and wherever body uses it."""
+    return F.transform(F.array(value), body)[0]
