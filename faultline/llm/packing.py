@@ -125,7 +125,7 @@ def pack_texts(
     )
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = tokens.Encoder(*shared.value)
+        encoder = tokens.encoder(*shared.value)
         serial = TaskContext.get().partitionId() << 32
         ids: dict[int, tuple[object, np.ndarray]] = {}
         segments: list[Segment] = []

@@ -56,7 +56,7 @@ def token_counts(
     )
 
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokens.Encoder(*shared.value)
+        encoder = tokens.encoder(*shared.value)
         task, serial = TaskContext.get().partitionId(), count()
         for batch in batches:
             for at in range(0, batch.num_rows, BLOCK):
@@ -64,7 +64,7 @@ def token_counts(
                 yield from _inverted(part, encoder, (task << 32) + next(serial))
 
     def sums(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _weighted(frames, tokens.Encoder(*shared.value))
+        return _weighted(frames, tokens.encoder(*shared.value))
 
     lists = texts.mapInArrow(
         postings, "spread long, block long, piece string, docs binary, times binary, ids array<string>"

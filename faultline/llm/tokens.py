@@ -7,9 +7,11 @@ in a bounded cache, and the ids of a text are those of its pieces in a row.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -24,7 +26,7 @@ SEPARATORS = re.compile("[\x1c-\x1f]")
 PROBES = ("ab cd", " ab", "ab  cd, 12", "ab\ncd\n\n ef ", "\tab", "it's  l'eau\u3000x")
 
 # Pieces kept by one Python worker before it starts afresh.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 1_000_000
 
 
 def load(path: str) -> tuple[str, bytes]:
@@ -33,10 +35,17 @@ def load(path: str) -> tuple[str, bytes]:
         return os.path.splitext(path)[1], file.read()
 
 
+@lru_cache(maxsize=2)
+def encoder(kind: str, content: bytes) -> Encoder:
+    """The encoder of a tokenizer file, kept by a Python worker from task to task."""
+    return Encoder(kind, content)
+
+
 class Encoder:
     """Ids of texts by a tokenizer file of kind .json (tokenizers) or .model (sentencepiece)."""
 
     def __init__(self, kind: str, content: bytes):
+        self._ends: np.ndarray | None = None
         if kind == ".model":
             import sentencepiece
 
@@ -52,6 +61,12 @@ class Encoder:
             self._encode = lambda texts: (
                 e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             )
+            end = json.loads(content)["model"].get("end_of_word_suffix")
+            if end:
+                # Whether an id ends a word; ids without a name don't.
+                names = tokenizer.get_vocab()
+                self._ends = np.zeros(max(names.values()) + 1, bool)
+                self._ends[[i for name, i in names.items() if name.endswith(end)]] = True
         else:
             raise ValueError(f"unknown kind of tokenizer file: {kind!r}")
         self._ids: dict[str, bytes] = {}
@@ -69,9 +84,26 @@ class Encoder:
             return text.split()
         return self._pieces.findall(text)
 
-    def encode(self, pieces: list[str]) -> Iterable[list[int]]:
-        """The ids of each piece, without the cache."""
-        return self._encode(pieces)
+    def encode(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of each piece, without the cache.
+
+        Where ids tell the end of a word, pieces of letters alone are encoded
+        many at a time, which is faster.
+        """
+        out: list[np.ndarray | None] = [None] * len(pieces)
+        if self._ends is not None and self._pieces is WORDS:
+            words = [i for i, piece in enumerate(pieces) if piece.isalpha()]
+            for at in range(0, len(words), 1000):
+                part = words[at : at + 1000]
+                ids = np.array(next(iter(self._encode([" ".join(pieces[i] for i in part)]))), "<u4")
+                ends = np.flatnonzero(self._ends[ids]) + 1
+                if len(ends) == len(part):
+                    for i, a, b in zip(part, [0, *ends[:-1].tolist()], ends.tolist()):
+                        out[i] = ids[a:b]
+        left = [i for i, ids in enumerate(out) if ids is None]
+        for i, ids in zip(left, self._encode([pieces[i] for i in left])):
+            out[i] = np.array(ids, "<u4")
+        return out
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers."""
@@ -81,7 +113,5 @@ class Encoder:
         new = list(set().union(*split).difference(self._ids))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            self._ids.update(
-                (piece, np.array(ids, "<u4").tobytes()) for piece, ids in zip(part, self._encode(part))
-            )
+            self._ids.update((piece, ids.tobytes()) for piece, ids in zip(part, self.encode(part)))
         return [np.frombuffer(b"".join(map(self._ids.__getitem__, pieces)), "<u4") for pieces in split]
