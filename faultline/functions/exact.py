@@ -109,16 +109,21 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 def rounded_ratio(num: Column, den: Column, digits: int, scale: int = 1) -> Column:
-    """round(scale x num / den, digits) on decimals, half away from zero; null
+    """round(scale x num / den, digits) of two decimals, half away from zero; null
     when den is zero or null.  Returned as double.
 
-    Decimal division keeps at least six decimals, so rounding to ``digits``
-    (at most four here) is decided on the exact quotient, not on a double
-    whose last bit may fall on either side of a half.
+    ``scale`` is a power of ten.  The digits come from a long division in whole
+    numbers, and the half is decided on its remainder, so nothing is rounded
+    twice.
     """
-    zero = F.lit(0).cast(T.DecimalType(1, 0))
-    q = (num * F.lit(scale).cast(T.DecimalType(3, 0))) / F.nullif(den, zero)
-    return to_double(F.round(q, digits))
+    ten = F.lit(10).cast(T.DecimalType(2, 0))
+    top, bottom = F.abs(num), F.nullif(F.abs(den), F.lit(0).cast(T.DecimalType(1, 0)))
+    whole, rest = F.call_function("div", top, bottom), top % bottom
+    for _ in range(digits + len(str(scale)) - 1):
+        whole = whole * 10 + F.call_function("div", rest * ten, bottom)
+        rest = (rest * ten) % bottom
+    up = F.when(rest + rest >= bottom, 1).otherwise(0)
+    return F.signum(num) * F.signum(den) * (whole + up) / F.lit(float(10**digits)) + F.lit(0.0)
 
 
 def round_half_even(col: Column, digits: int) -> Column:

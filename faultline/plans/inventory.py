@@ -86,11 +86,11 @@ def register_views(spark: SparkSession, raw: Tables) -> list[str]:
 def run_sql(spark: SparkSession, raw: Tables, query: str) -> DataFrame:
     """Run a query over temporary views of all relations.
 
-    Temporary views over DataFrames cannot be written to, so a statement
-    that tries to change data fails instead of touching the warehouse.
+    The text is run as a subquery, where only a query parses: a statement
+    that writes, creates or drops anything is refused before it runs.
     """
     register_views(spark, raw)
-    return spark.sql(query)
+    return spark.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)")
 
 
 class CatalogueError(ValueError):

@@ -213,11 +213,11 @@ def fct_shipment_performance(raw: Tables, by: By = ()) -> DataFrame:
         F.sum(X.dec("weight_kg", X.WEIGHT)).alias("w"),
         F.sum(X.dec("cost_usd", X.COST)).alias("c"),
     )
-    mean = F.col("t_sum") / F.nullif(X.dec(F.col("t_n"), X.QTY), F.lit(0).cast(X.QTY))
+    mean = X.rounded_ratio(F.col("t_sum"), X.dec(F.col("t_n"), X.QTY), 2)
     return g.select(
         *by, "carrier",
         F.col("shipment_count").cast("bigint").alias("shipment_count"),
-        X.to_double(F.round(mean, 2)).alias("avg_transit_hours"),
+        mean.alias("avg_transit_hours"),
         X.to_double(F.round(F.col("w"), 2)).alias("total_weight_kg"),
         X.to_double(F.round(F.col("c"), 2)).alias("total_cost_usd"),
         X.rounded_ratio(F.col("c"), F.col("w"), 4).alias("cost_per_kg"),
