@@ -6,8 +6,8 @@ the session's shared checkpoint folder (``spark.checkpoint.dir``) and return
 frames that read what they wrote.
 
 The per-incident impact table (damage of every incident to every mart) is
-the input of all scoring reports; it is computed once per data folder and
-session, written, and reused.
+the input of all scoring reports; it is written once and read again until a
+source table changes.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from faultline.plans import triage as D
 from faultline.plans import warehouse as W
 from faultline.sources import storage
 from faultline.sources.schemas import ATTEMPTS, IMPACT, SCORES
-from faultline.sources.tables import read_raw, read_table
+from faultline.sources.tables import read_raw, read_table, tables_state
 
 Tables = dict[str, DataFrame]
 
@@ -115,12 +115,13 @@ def compare_all_marts(spark, data_dir, incident: str = DEFAULT_INCIDENT):
 
 
 def task_build(spark, data_dir):
-    """Damage of every incident to every mart (4-dp jaccards), from the written build."""
-    return storage.read_written(spark, _task_build_folder(spark, data_dir), "impact", IMPACT)
+    """Write the damaged tables of every incident; return its damage to every mart (4-dp jaccards)."""
+    return storage.read_written(spark, _new_build(spark, data_dir), "impact", IMPACT)
 
 
 def impact_pivot(spark, data_dir):
-    return P.impact_pivot(task_build(spark, data_dir))
+    folder = _last_build(spark, data_dir) or _new_build(spark, data_dir)
+    return P.impact_pivot(storage.read_written(spark, folder, "impact", IMPACT))
 
 
 def solvability_check(spark, data_dir):
@@ -132,8 +133,8 @@ def solvability_check(spark, data_dir):
 
 
 def _written_damage(spark: SparkSession, data_dir: str, raw: Tables) -> dict[str, Tables] | None:
-    """The damaged tables written by this session's task build of data_dir, if any."""
-    folder = _TASK_BUILDS.get((id(spark), data_dir))
+    """The damaged tables of the last task build of data_dir, if it still holds."""
+    folder = _last_build(spark, data_dir)
     if folder is None:
         return None
     out = {}
@@ -144,26 +145,31 @@ def _written_damage(spark: SparkSession, data_dir: str, raw: Tables) -> dict[str
     return out
 
 
-_TASK_BUILDS: dict[tuple[int, str], str] = {}
+# Per application and data folder: the state of its files, and the folder of the last task build.
+_TASK_BUILDS: dict[tuple[str, str], tuple[str, str]] = {}
 
 
-def _task_build_folder(spark: SparkSession, data_dir: str) -> str:
-    """Run the task build of a data folder once per session; its output folder.
+def _state(spark: SparkSession, data_dir: str) -> str:
+    return tables_state(spark, data_dir, (*RAW_TABLES, "incident_catalogue"))
+
+
+def _last_build(spark: SparkSession, data_dir: str) -> str | None:
+    """The last task build of this application, unless a source table has changed since."""
+    state, folder = _TASK_BUILDS.get((spark.sparkContext.applicationId, data_dir), (None, None))
+    return folder if folder and state == _state(spark, data_dir) else None
 
-    The damaged tables and the impact table are facts of the (immutable)
-    source tables, so every job that needs them reads one written build.
-    """
-    key = (id(spark), data_dir)
-    if key not in _TASK_BUILDS:
-        folder = storage.run_dir(spark, "task_build")
-        P.task_build(spark, _raw(spark, data_dir), _catalogue(spark, data_dir), folder)
-        _TASK_BUILDS[key] = folder
-    return _TASK_BUILDS[key]
+
+def _new_build(spark: SparkSession, data_dir: str) -> str:
+    state, folder = _state(spark, data_dir), storage.run_dir(spark, "task_build")
+    P.task_build(spark, _raw(spark, data_dir), _catalogue(spark, data_dir), folder)
+    _TASK_BUILDS[spark.sparkContext.applicationId, data_dir] = state, folder
+    return folder
 
 
 def impacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded per-(incident, mart) jaccards of a data folder, from its task build."""
-    return storage.read_written(spark, _task_build_folder(spark, data_dir), "impact_exact", IMPACT)
+    folder = _last_build(spark, data_dir) or _new_build(spark, data_dir)
+    return storage.read_written(spark, folder, "impact_exact", IMPACT)
 
 
 # ---------------------------------------------------------------- incidents and repairs
@@ -347,8 +353,8 @@ def _score_inputs(spark, data_dir):
 
 
 def current_attempts(spark, data_dir):
-    return S.current_attempts(_attempts(spark, data_dir)).select(
-        "attempt_id", "task_id", "model", "recorded_at")
+    return S.current_attempts(
+        _attempts(spark, data_dir).select("attempt_id", "task_id", "model", "recorded_at"))
 
 
 def score_detection(spark, data_dir):
@@ -384,8 +390,12 @@ def degenerate_scores(spark, data_dir):
 
 
 def scoring_run(spark, data_dir, score_dir: str | None = None):
-    """Score current attempts not yet in the score table and append them."""
-    folder = score_dir or storage.run_dir(spark, "scoring_run")
+    """Score current attempts not yet in the score table and append them.
+
+    Without a folder, the score table is the one kept for this data folder as
+    long as its warehouse stays the same, so a stopped run goes on.
+    """
+    folder = score_dir or storage.lasting_dir(spark, "scoring_run", data_dir, _state(spark, data_dir))
     return S.scoring_run(spark, *_score_inputs(spark, data_dir), folder)
 
 

@@ -51,8 +51,11 @@ def _truth(catalogue: DataFrame) -> DataFrame:
 
 
 def judged(attempts: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Current attempts beside their truth; attempts without a truth are dropped."""
-    return current_attempts(attempts).join(_truth(catalogue), on="task_id", how="inner")
+    """Current attempts beside their truth; attempts without a truth are dropped.
+
+    No score reads the transcripts, by far the widest column, so they stay in the files.
+    """
+    return current_attempts(attempts.drop("transcript")).join(_truth(catalogue), on="task_id", how="inner")
 
 
 def _strip_lower(col: Column) -> Column:

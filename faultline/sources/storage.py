@@ -9,6 +9,7 @@ from the files, not from the whole upstream plan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -37,6 +38,12 @@ def run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_dir(spark: SparkSession, job: str, *names: str) -> str:
+    """The folder that a job finds again in later runs under the same names."""
+    name = hashlib.sha256("\n".join(names).encode("utf-8")).hexdigest()[:16]
+    return os.path.join(shared_dir(spark), "faultline", f"{job}-{name}")
+
+
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:
     path = os.path.join(folder, f"{name}.parquet")
     df.write.mode(mode).parquet(path)

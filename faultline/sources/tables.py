@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline.names import RAW_TABLES
@@ -62,6 +63,14 @@ def read_tables(
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
+def tables_state(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A short text that changes when a file of the tables is added, removed or written anew."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(data_dir, name) for name in names])
+    state = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{state[0]}-{(state[1] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None):
     """A table of a data folder as a file stream with its declared schema.
 
