@@ -10,21 +10,29 @@ from their size.  That makes a join without all pairs:
   in common; those that are equal in a range are on one list.
 
 The boundary is the size from which subsets cost more rows than
-``MOST_SUBSETS``.  Sets that share a subset or list make up families, within
-which all are compared exactly, in blocks of bounded size.  Texts with equal
-sets are one set throughout, and of the links found only as many are passed on
-as connect the sets.
+``MOST_SUBSETS``.  Sets on one list are candidates, which are settled in steps:
+
+1. Each set is compared with the two candidates that stand for most of its
+   lists.  That connects nearly all copies of a text at a cost that grows with
+   their number only.
+2. On lists that still hold unconnected sets, short sketches rule out pairs
+   that share a passage but not much else.
+3. What is left is compared exactly, in blocks of bounded size.
+
+Texts with equal sets are one set throughout, and of the links found only as
+many are passed on as connect the sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.llm import tables
@@ -35,6 +43,8 @@ MOST_SUBSETS = 200
 # Sets and elements that one comparison holds.
 BLOCK_SETS = 400
 BLOCK_ELEMENTS = 1_000_000
+# Sketches that one comparison holds.
+BLOCK_SKETCHES = 2000
 SEEDS = 4
 
 
@@ -130,9 +140,13 @@ def _links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
         has = np.zeros((len(sets), 8192), np.float32)
         has[owner[a:b], element[a:b] - first] = 1
         common += has @ has.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    open_ = np.ones(len(sets), bool)
-    for start in range(len(sets)):
+    yield from _forest(100 * common >= percent * (sizes[:, None] + sizes - common))
+
+
+def _forest(linked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Pairs that connect all that a symmetric matrix links, as few as will do."""
+    open_ = np.ones(len(linked), bool)
+    for start in range(len(linked)):
         frontier = [start] if open_[start] else []
         open_[start] = False
         while frontier:
@@ -142,6 +156,52 @@ def _links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
             yield from ((start, other) for other in new.tolist())
 
 
+class Sketches:
+    """Short summaries that tell most pairs of sets apart that are not similar.
+
+    A sketch has the parity of the number of elements at each of 1024 places,
+    so two sketches differ in no more places than the sets in elements.  Sets
+    of over 512 elements are thinned by halves until they fit, by the hashes of
+    the elements; then a similar pair is ruled out with a probability below
+    2**-63, as rare as two hashes that are equal by chance.  Each set has a
+    second sketch, thinned once more, for pairs with a set of the next level.
+    """
+
+    _PLACES, _FULL, _RARE = 1024, 512, 44.0
+
+    def __init__(self, percent: int):
+        self._percent = percent
+
+    def _level(self, sizes: np.ndarray) -> np.ndarray:
+        return np.ceil(np.log2(np.maximum(sizes, self._FULL) / self._FULL)).astype(int)
+
+    def of(self, elements: np.ndarray) -> bytes:
+        values = mixed(elements ^ np.uint64(0x5851F42D4C957F2D))
+        level, found = int(self._level(np.array(len(elements)))), []
+        for thinned in (level, level + 1):
+            rest = values[values & np.uint64((1 << thinned) - 1) == 0]
+            places = np.bincount((rest >> np.uint64(54)).astype(np.int64), minlength=self._PLACES)
+            found.append(np.packbits((places & 1).astype(np.uint8)))
+        return np.concatenate(found).tobytes()
+
+    def may_be_similar(self, sketches: list[bytes], sizes: np.ndarray) -> np.ndarray:
+        """A symmetric matrix that is false only for pairs that are not similar."""
+        both = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(sizes), 2, -1)
+        own, thinner = (np.unpackbits(both[:, i], axis=1).astype(np.float32) for i in (0, 1))
+        level = self._level(sizes)
+        differing = np.full((len(sizes), len(sizes)), np.inf, np.float32)
+        for bits, other, of in ((own, own, 0), (thinner, own, 1)):
+            apart = bits.sum(axis=1)[:, None] + other.sum(axis=1) - 2 * bits @ other.T
+            fits = level[:, None] + of == level
+            differing[fits] = apart[fits]
+        differing = np.minimum(differing, differing.T)
+        highest = np.maximum(level[:, None], level)
+        mean = (sizes[:, None] + sizes) * (100 - self._percent) / (100 + self._percent) / 2.0**highest
+        slack = self._RARE / 3 + np.sqrt(self._RARE**2 / 9 + 2 * self._RARE * mean)
+        near = 100 * np.minimum(sizes[:, None], sizes) >= self._percent * np.maximum(sizes[:, None], sizes)
+        return near & (differing <= mean + np.where(highest > 0, slack, 1e-3))
+
+
 def group_similar(
     docs: DataFrame,
     percent: int = 80,
@@ -161,28 +221,41 @@ def group_similar(
     text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = text.schema["id"].dataType.simpleString()
 
-    def sized(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles = Shingles(words)
-        for frame in frames:
-            sets = [shingles.of(t) for t in frame["text"]]
-            yield pd.DataFrame({
-                "id": frame["id"],
-                "n_shingles": [len(s) for s in sets],
-                "set": np.array([_name(s) for s in sets], np.int64),
-            })
-
-    def signed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingles, signatures = Shingles(words), Signatures(percent)
+    def summed_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingles, signatures, sketches = Shingles(words), Signatures(percent), Sketches(percent)
         for frame in frames:
             for at in range(0, len(frame), 500):
-                sets = [s for t in frame["text"].iloc[at : at + 500] if len(s := shingles.of(t))]
-                found = [signatures.of(s) for s in sets]
-                names = np.array([_name(s) for s in sets], np.int64)
+                part = frame.iloc[at : at + 500]
+                sets = [shingles.of(t) for t in part["text"]]
                 yield pd.DataFrame({
-                    "signature": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64),
-                    "set": np.repeat(names, [len(f) for f in found]),
+                    "id": part["id"].array,
+                    "n_shingles": [len(s) for s in sets],
+                    "set": np.array([_name(s) for s in sets], np.int64),
+                    "sketch": [sketches.of(s) if len(s) else None for s in sets],
+                    "signatures": [signatures.of(s).view(np.int64) if len(s) else None for s in sets],
                 })
 
+    def confirmed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # One text is often compared with many others in a row.
+        shingles_of = lru_cache(maxsize=4)(Shingles(words).of)
+        for frame in frames:
+            rows = []
+            for a, b, *texts in frame[["a", "b", "text_a", "text_b"]].itertuples(index=False):
+                one, other = map(shingles_of, texts)
+                if (_name(one), _name(other)) == (a, b):
+                    common = len(np.intersect1d(one, other, assume_unique=True))
+                    if 100 * common >= percent * (len(one) + len(other) - common):
+                        rows.append((a, b))
+            yield pd.DataFrame(rows, columns=["a", "b"], dtype=np.int64)
+
+    def sifted(frame: pd.DataFrame) -> pd.DataFrame:
+        sketches, rows = Sketches(percent), []
+        for _, one in frame.groupby("family"):
+            names, group = one["set"].to_numpy(), one["group"].to_numpy()
+            open_ = sketches.may_be_similar(list(one["sketch"]), one["n"].to_numpy())
+            rows += [(names[a], names[b]) for a, b in _forest(open_ & (group[:, None] != group))]
+        return pd.DataFrame(rows, columns=["a", "b"], dtype=np.int64)
+
     def compared(frame: pd.DataFrame) -> pd.DataFrame:
         shingles, rows = Shingles(words), []
         for _, family in frame.groupby("family"):
@@ -193,16 +266,48 @@ def group_similar(
                 rows += [(own[a][0], own[b][0]) for a, b in _links([s for _, s in own], percent)]
         return pd.DataFrame(rows, columns=["a", "b"])
 
-    members = tables.kept(text.mapInPandas(sized, f"id {id_type}, n_shingles long, set long"), "sets")
-    least = F.min("set").over(Window.partitionBy("signature"))
-    shared = text.mapInPandas(signed, "signature long, set long").select(F.col("set").alias("a"), least.alias("b"))
-    families = components(shared.where("a != b"))
-    one_each = members.where("n_shingles > 0").groupBy("set").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"))
+    members = tables.kept(
+        text.mapInPandas(
+            summed_up, f"id {id_type}, n_shingles long, set long, sketch binary, signatures array<long>"
+        ),
+        "sets",
+    )
+    one_each = tables.kept(
+        members.where("n_shingles > 0").groupBy("set")
+        .agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch")),
+        "distinct-sets",
+    )
+    lists = tables.kept(_lists(members), "lists")
+
+    listed = one_each.join(lists, "set", "left_semi").select("set", "id")
+    texts = tables.kept(listed.join(text, "id").select("set", "text"), "texts")
+
+    hooks = (
+        _hooks(lists, "least").union(_hooks(lists, "greatest"))
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+    for end in ("a", "b"):
+        hooks = hooks.join(texts.select(F.col("set").alias(end), F.col("text").alias(f"text_{end}")), end)
+    near = tables.kept(hooks.mapInPandas(confirmed, "a long, b long"), "links")
+
+    groups = components(near)
+    by_list = Window.partitionBy("family")
+    unsettled = (
+        lists.join(groups, lists["set"] == groups["node"], "left")
+        .select("family", "set", F.coalesce("root", "set").alias("group"))
+        .withColumns({"first": F.min("group").over(by_list), "last": F.max("group").over(by_list)})
+        .where("first != last")
+        .join(one_each, "set")
+        .select("family", "set", "group", "n", "sketch")
+    )
+    sifting = _blocks(tables.kept(unsettled, "unsettled"), BLOCK_SKETCHES, None)
+    families = components(sifting.groupBy("block").applyInPandas(sifted, "a long, b long"))
     chosen = tables.kept(
-        families.join(one_each, families["node"] == one_each["set"]).select("set", "id", "n", F.col("root").alias("family")),
+        families.join(one_each, families["node"] == one_each["set"]).select("set", "n", F.col("root").alias("family")),
         "families",
     )
-    links = _blocks(chosen).join(text, "id").groupBy("block").applyInPandas(compared, "a long, b long")
+    blocks = _blocks(chosen, BLOCK_SETS, BLOCK_ELEMENTS)
+    links = near.union(blocks.join(texts, "set").groupBy("block").applyInPandas(compared, "a long, b long"))
     roots = components(links)
     grouped = members.join(roots, members["set"] == roots["node"], "left").withColumn("group", F.coalesce("root", "set"))
     firsts = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("id").alias("component_id"))
@@ -216,27 +321,57 @@ def group_similar(
     )
 
 
-def _blocks(chosen: DataFrame) -> DataFrame:
+def _lists(members: DataFrame) -> DataFrame:
+    """Sets that have a signature in common: (family, set, least, greatest, times).
+
+    Copies of a text share many signatures, so lists with the same sets are
+    one family, and ``times`` tells how many they were.
+    """
+    by_signature = Window.partitionBy("signature")
+    return (
+        members.select(F.explode("signatures").alias("signature"), "set")
+        .select(
+            "set",
+            F.min("set").over(by_signature).alias("least"),
+            F.max("set").over(by_signature).alias("greatest"),
+            F.sum(F.xxhash64("set").bitwiseAND(0x7FFFFFFF)).over(by_signature).alias("all"),
+        )
+        .where("least != greatest")
+        .groupBy(F.xxhash64("least", "greatest", "all").alias("family"), "set", "least", "greatest")
+        .agg(F.count(F.lit(1)).alias("times"))
+    )
+
+
+def _hooks(lists: DataFrame, end: str) -> DataFrame:
+    """For each set (a) the one (b) that is at this end of most of its lists."""
+    return (
+        lists.where(F.col("set") != F.col(end))
+        .groupBy(F.col("set").alias("a"), F.col(end).alias("b")).agg(F.sum("times").alias("times"))
+        .groupBy("a").agg(F.max_by("b", F.struct("times", "b")).alias("b"))
+    )
+
+
+def _blocks(chosen: DataFrame, most_rows: int, most_elements: int | None) -> DataFrame:
     """Deals sets to comparisons: small families whole, large ones so that any two sets meet.
 
     A family too large for one comparison is cut into parts, and each two
     parts are compared, wherever there is room.
     """
-    sizes = chosen.groupBy("family").agg(
-        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("n") / BLOCK_ELEMENTS)).cast("int").alias("parts")
-    )
+    def fill(rows: Column, elements: Column) -> Column:
+        return F.greatest(rows / most_rows, elements / most_elements) if most_elements else rows / most_rows
+
+    rows, elements = F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))
+    sizes = chosen.groupBy("family").agg(F.ceil(fill(rows, elements)).cast("int").alias("parts"))
     dealt = chosen.join(sizes, "family").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")).cast("int"))
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != F.col("part"))
     ))
-    total = chosen.agg(F.count(F.lit(1)).alias("sets"), F.coalesce(F.sum("n"), F.lit(0)).alias("elements")).first()
-    n_packs = F.lit(1 + max(total.sets // BLOCK_SETS, total.elements // BLOCK_ELEMENTS))
-    return dealt.withColumn("other", other).select(
-        "set", "id", "family",
+    n_packs = F.lit(1 + int(chosen.agg(fill(rows, elements).alias("packs")).first().packs))
+    return dealt.withColumn("other", other).withColumn(
+        "block",
         F.when(F.col("parts") == 1, F.pmod(F.xxhash64("family"), n_packs))
-        .otherwise(F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other")))
-        .alias("block"),
-    )
+        .otherwise(F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other"))),
+    ).drop("parts", "part", "other")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
