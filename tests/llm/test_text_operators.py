@@ -148,6 +148,19 @@ def test_large_families_are_compared_in_parts(docs, monkeypatch):
     assert sorted(map(tuple, set_join.group_similar(docs).collect())) == want
 
 
+def test_sketches_never_rule_out_similar_sets():
+    rng, sketches = np.random.default_rng(5), set_join.Sketches(85)
+    for size in (1, 7, 100, 512, 530, 1100, 5000):
+        base = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        shorter = base[: -(-size * 85 // 100)]
+        other = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        sets = [base, shorter, other]
+        found = sketches.may_be_similar([sketches.of(s) for s in sets], np.array([len(s) for s in sets]))
+        assert found[0, 1] and found[1, 0]
+        if size >= 100:
+            assert not found[0, 2] and not found[2, 0]
+
+
 def test_similar_groups_of_nothing(nothing):
     assert set_join.group_similar(nothing).count() == 0
 
