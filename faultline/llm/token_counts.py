@@ -71,7 +71,7 @@ def token_counts(
     )
     added = (
         lists.repartition("spread")
-        .sortWithinPartitions("piece")
+        .sortWithinPartitions("spread")
         .mapInArrow(sums, "block long, docs binary, times binary, ids array<string>")
     )
     totals = added.groupBy("block").applyInPandas(_totals, "id string, n_bytes long, n_tokens long")
@@ -131,7 +131,7 @@ def _inverted(batch: pa.RecordBatch, encoder: tokens.Encoder, block: int) -> Ite
 
 
 def _weighted(batches: Iterator[pa.RecordBatch], encoder: tokens.Encoder) -> Iterator[pa.RecordBatch]:
-    """Tokens per document from the pre-tokens of this partition, which come sorted."""
+    """Tokens per document from the pre-tokens of this partition; the lists of one follow each other."""
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     last, last_size, n_held = None, 0, 0
     for batch in batches:
