@@ -67,11 +67,13 @@ def token_counts(
         return _weighted(frames, tokens.encoder(*shared.value))
 
     lists = texts.mapInArrow(
-        postings, "spread long, block long, piece string, docs binary, times binary, ids array<string>"
+        postings, "block long, piece string, docs binary, times binary, ids array<string>"
     )
+    # Dealt out and sorted by a number that isn't moved along; heads, without a piece, by their block.
+    number = F.xxhash64("piece", F.when(F.col("piece").isNull(), F.col("block")))
     added = (
-        lists.repartition("spread")
-        .sortWithinPartitions("spread")
+        lists.repartition(number)
+        .sortWithinPartitions(number)
         .mapInArrow(sums, "block long, docs binary, times binary, ids array<string>")
     )
     totals = added.groupBy("block").applyInPandas(_totals, "id string, n_bytes long, n_tokens long")
@@ -84,7 +86,7 @@ def token_counts(
 
 
 LISTS = pa.schema([
-    ("spread", pa.int64()), ("block", pa.int64()), ("piece", pa.string()),
+    ("block", pa.int64()), ("piece", pa.string()),
     ("docs", pa.binary()), ("times", pa.binary()), ("ids", pa.list_(pa.string())),
 ])
 SUMS = pa.schema([LISTS.field(name) for name in ("block", "docs", "times", "ids")])
@@ -116,17 +118,15 @@ def _inverted(batch: pa.RecordBatch, encoder: tokens.Encoder, block: int) -> Ite
         times = np.concatenate([t for _, t in per_doc])
         order = np.argsort(seen, kind="stable")
         offsets = np.concatenate([[0], np.cumsum(np.bincount(seen, minlength=len(codes)))])
-        pieces = pa.array(codes.keys(), pa.string())
         yield pa.record_batch([
-            pa.array(pd.util.hash_array(np.array(list(codes), object), categorize=False).view(np.int64)),
             pa.array(np.full(len(codes), block)),
-            pieces,
+            pa.array(codes.keys(), pa.string()),
             _packed(docs[order], offsets),
             _packed(times[order].astype("<u4"), offsets),
             pa.nulls(len(codes), pa.list_(pa.string())),
         ], schema=LISTS)
     yield pa.record_batch(
-        [[block], [block], [None], [None], [n_bytes.tobytes()], [batch.column("id").to_pylist()]], schema=LISTS
+        [[block], [None], [None], [n_bytes.tobytes()], [batch.column("id").to_pylist()]], schema=LISTS
     )
 
 
