@@ -241,10 +241,12 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic", size
     ones beyond ``SAMPLE_LETTERS`` in all.  Without a toxic document, or
     without a clean one, every text will score low.
     """
-    labelled = docs.select("doc_id", "text").where("text is not null").join(
-        labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label")), "doc_id"
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).alias("label")).distinct()
+    # Chosen before texts are read, so what is broadcast has about ``size`` rows, however many labels there are.
+    chosen = labelled_sample(known, "label", "doc_id", size)
+    sample = tables.kept(
+        docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"), "labelled-texts"
     )
-    sample = labelled_sample(labelled, "label", "doc_id", size)
     running = 0
     texts, toxic = [], []
     for row in sample.select("text", "label").toLocalIterator():
