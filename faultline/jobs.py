@@ -295,7 +295,8 @@ def triage_all_rules(spark, data_dir):
 
 def triage_sweep(spark, data_dir):
     raw = _raw(spark, data_dir)
-    return D.triage_sweep(raw, P.incident_ids(_catalogue(spark, data_dir)), I.INJECTORS)
+    clean = _written(spark, "triage_sweep", {"clean": D.triage_all_rules(raw, raw["products"])}, "clean")
+    return D.triage_sweep(raw, _catalogue(spark, data_dir), I.INJECTORS, clean)
 
 
 # ---------------------------------------------------------------- catalogue
@@ -416,8 +417,7 @@ def findings(spark, data_dir):
 
 
 def coverage_grid(spark, data_dir):
-    cat = _catalogue(spark, data_dir)
-    return Rep.coverage_grid(_scores(spark, data_dir), _attempts(spark, data_dir), P.incident_ids(cat))
+    return Rep.coverage_grid(_scores(spark, data_dir), _attempts(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def run_outcome(spark, data_dir):
@@ -438,8 +438,7 @@ def model_results(spark, data_dir, models: list[str] | None = None):
 
 
 def pending_tasks(spark, data_dir):
-    cat = _catalogue(spark, data_dir)
-    return Rep.pending_tasks(_attempts(spark, data_dir), P.incident_ids(cat))
+    return Rep.pending_tasks(_attempts(spark, data_dir), _catalogue(spark, data_dir))
 
 
 def list_tasks(spark, data_dir, incident_id=None, expected_action=None, has_runs=None):
@@ -475,14 +474,19 @@ def history_abridge(spark, data_dir):
 
 # ---------------------------------------------------------------- streams
 
-def progress_stream(spark, data_dir):
+# Without a folder, a stream goes on where it stopped for as long as its tables' files are the same.
+
+def progress_stream(spark, data_dir, folder: str | None = None):
     from faultline.streaming.progress import progress_stream as run
-    return run(spark, data_dir, storage.run_dir(spark, "progress_stream"))
+    state = tables_state(spark, data_dir, ("heartbeats",))
+    return run(spark, data_dir, folder or storage.lasting_dir(spark, "progress_stream", data_dir, state))
 
 
-def scoring_stream(spark, data_dir):
+def scoring_stream(spark, data_dir, folder: str | None = None):
     from faultline.streaming.scoring import scoring_stream as run
-    return run(spark, data_dir, impacts(spark, data_dir), storage.run_dir(spark, "scoring_stream"))
+    state = tables_state(spark, data_dir, (*RAW_TABLES, "incident_catalogue", "attempts", "attempt_marts"))
+    return run(spark, data_dir, impacts(spark, data_dir),
+               folder or storage.lasting_dir(spark, "scoring_stream", data_dir, state))
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {

@@ -1,4 +1,4 @@
-"""Join helpers for skewed keys and bounded dimension tables.
+"""Join helpers for skewed keys and one-row aggregates.
 
 One customer places a large share of all orders and one sku sits on a large
 share of all order lines.  A plain shuffle join on such a key sends every row
@@ -8,9 +8,8 @@ retried task sees the same salt) and replicates the dimension rows once per
 bucket; the dimension must be small per key (a lookup table), which is the
 case for every use here.
 
-``bounded`` broadcasts a table whose size is fixed by the domain rather than
-by the data volume (the fx calendar, the incident catalogue) after checking
-its row count; beyond the bound the planner's shuffle join is used.
+Small tables (the fx calendar, the incident catalogue) carry no broadcast hint:
+Spark knows their sizes and broadcasts them for as long as they are small.
 """
 
 from __future__ import annotations
@@ -46,27 +45,6 @@ def salted_lookup(
     return joined.drop(SALT)
 
 
-# Largest number of rows a table may have to be broadcast by ``bounded``.
-BROADCAST_MAX_ROWS = 200_000
-_WITHIN_BOUND: dict[tuple[int, int], bool] = {}
-
-
-def bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a table whose row count is bounded by the domain, once checked.
-
-    The tables passed here (fx calendar, incident catalogue, per-incident and
-    per-currency figures) are small by the nature of the domain, but that is
-    verified, not assumed: the rows are counted up to ``max_rows + 1`` and
-    the table is broadcast only within the bound.  Beyond it the join is left
-    to the planner, which shuffles both sides.  A plan already checked (same
-    semantic hash, so the same inputs and operations) is not counted again.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _WITHIN_BOUND:
-        _WITHIN_BOUND[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _WITHIN_BOUND[key] else df
-
-
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of df.
 

@@ -34,7 +34,6 @@ RESULT = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-MAX_PER_PASS = 1024
 _SRC = "_src"
 _REF = -1
 
@@ -195,11 +194,8 @@ def overlap_many(
     same = [(k, c) for k, c in currents if _same_columns(c, reference)]
     other = [(k, c) for k, c in currents if not _same_columns(c, reference)]
     parts = []
-    if not same and unchanged:
-        parts.append(_matched(reference, [], unchanged))
-    for start in range(0, len(same), MAX_PER_PASS):
-        extra_keys = unchanged if start == 0 else ()
-        parts.append(_matched(reference, same[start:start + MAX_PER_PASS], extra_keys))
+    if same or unchanged:
+        parts.append(_matched(reference, same, unchanged))
     for k, c in other:
         parts.append(_mismatched(reference, k, c))
     if not parts:

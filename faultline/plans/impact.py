@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from faultline.names import MART_NAMES
-from faultline.operators.joins import bounded
 from faultline.operators.overlap import RESULT, error_rows, overlap_many, overlap_tagged
 from faultline.plans import incidents as I
 from faultline.plans import repairs as R
@@ -178,10 +177,15 @@ def _scenario_of(current: Tables, reference: Tables) -> Scenario:
     return Scenario(lambda: current, changed)
 
 
+def _readable_marts(tables: Tables, marts: tuple[str, ...]) -> dict[str, DataFrame | None]:
+    """The marts of a warehouse; None for those that its tables don't allow to build."""
+    built = {m: _try_build(m, lambda m=m: {m: MART_BUILDERS[m](tables)})[0] for m in marts}
+    return {m: found and found[m] for m, found in built.items()}
+
+
 def compare_all_marts(spark: SparkSession, current: Tables, reference: Tables) -> DataFrame:
     """One row per mart: overlap of current's marts with reference's marts."""
-    ref_marts = build_marts(reference)
-    res = compare_scenarios(spark, ref_marts, {"current": _scenario_of(current, reference)})
+    res = compare_scenarios(spark, _readable_marts(reference, MART_NAMES), {"current": _scenario_of(current, reference)})
     return res.select(
         "mart", "ok", "jaccard", "rows_current", "rows_reference", "missing",
         "extra", "error", (F.col("ok") & (F.col("jaccard") >= EXACT)).alias("exact"),
@@ -190,8 +194,7 @@ def compare_all_marts(spark: SparkSession, current: Tables, reference: Tables) -
 
 def mart_jaccard(spark: SparkSession, mart: str, current: Tables, reference: Tables) -> DataFrame:
     """Overlap of one mart built from current with the same mart from reference."""
-    ref = {mart: MART_BUILDERS[mart](reference)}
-    res = compare_scenarios(spark, ref, {"current": _scenario_of(current, reference)}, marts=(mart,))
+    res = compare_scenarios(spark, _readable_marts(reference, (mart,)), {"current": _scenario_of(current, reference)}, marts=(mart,))
     return res.select("mart", "ok", "jaccard", "rows_current", "rows_reference",
                       "missing", "extra", "error")
 
@@ -258,15 +261,20 @@ def warehouse_build(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tasks
 
-def incident_ids(catalogue: DataFrame, max_rows: int = 4096) -> list[str]:
-    """Incident ids of a catalogue, read on the driver to pick their rules.
+def with_injector(catalogue: DataFrame) -> list[str]:
+    """The incidents of a catalogue that can be planted: at most as many as there are injectors."""
+    found = catalogue.where(F.col("incident_id").isin(*I.INJECTORS)).select("incident_id").distinct().collect()
+    return sorted(row.incident_id for row in found)
 
-    The catalogue is a small reference table; its size is checked.
-    """
-    rows = catalogue.select("incident_id").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"catalogue has more than {max_rows} incidents")
-    return [r.incident_id for r in rows]
+
+def _without_rule(catalogue: DataFrame, jaccard: float | None, **rules: Iterable[str]) -> DataFrame:
+    """Per mart an error row for each incident that has no rule of one of the given kinds."""
+    iid, error = F.col("incident_id"), F.lit(None).cast("string")
+    for kind, known in rules.items():
+        error = F.coalesce(error, F.when(~iid.isin(*known), F.concat(F.lit(f"no {kind} for "), iid)))
+    return catalogue.select(
+        iid, F.explode(F.array(*map(F.lit, MART_NAMES))).alias("mart"),
+        F.lit(jaccard).cast("double").alias("jaccard"), error.alias("error")).where("error is not null")
 
 
 def impact(
@@ -274,27 +282,14 @@ def impact(
     damaged: dict[str, Scenario] | None = None,
 ) -> DataFrame:
     """Per (incident, mart): unrounded jaccard of the damaged mart, primary flag, error."""
-    ids = incident_ids(catalogue)
-    scenarios = {}
-    missing = []
-    for iid in ids:
-        if damaged is not None and iid in damaged:
-            scenarios[iid] = damaged[iid]
-        elif iid in I.INJECTORS:
-            scenarios[iid] = damaged_scenario(raw, I.INJECTORS[iid])
-        else:
-            missing.append(iid)
-    parts = []
+    scenarios = {iid: (damaged or {}).get(iid) or damaged_scenario(raw, I.INJECTORS[iid])
+                 for iid in with_injector(catalogue)}
+    parts = [_without_rule(catalogue, None, injector=I.INJECTORS)]
     if scenarios:
         res = compare_scenarios(spark, build_marts(raw), scenarios)
         parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", "error"))
-    if missing:
-        errs = spark.createDataFrame(
-            [(i, m, None, f"no injector for {i}") for i in missing for m in MART_NAMES],
-            "incident_id string, mart string, jaccard double, error string")
-        parts.append(errs)
     res = _union(parts)
-    cat = bounded(catalogue.select("incident_id", "primary_mart"))
+    cat = catalogue.select("incident_id", "primary_mart")
     j = res.join(cat, on="incident_id", how="left")
     return j.select(
         "incident_id", "mart", "jaccard",
@@ -320,11 +315,8 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
     (non-inert incidents with their impact per mart) are written too; the
     returned frame reads the written 4-dp impact table.
     """
-    ids = incident_ids(catalogue)
     damaged = {}
-    for iid in ids:
-        if iid not in I.INJECTORS:
-            continue
+    for iid in with_injector(catalogue):
         changed = I.INJECTORS[iid](raw)
         written = storage.persist_tables(spark, changed, f"{folder}/tasks/{iid}")
         damaged[iid] = changed_scenario(raw, written)
@@ -337,7 +329,7 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
     tasks = (written.filter(~F.col("inert") & F.col("error").isNull())
                     .groupBy("incident_id")
                     .agg(F.map_from_entries(F.collect_list(F.struct("mart", "jaccard"))).alias("impact")))
-    tasks = tasks.join(bounded(catalogue), on="incident_id", how="inner")
+    tasks = tasks.join(catalogue, on="incident_id", how="inner")
     storage.write_table(tasks, folder, "task_list")
     return written
 
@@ -360,15 +352,9 @@ def solvability_check(
     derived again.
     """
     repairable = catalogue.filter(F.col("expected_action") == "REPAIR")
-    ids = incident_ids(repairable)
     scenarios = {}
-    missing = {}
-    for iid in ids:
-        if iid not in I.INJECTORS:
-            missing[iid] = f"no injector for {iid}"
-        elif iid not in R.REPAIRS:
-            missing[iid] = f"no repair for {iid}"
-        else:
+    for iid in with_injector(repairable):
+        if iid in R.REPAIRS:
             if damaged is not None and iid in damaged:
                 hurt_changed = damaged[iid]
             else:
@@ -378,17 +364,10 @@ def solvability_check(
             fixed = R.guard_source_only(hurt, fixed_changed)
             touched = set(hurt_changed) | set(fixed_changed)
             scenarios[iid] = changed_scenario(raw, {t: fixed[t] for t in touched})
-    parts = []
+    parts = [_without_rule(repairable, 0.0, injector=I.INJECTORS, repair=R.REPAIRS)]
     if scenarios:
         res = compare_scenarios(spark, build_marts(raw), scenarios)
         parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", "error"))
-    if missing:
-        parts.append(spark.createDataFrame(
-            [(i, m, 0.0, e) for i, e in missing.items() for m in MART_NAMES],
-            "incident_id string, mart string, jaccard double, error string"))
-    if not parts:
-        return spark.createDataFrame(
-            [], "incident_id string, mart string, jaccard double, exact boolean, solved boolean, error string")
     res = _union(parts)
     exact = F.coalesce((F.col("jaccard") >= EXACT) & F.col("error").isNull(), F.lit(False))
     res = res.withColumn("exact", exact)

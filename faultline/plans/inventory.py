@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.names import MART_NAMES, RAW_TABLES, STAGING_NAMES
-from faultline.operators.joins import bounded
 from faultline.plans.warehouse import build_marts, staging
 
 Tables = dict[str, DataFrame]
@@ -117,7 +116,7 @@ ACTIONS = ("REPAIR", "ESCALATE", "")
 
 def attempts_ingest(attempts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Attempts with accepted flag and the first failed check as reason."""
-    ids = bounded(catalogue.select(F.col("incident_id").alias("task_id"), F.lit(True).alias("_known")).distinct())
+    ids = catalogue.select(F.col("incident_id").alias("task_id"), F.lit(True).alias("_known")).distinct()
     j = attempts.join(ids, on="task_id", how="left")
     reason = (F.when(F.col("_known").isNull(), "unknown task")
                .when(~F.coalesce(F.col("action").isin(*ACTIONS), F.lit(False)), "bad action")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from faultline.functions import exact as X
 from faultline.functions.domain import canonical_category, currency_of_country, in_dates
 from faultline.names import RAW_TABLES
-from faultline.operators.joins import bounded, salted_lookup
+from faultline.operators.joins import salted_lookup
 from faultline.operators.rewrite import keep_first, rows_of_orders, set_where, set_where_orders, swap_where
 from faultline.plans.incidents import OFFSET
 
@@ -72,7 +72,7 @@ def repair_fx_duplicate_rate(raw: Tables) -> Tables:
     """
     fx = raw["fx_rates"]
     med = fx.groupBy("currency").agg(F.median("rate_to_usd").alias("_m"))
-    j = fx.join(bounded(med), on="currency", how="left")
+    j = fx.join(med, on="currency", how="left")
     dist = F.abs(F.col("rate_to_usd") - F.col("_m"))
     kept = keep_first(j, ["currency", "rate_date"], [dist, F.col("rate_to_usd")])
     return {"fx_rates": kept.select(*fx.columns)}

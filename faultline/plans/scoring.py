@@ -10,7 +10,7 @@ and the mart overlaps before and after it:
 * restraint - it left the data alone when the task must be escalated.
 
 The catalogue and the per-incident starting overlaps have one row per
-incident, a size fixed by the catalogue, and are broadcast; attempts and
+incident, so Spark broadcasts them; attempts and
 their mart overlaps are joined on attempt_id.  "Current" attempts (the latest
 rerun of each model at each task) are chosen by an aggregate with max_by, so
 a model with many reruns of one task is reduced map-side before the shuffle.
@@ -18,12 +18,14 @@ a model with many reruns of one task is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from faultline.names import MART_NAMES
-from faultline.operators.joins import attach, bounded
+from faultline.operators.joins import attach
 
 EXACT = 0.9999
 WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
@@ -39,7 +41,7 @@ def current_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def _truth(catalogue: DataFrame) -> DataFrame:
-    return bounded(catalogue.select(
+    return catalogue.select(
         F.col("incident_id").alias("task_id"),
         "family",
         F.col("expected_action").alias("truth_action"),
@@ -47,7 +49,7 @@ def _truth(catalogue: DataFrame) -> DataFrame:
         F.col("column_name").alias("truth_column"),
         F.col("keywords").alias("truth_keywords"),
         "primary_mart",
-    ))
+    )
 
 
 def judged(attempts: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -117,7 +119,7 @@ def start_table(impacts: DataFrame) -> DataFrame:
     """One row per incident: its unrounded starting jaccard per mart."""
     p = impacts.groupBy(F.col("incident_id").alias("task_id")).pivot("mart", list(MART_NAMES)).agg(
         F.first("jaccard"))
-    return bounded(p.select("task_id", *[F.col(m).alias(f"start_{m}") for m in MART_NAMES]))
+    return p.select("task_id", *[F.col(m).alias(f"start_{m}") for m in MART_NAMES])
 
 
 def end_table(attempt_marts: DataFrame) -> DataFrame:
@@ -196,8 +198,8 @@ SCORE_COLUMNS = [
 ]
 
 
-def score_rows(j: DataFrame) -> DataFrame:
-    """Full score rows from judged attempts carrying start_/end_ columns."""
+def score_rows(j: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Full score rows from judged attempts carrying start_/end_ columns, after the columns to keep."""
     j = with_detection(j).withColumns(_recovery()).withColumns(_blast())
     is_repair = F.col("truth_action") == "REPAIR"
     judgment = F.when(F.col("action") == F.col("truth_action"), 1.0).otherwise(0.0)
@@ -209,7 +211,7 @@ def score_rows(j: DataFrame) -> DataFrame:
     ).otherwise(
         F.lit(0.50) * judgment + F.lit(0.30) * F.col("_detection_raw") + F.lit(0.20) * restraint_raw)
     return j.select(
-        "task_id", "model", "family",
+        *keep, "task_id", "model", "family",
         F.col("truth_action").alias("expected_action"),
         _action().alias("action"),
         judgment.alias("judgment"),

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.operators.joins import bounded
 
 CHARS_PER_TOKEN = 3.2
 # Shortening policy for older tool results: keep the last few whole, cut the
@@ -27,12 +26,12 @@ MARKER = "\n... [abridged]"
 
 def transcript_truth(attempts: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Every attempt beside the catalogue truth of its task (nulls when unknown)."""
-    truth = bounded(catalogue.select(
+    truth = catalogue.select(
         F.col("incident_id").alias("task_id"),
         F.col("expected_action").alias("truth_action"),
         F.col("table_name").alias("truth_table"),
         F.col("column_name").alias("truth_column"),
-        F.col("keywords").alias("truth_keywords")))
+        F.col("keywords").alias("truth_keywords"))
     j = attempts.join(truth, on="task_id", how="left")
     return j.select("attempt_id", "action", "table_name", "truth_action", "truth_table",
                     "truth_column", "truth_keywords")

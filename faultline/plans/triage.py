@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import exact as X
 from faultline.functions.domain import REFERENCE_RATES, currency_of_country, known_country, micros_between
-from faultline.operators.joins import attach, bounded
+from faultline.operators.joins import attach
 from faultline.plans.warehouse import _fx_exact, stg_orders
 
 Tables = dict[str, DataFrame]
@@ -242,7 +242,7 @@ def reference_rates(spark, rates: dict[str, float] | None = None) -> DataFrame:
 def triage_rate_direction(raw: Tables, rates: dict[str, float] | None = None) -> DataFrame:
     """Currencies whose mean rate looks inverted against reference levels."""
     fx = raw["fx_rates"]
-    ref = bounded(reference_rates(fx.sparkSession, rates))
+    ref = reference_rates(fx.sparkSession, rates)
     g = fx.groupBy("currency").agg(X.to_double(F.avg(X.dec("rate_to_usd", X.RATE))).alias("mean_rate"))
     j = g.join(ref, on="currency", how="inner")
     direct = X.ratio(F.col("mean_rate"), F.col("reference"))
@@ -379,20 +379,25 @@ RULE_INPUTS = {
 
 
 def triage_sweep(
-    raw: Tables, incident_ids: list[str], injectors: dict[str, Callable[[Tables], Tables]]
+    raw: Tables, catalogue: DataFrame, injectors: dict[str, Callable[[Tables], Tables]], clean: DataFrame
 ) -> DataFrame:
     """Which rules fire on each incident's damaged warehouse (and on the clean one).
 
     The given products serve as the prior snapshot of the uniform-step rule.
-    Rules whose inputs an incident did not touch are computed once, on the
-    clean warehouse, and their rows reused for that incident.
+    ``clean`` holds the rows of all rules on the clean warehouse, best as a
+    written table: they stand for the rules whose inputs an incident did not
+    touch.  An incident without an injector has a row per rule without figures.
     """
     prior = raw["products"]
-    clean = triage_all_rules(raw, prior)
-    parts = [clean.select(F.lit("clean").alias("incident_id"), "*")]
-    for iid in incident_ids:
-        if iid not in injectors:
-            continue
+    planted = F.col("incident_id").isin(*injectors)
+    known = catalogue.where(planted).select("incident_id").distinct().collect()
+    parts = [
+        clean.select(F.lit("clean").alias("incident_id"), "*"),
+        catalogue.where(~planted).select(
+            "incident_id", F.explode(F.array(*map(F.lit, RULE_INPUTS))).alias("rule"),
+            F.lit(None).cast("bigint").alias("fired_rows"), F.lit(None).cast("boolean").alias("fired")),
+    ]
+    for iid in sorted(row.incident_id for row in known):
         changed = injectors[iid](raw)
         hurt = {**raw, **changed}
         touched = [r for r, ins in RULE_INPUTS.items() if ins & set(changed)]

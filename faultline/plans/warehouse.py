@@ -6,7 +6,7 @@ frames.  Plan shape, chosen for data far larger than one machine:
 * order lines are summed per order before any join (map-side partial
   aggregation), so the order-grain join moves one row per order;
 * the fx table holds one rate per currency and calendar day, a size fixed by
-  the calendar, and is broadcast;
+  the calendar, so Spark broadcasts it;
 * joins on sku never see the raw lines: lines are aggregated per sku (or per
   sku and month) first, which removes the hot-sku skew, and the products
   table, which grows with the data, is joined after that aggregation without
@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 from faultline.functions import exact as X
 from faultline.functions.domain import hour_boundaries
 from faultline.names import MART_NAMES
-from faultline.operators.joins import bounded
 
 Tables = dict[str, DataFrame]
 
@@ -104,13 +103,12 @@ def staging(raw: Tables) -> Tables:
 # ---------------------------------------------------------------- shared parts
 
 def _fx_exact(raw: Tables, by: By = ()) -> DataFrame:
-    """stg_fx with a decimal rate, broadcast: its size is bounded by the calendar
-    (times the number of variants when ``by`` tags several)."""
+    """stg_fx with a decimal rate."""
     fx = stg_fx(raw, by).select(
         *by, F.col("currency").alias("_ccy"), F.col("rate_date").alias("_day"),
         X.dec("rate_to_usd", X.RATE).alias("rate")
     )
-    return bounded(fx)
+    return fx
 
 
 def qualifying_orders(raw: Tables, by: By = ()) -> DataFrame:

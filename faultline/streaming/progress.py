@@ -29,18 +29,19 @@ def latest_per_model(stream: DataFrame) -> DataFrame:
     return stream.groupBy("model").agg(F.max_by(row, F.struct("at", "done")).alias("_h")).select("_h.*")
 
 
+def add_status(latest: DataFrame, batch_id: int, folder: str) -> None:
+    """Append the status after a batch; a batch repeated after a stop adds an equal row, which does no harm."""
+    merge_status(latest).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(
+        os.path.join(folder, STATUS))
+
+
 def start(spark: SparkSession, data_dir: str, folder: str, files_per_batch: int = 1):
     """Start (or resume) the progress stream; returns the StreamingQuery."""
     stream = read_stream(spark, data_dir, "heartbeats", files_per_batch)
-    status_path = os.path.join(folder, STATUS)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        merge_status(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")) \
-            .write.mode("append").parquet(status_path)
 
     return (latest_per_model(stream).writeStream.outputMode("complete")
             .option("checkpointLocation", os.path.join(folder, "checkpoint"))
-            .foreachBatch(emit).trigger(availableNow=True).start())
+            .foreachBatch(lambda batch, batch_id: add_status(batch, batch_id, folder)).trigger(availableNow=True).start())
 
 
 def current_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,9 +50,8 @@ def current_status(spark: SparkSession, folder: str) -> DataFrame:
         hist = spark.read.parquet(os.path.join(folder, STATUS))
     except AnalysisException:
         return merge_status(spark.createDataFrame([], HEARTBEATS))
-    last = hist.agg(F.max("batch_id").alias("batch_id"))
-    return hist.join(last, on="batch_id", how="inner").select(
-        "done", "total", "state", "lead_model", "lead_at")
+    status = F.struct("done", "total", "state", "lead_model", "lead_at")
+    return hist.agg(F.max_by(status, "batch_id").alias("s")).select("s.*")
 
 
 def progress_stream(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:

@@ -1,15 +1,14 @@
 """Scoring attempts as they arrive, reruns superseding earlier attempts.
 
-Two streams: mart overlaps after attempts (``attempt_marts``) and the
-attempts themselves.  Overlaps are appended to a table as they arrive.  The
-attempt stream keeps the current attempt per (task_id, model) in Spark's
-state store (latest ``recorded_at``, ties to the larger ``attempt_id``);
-each micro-batch receives the pairs whose current attempt changed, scores
-them against the overlaps received so far, and writes a new version of the
-score table in which those pairs are replaced.  Versions are new folders
-(never overwritten), and the query's checkpoint lets a stopped stream resume
-from its last committed batch.  Overlaps are drained before attempts, so an
-attempt is scored with all of its overlaps or with what the input holds.
+Attempts and the mart overlaps measured after them (``attempt_marts``) arrive
+as one stream of events, in any order.  Each micro-batch is added to a log of
+either kind; then every attempt that the batch says something about is scored
+against all of its overlaps received so far, and its score appended.  An
+attempt is thus scored again when an overlap comes in late.  A reader takes,
+per task and model, the latest attempt with the most overlaps.
+
+Nothing is replaced, and rows that come twice don't count twice, so a stopped
+stream may repeat its last batch: the result is the same.
 """
 
 from __future__ import annotations
@@ -18,65 +17,57 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from faultline.plans.scoring import SCORE_COLUMNS, _truth, score_rows, with_overlaps
-from faultline.sources.schemas import ATTEMPT_MARTS, SCORES
+from faultline.sources.schemas import ATTEMPT_MARTS, ATTEMPTS
 from faultline.sources.tables import read_stream, read_table
 
-KEPT = ["attempt_id", "task_id", "model", "action", "table_name", "column_name",
-        "failure_mode", "rationale", "writes", "error", "recorded_at"]
+KEPT = T.StructType([ATTEMPTS[name] for name in (
+    "attempt_id", "task_id", "model", "action", "table_name", "column_name",
+    "failure_mode", "rationale", "writes", "error", "recorded_at")])
+VERSION = ["recorded_at", "attempt_id", "n_overlaps"]
 
 
-def _latest(stream: DataFrame) -> DataFrame:
-    row = F.struct(*[F.col(c) for c in KEPT])
-    order = F.struct(F.col("recorded_at"), F.col("attempt_id"))
-    return stream.groupBy("task_id", "model").agg(F.max_by(row, order).alias("_a")).select(
-        *[F.col(f"_a.{c}").alias(c) for c in KEPT])
+def events(attempts: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Attempts and overlaps as rows of one frame, each in a column of its own."""
+    return attempts.select(F.struct(*KEPT.fieldNames()).alias("attempt")).unionByName(
+        overlaps.select(F.struct(*ATTEMPT_MARTS.fieldNames()).alias("overlap")), allowMissingColumns=True)
 
 
-def _versions(folder: str) -> str:
-    return os.path.join(folder, "scores")
+def _logged(batch: DataFrame, kind: str, schema: T.StructType, folder: str) -> DataFrame:
+    """Add a batch's events of one kind to their log; returns the whole log."""
+    path = os.path.join(folder, f"{kind}s.parquet")
+    batch.where(F.col(kind).isNotNull()).select(f"{kind}.*").write.mode("append").parquet(path)
+    return batch.sparkSession.read.schema(schema).parquet(path)
 
 
-def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
-    try:
-        pointer = spark.read.parquet(os.path.join(folder, "versions.parquet"))
-    except AnalysisException:
-        return spark.createDataFrame([], SCORES)
-    last = pointer.agg(F.max("batch_id")).first()[0]
-    return spark.read.schema(SCORES).parquet(os.path.join(_versions(folder), f"v{last}"))
-
-
-def run(spark: SparkSession, data_dir: str, impacts: DataFrame, folder: str) -> DataFrame:
-    marts_path = os.path.join(folder, "attempt_marts.parquet")
-    marts_stream = read_stream(spark, data_dir, "attempt_marts")
-    (marts_stream.writeStream.format("parquet").option("path", marts_path)
-        .option("checkpointLocation", os.path.join(folder, "marts_checkpoint"))
-        .trigger(availableNow=True).start().awaitTermination())
+def score_batch(batch: DataFrame, catalogue: DataFrame, impacts: DataFrame, folder: str) -> None:
+    """Score every attempt that a batch of events has news of."""
+    attempts = _logged(batch, "attempt", KEPT, folder)
+    overlaps = _logged(batch, "overlap", ATTEMPT_MARTS, folder)
+    news = batch.select(F.coalesce("attempt.attempt_id", "overlap.attempt_id").alias("attempt_id")).distinct()
+    known = overlaps.join(news, on="attempt_id", how="left_semi")
+    n_known = known.groupBy("attempt_id").agg(F.count_distinct("mart").alias("n_overlaps"))
+    due = (attempts.join(news, on="attempt_id", how="left_semi").dropDuplicates(["attempt_id"])
+           .join(n_known, on="attempt_id", how="left").fillna(0, ["n_overlaps"])
+           .join(_truth(catalogue), on="task_id", how="inner"))
+    score_rows(with_overlaps(due, impacts, known), keep=VERSION).write.mode("append").parquet(
+        os.path.join(folder, "scores.parquet"))
 
-    catalogue = read_table(spark, data_dir, "incident_catalogue")
-    attempts_stream = read_stream(spark, data_dir, "attempts")
-
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        try:
-            marts = spark.read.schema(ATTEMPT_MARTS).parquet(marts_path)
-        except AnalysisException:
-            marts = spark.createDataFrame([], ATTEMPT_MARTS)
-        j = with_overlaps(batch.join(_truth(catalogue), on="task_id", how="inner"), impacts, marts)
-        new = score_rows(j).select(*SCORE_COLUMNS)
-        old = latest_scores(spark, folder)
-        kept = old.join(batch.select("task_id", "model"), on=["task_id", "model"], how="left_anti")
-        kept.unionByName(new).write.parquet(os.path.join(_versions(folder), f"v{batch_id}"))
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-            os.path.join(folder, "versions.parquet"))
-
-    (_latest(attempts_stream).writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(folder, "attempts_checkpoint"))
-        .foreachBatch(score_batch).trigger(availableNow=True).start().awaitTermination())
-    return latest_scores(spark, folder)
+
+def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The score of the current attempt per task and model, from all that has arrived."""
+    scores = spark.read.parquet(os.path.join(folder, "scores.parquet"))
+    return scores.groupBy("task_id", "model").agg(
+        F.max_by(F.struct(*SCORE_COLUMNS), F.struct(*VERSION)).alias("s")).select("s.*")
 
 
 def scoring_stream(spark: SparkSession, data_dir: str, impacts: DataFrame, folder: str) -> DataFrame:
-    return run(spark, data_dir, impacts, folder).select(
-        "task_id", "model", "composite", "judgment", "detection")
+    """Take in what has arrived since the last run over the same folder; returns all current scores."""
+    catalogue = read_table(spark, data_dir, "incident_catalogue")
+    stream = events(read_stream(spark, data_dir, "attempts"), read_stream(spark, data_dir, "attempt_marts"))
+    (stream.writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .foreachBatch(lambda batch, _: score_batch(batch, catalogue, impacts, folder))
+        .trigger(availableNow=True).start().awaitTermination())
+    return latest_scores(spark, folder).select("task_id", "model", "composite", "judgment", "detection")

@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from faultline.operators.overlap import overlap_many
+from faultline.plans.impact import compare_all_marts
+from faultline.sources.tables import read_raw
+
+from conftest import TINY
 
 SCHEMA = "k string, v double, n bigint"
 
@@ -67,3 +71,12 @@ def test_many_currents_in_one_pass(spark):
     for k, rows in curs:
         assert got[k].jaccard == pytest.approx(brute(rows, ref_rows)[0]), k
     assert got["known"].jaccard == 1.0 and got["known"].rows_current == 2
+
+
+def test_an_unreadable_reference_gives_a_row(spark):
+    raw = read_raw(spark, TINY)
+    broken = {name: table for name, table in raw.items() if name != "shipments"}
+    rows = {r.mart: r for r in compare_all_marts(spark, raw, broken).collect()}
+    bad = rows.pop("fct_shipment_performance")
+    assert (bad.ok, bad.jaccard) == (False, 0.0) and bad.error
+    assert all(r.exact for r in rows.values()) and len(rows) == 4

@@ -102,7 +102,7 @@ def test_coverage_pending_and_cards(evaluation):
     ids = sorted(r.incident_id for r in catalogue.collect())
     models = {r.model for r in attempts.select("model").collect()}
     by_cell = {(r["model"], r["task_id"]): r for r in rows}
-    grid = {(r.model, r.task_id): r.status for r in Rep.coverage_grid(scores, attempts, ids).collect()}
+    grid = {(r.model, r.task_id): r.status for r in Rep.coverage_grid(scores, attempts, catalogue).collect()}
     assert set(grid) == {(m, t) for m in models for t in ids}
     for cell, status in grid.items():
         r = by_cell.get(cell)
@@ -119,7 +119,7 @@ def test_coverage_pending_and_cards(evaluation):
             want = "good"
         assert status == want, (cell, status, want)
     tried = {(r.model, r.task_id) for r in attempts.select("model", "task_id").collect()}
-    pending = {(r.model, r.task_id) for r in Rep.pending_tasks(attempts, ids).collect()}
+    pending = {(r.model, r.task_id) for r in Rep.pending_tasks(attempts, catalogue).collect()}
     assert pending == {(m, t) for m in models for t in ids} - tried
     card = Rep.top_cards(scores, attempts, catalogue).first()
     cat = catalogue.collect()
@@ -233,3 +233,11 @@ def test_progress_merge(spark, folder):
     assert tuple(got) == _brute_progress(hb.collect())
     empty = Rep.progress_merge(hb.filter(F.lit(False))).first()
     assert tuple(empty) == (0, 0, "idle", None, None)
+
+
+def test_leaderboard_positions_within_and_across_steps(spark):
+    composites = [1.0, 0.50004, 0.50001, 0.50001, 0.5, 0.1, 0.0, 0.0]
+    summary = spark.createDataFrame(
+        [(f"m{i}", c, 16) for i, c in enumerate(composites)], "model string, composite double, tasks bigint")
+    got = {r.model: r.position for r in Rep.leaderboard(summary).collect()}
+    assert got == {f"m{i}": 1 + sum(other > c for other in composites) for i, c in enumerate(composites)}

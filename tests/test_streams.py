@@ -41,6 +41,34 @@ def test_scoring_stream_equals_batch(spark):
         sorted(map(tuple, want.select(*cols).collect()))
 
 
+def test_repeated_batches_and_late_overlaps_end_at_the_batch_result(spark):
+    catalogue = read_table(spark, TINY, "incident_catalogue")
+    attempts, overlaps = (read_table(spark, TINY, name) for name in ("attempts", "attempt_marts"))
+    impacts = made_up_impacts(spark, catalogue)
+    folder = os.path.join(_fresh(), "s")
+    first = overlaps.where("mart = 'fct_daily_revenue'")
+    later = overlaps.where("mart <> 'fct_daily_revenue'")
+    batches = [scoring.events(attempts, first), scoring.events(attempts.limit(0), later)]
+    for batch in (batches[0], batches[0], batches[1], batches[1]):
+        scoring.score_batch(batch, catalogue, impacts, folder)
+    got = scoring.latest_scores(spark, folder)
+    want = S.score_attempts(attempts, catalogue, overlaps, impacts)
+    assert sorted(map(repr, got.select(*S.SCORE_COLUMNS).collect())) == \
+        sorted(map(repr, want.select(*S.SCORE_COLUMNS).collect()))
+
+
+def test_a_stopped_progress_stream_goes_on(spark):
+    folder = os.path.join(_fresh(), "p")
+    heartbeats = read_table(spark, SMALL, "heartbeats")
+    for _ in range(2):
+        progress.add_status(Rep.latest_heartbeats(heartbeats), 0, folder)
+    want = [tuple(Rep.progress_merge(heartbeats).first())]
+    assert list(map(tuple, progress.current_status(spark, folder).collect())) == want
+    folder = os.path.join(_fresh(), "p")
+    for _ in range(2):
+        assert list(map(tuple, progress.progress_stream(spark, SMALL, folder).collect())) == want
+
+
 def test_scoring_run_resumes_without_rescoring(spark):
     attempts = read_table(spark, TINY, "attempts")
     catalogue = read_table(spark, TINY, "incident_catalogue")

@@ -64,8 +64,10 @@ def test_uniform_step_matches_sql(spark, folder):
 
 def test_each_rule_fires_more_on_its_incident(spark):
     raw = read_raw(spark, TINY)
-    sweep = D.triage_sweep(raw, list(I.INJECTORS), I.INJECTORS)
+    catalogue = spark.createDataFrame([(i,) for i in (*I.INJECTORS, "unknown")], "incident_id string")
+    sweep = D.triage_sweep(raw, catalogue, I.INJECTORS, D.triage_all_rules(raw, raw["products"]))
     counts = {(r.incident_id, r.rule): r.fired_rows for r in sweep.collect()}
+    assert {counts.pop(("unknown", rule)) for rule in D.RULE_INPUTS} == {None}
     targets = {rule: inc for rule, (_, inc) in CASES.items()}
     targets["triage_uniform_step"] = "cogs_contract_change"
     # this rule reports every channel-month; its evidence is the mismatch count
