@@ -446,6 +446,10 @@ def list_tasks(spark, data_dir, incident_id=None, expected_action=None, has_runs
                           incident_id, expected_action, has_runs)
 
 
+def label_agreement(spark, data_dir):
+    return Rep.label_agreement(_attempts(spark, data_dir), _catalogue(spark, data_dir))
+
+
 def progress_merge(spark, data_dir):
     return Rep.progress_merge(read_table(spark, data_dir, "heartbeats"))
 

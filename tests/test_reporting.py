@@ -241,3 +241,20 @@ def test_leaderboard_positions_within_and_across_steps(spark):
         [(f"m{i}", c, 16) for i, c in enumerate(composites)], "model string, composite double, tasks bigint")
     got = {r.model: r.position for r in Rep.leaderboard(summary).collect()}
     assert got == {f"m{i}": 1 + sum(other > c for other in composites) for i, c in enumerate(composites)}
+
+
+def test_label_agreement_counts_pairs_of_verdicts(spark):
+    # verdicts made up for the test: two incidents judged, one with a single verdict, one with none
+    given = {"a": ["REPAIR", " repair", "ESCALATE", ""], "b": ["ESCALATE", "escalate\t"], "c": ["REPAIR"], "d": []}
+    attempts = spark.createDataFrame(
+        [(i, t, f"m{k}", action) for i, (t, k, action) in enumerate(
+            (t, k, action) for t, actions in given.items() for k, action in enumerate(actions))],
+        "attempt_id long, task_id string, model string, action string",
+    ).withColumn("recorded_at", F.lit("2024-01-01").cast("timestamp_ntz"))
+    catalogue = spark.createDataFrame([(t, "REPAIR") for t in given], "incident_id string, expected_action string")
+    got = {r.incident_id: r for r in Rep.label_agreement(attempts, catalogue).collect()}
+    assert {t: r.verdicts for t, r in got.items()} == {"a": 3, "b": 2, "c": 1, "d": 0}
+    assert (got["a"].label_support, got["b"].label_support, got["d"].label_support) == (2 / 3, 0.0, None)
+    assert (got["a"].agreement, got["b"].agreement, got["c"].agreement) == (2 / 6, 1.0, None)
+    # N = 5, R = 2, E = 3; only incident a has differing verdicts: 2 x 1 / 2
+    assert {round(r.alpha, 12) for r in got.values()} == {round(1 - 4 * 1 / 6, 12)}
