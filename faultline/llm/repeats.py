@@ -73,10 +73,12 @@ class Runs:
         place = np.arange(n - GRAM + 1)
         grams = self._slices.of(sums, place, place + GRAM)
         key = (grams >> PLACE_BITS << PLACE_BITS) | place.astype(np.uint64)
-        anchor = (_window_minima(key, length - GRAM + 1)[start:end] & PLACE_MASK).astype(np.int64)
+        # A run that began before this segment is the earlier one's, so the place before it is looked at too.
+        begin = max(0, start - 1)
+        anchor = (_window_minima(key, length - GRAM + 1)[begin:end] & PLACE_MASK).astype(np.int64)
         # Places by anchor and by how far before it they are.
-        offset = (anchor - np.arange(start, end)) // RUN
-        new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (offset[1:] != offset[:-1])]))
+        offset = (anchor - np.arange(begin, end)) // RUN
+        new = np.flatnonzero(np.concatenate([[start == 0], (anchor[1:] != anchor[:-1]) | (offset[1:] != offset[:-1])]))
         anchor, offset = anchor[new], offset[new]
         high = anchor - offset * RUN
         low = high - RUN + 1

@@ -123,6 +123,20 @@ def test_repeated_strings_equal_brute_force(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_repeated_strings_of_a_very_long_text_equal_brute_force(spark):
+    length, text = 400, random.Random(9).randbytes(1_100_000).hex()
+    edge = 1 << 20  # a passage around it comes again at the end
+    text += text[edge - 300 : edge + 300]
+    strings = [hash(text[k : k + length]) for k in range(len(text) - length + 1)]
+    starts, gone = collections.Counter(strings), np.zeros(len(text), bool)
+    for k, string in enumerate(strings):
+        if starts[string] > 1:
+            gone[k : k + length] = True
+    left = np.frombuffer(text.encode(), np.uint8)[~gone].tobytes()
+    row = repeats.remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string"), with_text=False).first()
+    assert tuple(row) == (1, len(text), 1200, 2, hashlib.sha256(left).hexdigest()) and gone.sum() == 1200
+
+
 @pytest.mark.parametrize("percent, n", [(80, 5), (85, 4), (60, 2)])
 def test_similar_groups_equal_brute_force(docs, texts, percent, n):
     sets = {}
