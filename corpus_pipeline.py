@@ -21,15 +21,17 @@ from faultline.llm.quality_rules import apply_quality_rules
 from faultline.llm.set_join import group_similar
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id was chosen; rows that share an id stay or go together."""
-    ids = chosen.select(F.col("doc_id").alias("_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-
-
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _only(docs, apply_quality_rules(docs, tables.read(spark, data_dir, "labels")).where("kept"))
+    """Documents that pass the quality rules, each row judged by its own text and language."""
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    judged = apply_quality_rules(hashed, tables.read(spark, data_dir, "labels"), keep=("_hash",))
+    passed = judged.where("kept").select("_hash", F.col("doc_id").alias("_id"), F.col("lang").alias("_lang"))
+    same = (
+        (hashed["_hash"] == passed["_hash"])
+        & F.col("doc_id").eqNullSafe(F.col("_id"))
+        & F.col("lang").eqNullSafe(F.col("_lang"))
+    )
+    return hashed.join(passed, same, "left_semi").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -43,8 +45,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of documents alike in 80 percent of their five-word sequences, the one with the smallest id."""
-    return _only(docs, group_similar(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Of documents alike in 80 percent of their five-word sequences, one row with the smallest id.
+
+    Ids may repeat or be null, so rows are told apart by numbers, which are
+    written with them to stay the same.  A null id counts as the largest.
+    Texts without words are like no other and stay.
+    """
+    numbered = tables.kept(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = group_similar(numbered, id_col="_row").select("_row", "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = (
+        groups.join(numbered.select("_row", "doc_id"), "_row")
+        .groupBy("component_id").agg(F.min_by("_row", by_id).alias("_row"))
+    )
+    return numbered.join(firsts, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

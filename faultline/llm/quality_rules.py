@@ -194,6 +194,7 @@ def apply_quality_rules(
     text_col: str = "text",
     stratum: str = "lang",
     label: str = "quality",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per document: its counts, whether it fails the base rules or learned ones, and ``kept``.
 
@@ -201,8 +202,9 @@ def apply_quality_rules(
     than a fifth of them in repeated windows; so do null and empty texts.
     A null stratum is one of its own.  Rows equal in id are judged each by
     its own text; ids that ``labels`` doesn't have are judged, not learned from.
+    ``keep`` names further columns to return.
     """
-    measured = tables.kept(measures(docs, id_col, text_col, (stratum,)), "quality-measures")
+    measured = tables.kept(measures(docs, id_col, text_col, (stratum, *keep)), "quality-measures")
     known = labels.select(F.col(id_col).alias("_id"), F.col(label).alias("_label"))
     limits = cutoffs(measured.join(known, F.col(id_col) == F.col("_id")), "_label", stratum)
     return judge(measured, limits, stratum)
