@@ -28,7 +28,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
-from math import comb
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pandas as pd
@@ -58,6 +58,7 @@ class Signatures:
             self.most_small += 1
         # Smallest sizes of the classes of large sets; each has its own number of ranges.
         self._classes = [self.most_small + 1]
+        self._empty: dict[int, int] = {}
 
     def differences(self, size: int) -> int:
         """The most elements that are in one of two similar sets only, if the smaller has this size."""
@@ -72,6 +73,23 @@ class Signatures:
             self._classes.append(self._classes[-1] * 140 // 100 + 1)
         return self._classes[at + 1] - 1
 
+    def _may_be_empty(self, at: int) -> int:
+        """As many ranges as the smallest sets of a class leave empty by chance, and two standard deviations more.
+
+        More ranges leave more of them empty, so the number is raised until it
+        holds.  Where similar sets may differ in nearly all elements it never
+        does; then it is left at a few ranges for each element.
+        """
+        if at not in self._empty:
+            size, least, found = self._classes[at], self.differences(self._class_end(at)) + 1, -1
+            needed = 2
+            while found < needed and least + needed <= 4 * size:
+                found, n = needed, least + needed
+                empty = exp(-size / n)
+                needed = max(found, ceil(n * empty + 2 * sqrt(n * empty * (1 - (1 + size / n) * empty))))
+            self._empty[at] = max(found, 2)
+        return self._empty[at]
+
     def of(self, elements: np.ndarray) -> np.ndarray:
         """Signatures of a sorted set of hashes; those of two similar sets have one in common."""
         size, found = len(elements), []
@@ -104,7 +122,7 @@ class Signatures:
         ways as well, and has one signature for all such sets if none will do.
         """
         differences = self.differences(self._class_end(at))
-        may_be_empty = 2 + differences // 80
+        may_be_empty = self._may_be_empty(at)
         n = differences + 1 + may_be_empty
         found = []
         for seed in range(SEEDS):
@@ -223,16 +241,26 @@ def group_similar(
 
     def summed_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles, signatures, sketches = Shingles(words), Signatures(percent), Sketches(percent)
+        listed: set[int] = set()
+
+        def signatures_once(name: int, elements: np.ndarray) -> np.ndarray | None:
+            """Copies of a set would only make its lists longer, so a task lists each set once."""
+            if not len(elements) or name in listed:
+                return None
+            listed.add(name)
+            return signatures.of(elements).view(np.int64)
+
         for frame in frames:
             for at in range(0, len(frame), 500):
                 part = frame.iloc[at : at + 500]
                 sets = [shingles.of(t) for t in part["text"]]
+                names = [_name(s) for s in sets]
                 yield pd.DataFrame({
                     "id": part["id"].array,
                     "n_shingles": [len(s) for s in sets],
-                    "set": np.array([_name(s) for s in sets], np.int64),
+                    "set": np.array(names, np.int64),
                     "sketch": [sketches.of(s) if len(s) else None for s in sets],
-                    "signatures": [signatures.of(s).view(np.int64) if len(s) else None for s in sets],
+                    "signatures": list(map(signatures_once, names, sets)),
                 })
 
     def confirmed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -175,6 +175,19 @@ def test_sketches_never_rule_out_similar_sets():
             assert not found[0, 2] and not found[2, 0]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_only_similar_sets_are_listed_together(percent):
+    rng, signatures = np.random.default_rng(6), set_join.Signatures(percent)
+    size = signatures.most_small + 1
+    while size < 15_000:  # the smallest size of each class
+        for _ in range(5):
+            base, other = (np.unique(rng.integers(0, 2**64, size, dtype=np.uint64)) for _ in range(2))
+            more = rng.integers(0, 2**64, size * 100 // percent - size, dtype=np.uint64)
+            assert np.isin(signatures.of(base), signatures.of(np.unique(np.concatenate([base, more])))).any()
+            assert not np.isin(signatures.of(base), signatures.of(other)).any()
+        size = size * 140 // 100 + 1
+
+
 def test_similar_groups_of_nothing(nothing):
     assert set_join.group_similar(nothing).count() == 0
 
