@@ -48,10 +48,12 @@ def _member(content: bytes) -> bytes:
     return packed[:-1]
 
 
-def _record(page_id: str, url: str | None, payload: bytes, digest: str, size: int, refers_to: str | None) -> bytes:
+def _record(
+    page_id: str | None, url: str | None, payload: bytes, digest: str, size: int, refers_to: str | None, serial: int
+) -> bytes:
     fields = {
         "WARC-Type": "revisit" if refers_to is not None else "response",
-        "WARC-Record-ID": f"<urn:page:{quote(page_id)}>",
+        "WARC-Record-ID": f"<urn:payload:{digest}:{serial}>" if page_id is None else f"<urn:page:{quote(page_id)}>",
         "WARC-Target-URI": quote(url or "", safe=":/?#[]@!$&'()*+,;=%~"),
         "WARC-Payload-Digest": f"sha256:{digest}",
         "WARC-Payload-Length": str(size),
@@ -71,10 +73,10 @@ def write_archives(
 
     Of pages with equal payloads of 100 bytes or more, the one with the
     smallest id is stored; the others refer to it.  A null payload is an empty
-    one.  Rows without an id are left out, as nothing could refer to them;
-    rows that repeat an id and payload are stored alike.
+    one.  Pages without an id are always stored, under their payload's digest
+    and a serial number; rows that repeat an id and payload are stored alike.
     """
-    rows = pages.where(F.col(id_col).isNotNull()).select(
+    rows = pages.select(
         F.col(id_col).alias("id"),
         F.col(url_col).alias("url"),
         F.coalesce(F.col(payload_col), F.lit("")).cast("binary").alias("payload"),
@@ -91,6 +93,7 @@ def write_archives(
         F.col("id").cast("string"), "url", "digest", "size",
         F.when(refers_to.isNull(), F.col("payload")).otherwise(F.lit(b"")).alias("payload"),
         refers_to.cast("string").alias("refers_to"),
+        F.monotonically_increasing_id().alias("serial"),
     )
 
     def packed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +101,7 @@ def write_archives(
             for at in range(0, len(frame), 200):
                 part = frame.iloc[at : at + 200]
                 yield pd.DataFrame({"member": [
-                    _member(_record(row.id, row.url, bytes(row.payload), row.digest, row.size, row.refers_to))
+                    _member(_record(row.id, row.url, bytes(row.payload), row.digest, row.size, row.refers_to, row.serial))
                     for row in part.itertuples()
                 ]})
 
@@ -201,7 +204,7 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as archives, read these back and report what each record holds."""
     folder = storage.run_dir(spark, "warc")
     write_archives(tables.read(spark, data_dir, "pages"), folder)
-    page = lambda name: F.regexp_extract(name, r"<urn:page:(.*)>", 1).cast("long")
+    page = lambda name: F.nullif(F.regexp_extract(name, r"<urn:page:(.*)>", 1), F.lit("")).cast("long")
     is_revisit = F.col("type") == "revisit"
     return read_archives(spark, folder).select(
         page("record_id").alias("page_id"),

@@ -284,6 +284,20 @@ def test_archives_round_trip_in_any_ranges(spark, tmp_path):
             assert gzip.open(os.path.join(folder, name)).read().startswith(b"WARC/1.1")
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    html = "<p>" * 50
+    pages = [(None, "a", html), (None, "a", html), (None, None, None), (1, "b", html), (2, "c", html)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = warc.archive_pages(spark, str(tmp_path)).collect()
+    found = collections.Counter((r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in rows)
+    assert found == {
+        (None, 150, "response", None): 2, (None, 0, "response", None): 1,
+        (1, 150, "response", None): 1, (2, 150, "revisit", 1): 1,
+    }
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "archives"))
+    assert len({r.record_id for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()}) == len(pages)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(5)
     letters = {"en": "abcdeth", "de": "abcdesü", "fr": "vwxyzéo", "es": "vwxyzñl"}
