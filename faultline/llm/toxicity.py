@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,8 +32,9 @@ SAMPLE = 4_000
 SAMPLE_LETTERS = 40_000_000
 # Hashed spellings with a weight of their own.
 DIMENSIONS = 1 << 18
-# Words in a row whose states are tied; longer texts are cut into such chains.
-CHAIN = 64
+# Words that are worked on side by side, and in all at once while fitting.
+PIECE = 64
+AT_ONCE = 500_000
 CACHE_SIZE = 500_000
 
 WORD = re.compile(r"\S+")
@@ -50,16 +51,29 @@ def hashed(word: str) -> list[int]:
     return [zlib.crc32(s.encode("utf-8", "replace")) % DIMENSIONS for s in spellings(word)]
 
 
-def chains(sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Words of documents in a row, as chains: (their places by chain, whether there is a word)."""
-    sizes = np.asarray(sizes, np.int64)
-    per_doc = -(-sizes // CHAIN)
-    first = np.repeat(np.cumsum(sizes) - sizes, per_doc)
-    serial = np.arange(per_doc.sum()) - np.repeat(np.cumsum(per_doc) - per_doc, per_doc)
-    start, end = first + serial * CHAIN, np.repeat(np.cumsum(sizes), per_doc)
-    place = start[:, None] + np.arange(CHAIN)
-    there = place < end[:, None]
-    return np.where(there, place, 0), there
+class Pieces:
+    """Words of documents in a row, cut into pieces that are worked on side by side."""
+
+    def __init__(self, sizes: np.ndarray):
+        sizes = np.asarray(sizes, np.int64)
+        per_doc = -(-sizes // PIECE)
+        self.first = np.cumsum(per_doc) - per_doc
+        self.serial = np.arange(per_doc.sum()) - np.repeat(self.first, per_doc)
+        start = np.repeat(np.cumsum(sizes) - sizes, per_doc) + self.serial * PIECE
+        place = start[:, None] + np.arange(PIECE)
+        self.there = place < np.repeat(np.cumsum(sizes), per_doc)[:, None]
+        self.place = np.where(self.there, place, 0)
+        self._per_doc = per_doc
+
+    def in_turn(self) -> list[np.ndarray]:
+        """The first pieces of all documents, then their second ones, and so on."""
+        order = np.argsort(-self._per_doc, kind="stable")
+        longer = np.searchsorted(-self._per_doc[order], -np.arange(self._per_doc.max(initial=0)), "left")
+        return [self.first[order[:n]] + k for k, n in enumerate(longer)]
+
+
+def _scaled(x: np.ndarray) -> np.ndarray:
+    return x / x.sum(axis=-1, keepdims=True)
 
 
 @dataclass
@@ -72,48 +86,51 @@ class Field:
     # Offset and weights of a document's expected toxic words and of its surest one.
     score: np.ndarray = field(default_factory=lambda: np.array([-4.0, 2.0, 4.0]))
 
-    def marginals(self, emission: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per word the chance of being toxic, and per pair of neighbours that of each two states.
+    def marginals(self, emission: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per word the chance of being toxic, and the expected number of neighbours in each two states.
 
-        Where a chain has ended its words speak for neither state and change
-        nothing for those before them.
+        All pieces of the documents are first summed up side by side, as what
+        they make of any state before them.  These sums are then passed on from
+        piece to piece, forward and backward, so the pieces leave no trace.
         """
-        n, length = emission.shape
-        speaks = np.exp(np.clip(np.where(there, emission, 0), -30, 30)).astype(np.float64)
+        pieces = Pieces(sizes)
+        there, n = pieces.there, len(pieces.there)
+        speaks = np.where(there, np.exp(np.clip(emission[pieces.place], -30, 30)), 1.0) if n else np.ones((0, PIECE))
         move = np.exp(self.steps)
-        forward, backward = np.empty((length, n, 2)), np.empty((length, n, 2))
-        now = np.stack([np.ones(n), speaks[:, 0]], axis=1)
-        forward[0] = now = now / now.sum(axis=1, keepdims=True)
-        for t in range(1, length):
-            now = now @ move
+        begins = pieces.serial == 0
+        # A document's first word is not moved to; words that aren't there change nothing.
+        moves = np.where((there & ~(begins[:, None] & (np.arange(PIECE) == 0)))[:, :, None, None], move, np.eye(2))
+        whole = np.broadcast_to(np.eye(2), (n, 2, 2)).copy()
+        for t in range(PIECE):
+            whole = whole @ moves[:, t]
+            whole[:, :, 1] *= speaks[:, t, None]
+            whole /= whole.sum(axis=(1, 2), keepdims=True)
+        before, after = np.full((n, 2), 0.5), np.full((n, 2), 0.5)
+        turns = pieces.in_turn()
+        for now in turns[1:]:
+            before[now] = _scaled(np.einsum("ni,nij->nj", before[now - 1], whole[now - 1]))
+        for now in turns[:0:-1]:
+            after[now - 1] = _scaled(np.einsum("nij,nj->ni", whole[now], after[now]))
+        forward, backward = np.empty((PIECE + 1, n, 2)), np.empty((PIECE + 1, n, 2))
+        forward[0], backward[PIECE] = before, after
+        for t in range(PIECE):
+            now = np.einsum("ni,nij->nj", forward[t], moves[:, t])
             now[:, 1] *= speaks[:, t]
-            now /= now.sum(axis=1, keepdims=True)
-            forward[t] = now
-        backward[-1] = now = np.full((n, 2), 0.5)
-        for t in range(length - 1, 0, -1):
-            now = now.copy()
+            forward[t + 1] = _scaled(now)
+        for t in range(PIECE - 1, -1, -1):
+            now = backward[t + 1].copy()
             now[:, 1] *= speaks[:, t]
-            now = now @ move.T
-            now /= now.sum(axis=1, keepdims=True)
-            backward[t - 1] = now = np.where(there[:, t, None], now, 0.5)
-        both = forward * backward
-        toxic = both[..., 1] / both.sum(axis=2)
+            backward[t] = _scaled(np.einsum("nij,nj->ni", moves[:, t], now))
+        both = forward[1:] * backward[1:]
+        toxic = np.zeros(len(emission))
+        toxic[pieces.place[there]] = (both[..., 1] / both.sum(axis=2)).T[there]
         ahead = backward[1:].copy()
-        ahead[..., 1] *= speaks.T[1:]
+        ahead[..., 1] *= speaks.T
         pairs = forward[:-1, :, :, None] * move * ahead[:, :, None, :]
         pairs /= pairs.sum(axis=(2, 3), keepdims=True)
-        return toxic.T, pairs.transpose(1, 0, 2, 3)
-
-    def word_chances(self, emission: np.ndarray, sizes: list[int]) -> np.ndarray:
-        """The chance of being toxic of each word of documents in a row."""
-        out = np.zeros(len(emission), np.float32)
-        # A word's neighbours matter only where some word speaks for the toxic state.
-        place, there = chains(sizes)
-        loud = (np.where(there, emission[place], -np.inf) > -4).any(axis=1)
-        place, there = place[loud], there[loud]
-        if len(place):
-            out[place[there]] = self.marginals(emission[place], there)[0][there]
-        return out
+        moved = there.copy()
+        moved[begins, 0] = False
+        return toxic, pairs.transpose(1, 0, 2, 3)[moved].sum(axis=0)
 
     def document_scores(self, chances: np.ndarray, sizes: list[int]) -> np.ndarray:
         return 1 / (1 + np.exp(-(self._evidence(chances, sizes) @ self.score)))
@@ -127,69 +144,88 @@ class Field:
         return np.stack([np.ones(len(sizes)), np.log1p(np.bincount(doc, sure, minlength=len(sizes))), most], axis=1)
 
 
-def toxic_spellings(docs: list[list[list[int]]], toxic: np.ndarray, least: int = 3) -> set[int]:
-    """Spellings that explain toxic documents: each in ``least`` of those left, and next to no clean one."""
-    found = [np.unique(np.concatenate([np.array(w) for w in d])) if d else np.zeros(0, int) for d in docs]
-    in_clean = np.bincount(np.concatenate([f for f, t in zip(found, toxic) if not t] or [[]]).astype(int), minlength=DIMENSIONS)
-    rows = [f for f, t in zip(found, toxic) if t]
-    in_toxic = np.bincount(np.concatenate(rows or [[]]).astype(int), minlength=DIMENSIONS)
+def toxic_spellings(docs: list[np.ndarray], toxic: np.ndarray, least: int = 3) -> np.ndarray:
+    """Spellings that explain toxic documents: each in ``least`` of those left, and next to no clean one.
+
+    A document is the array of its distinct spellings.
+    """
+    in_clean, in_toxic = np.zeros(DIMENSIONS), np.zeros(DIMENSIONS)
+    for found, is_toxic in zip(docs, toxic):
+        (in_toxic if is_toxic else in_clean)[found] += 1
+    rows = [found for found, is_toxic in zip(docs, toxic) if is_toxic]
     # The share of clean documents that hold it has to be a seventh of that of toxic ones at most.
     scarce = (in_clean + 0.5) / max(1, (~toxic).sum()) < in_toxic / 7 / max(1, toxic.sum())
-    chosen: set[int] = set()
+    chosen = np.zeros(DIMENSIONS, bool)
     while rows:
         gain = np.bincount(np.concatenate(rows), minlength=DIMENSIONS) * scarce
         best = int(gain.argmax())
         if gain[best] < least:
             break
-        chosen.add(best)
+        chosen[best] = True
         rows = [r for r in rows if best not in r]
     # Others as telling as these, which the same documents made superfluous.
-    return chosen | set(np.flatnonzero(scarce & (in_clean == 0) & (in_toxic >= max(least, 0.1 * toxic.sum()))).tolist())
+    return chosen | (scarce & (in_clean == 0) & (in_toxic >= max(least, 0.1 * toxic.sum())))
+
 
+def fit(labelled: Iterable[tuple[str, bool]], epochs: int = 25, penalty: float = 1e-4) -> Field:
+    """A field fitted by gradient steps on texts and whether they are toxic.
 
-def fit(texts: list[str], toxic: np.ndarray, epochs: int = 25, penalty: float = 1e-4) -> Field:
-    """A field fitted by gradient steps on the words of labelled documents."""
-    known: dict[str, list[int]] = {}
-    docs = [[known.setdefault(w, hashed(w)) if w not in known else known[w] for w in WORD.findall(t)] for t in texts]
-    marks = toxic_spellings(docs, toxic)
+    Of the texts only the numbers of their words are kept, and the spellings of
+    each distinct word once.
+    """
+    known: dict[str, int] = {}
+    docs, labels = [], []
+    for text, is_toxic in labelled:
+        words = WORD.findall(text)
+        docs.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
+        labels.append(is_toxic)
+    toxic = np.array(labels, bool)
     model = Field()
-    if not marks or toxic.all():
+    if toxic.all() or not toxic.any():
+        return model
+    # One more spelling, of weight 0, fills the rows.
+    features = np.full((len(known), 8), DIMENSIONS, np.int32)
+    for at, word in enumerate(known):
+        own = hashed(word)
+        features[at, : len(own)] = own
+    del known
+    marks = toxic_spellings([np.setdiff1d(features[d], DIMENSIONS) for d in docs], toxic)
+    if not marks.any():
         return model
-    sizes = [len(d) for d in docs]
-    features = np.full((sum(sizes), 8), -1)
-    for at, word in enumerate(w for d in docs for w in d):
-        features[at, : len(word)] = word
-    of_toxic = np.repeat(toxic, sizes)
-    truth = np.isin(features, list(marks)).any(axis=1) & of_toxic
-    place, there = chains(sizes)
-    # Chains without a toxic word are many and alike: as many of them as documents do.
-    with_one = (truth[place] & there).any(axis=1)
-    few = np.flatnonzero(~with_one)[:: max(1, (~with_one).sum() // (2 * len(docs)))]
-    rows = np.concatenate([np.flatnonzero(with_one), few])
-    place, there = place[rows], there[rows]
-    used = features[place]
-    is_feature = (used >= 0) & there[..., None]
-    state = truth[place] & there
-    pair_there = there[:, 1:]
-    seen_pairs = np.zeros((2, 2))
-    np.add.at(seen_pairs, (state[:, :-1][pair_there].astype(int), state[:, 1:][pair_there].astype(int)), 1)
-    index = used[is_feature]
+    marked = np.append(marks, False)[features].any(axis=1)
+    slices, held = [[]], 0
+    for i, doc in enumerate(docs):
+        if held + len(doc) > AT_ONCE and slices[-1]:
+            slices.append([])
+            held = 0
+        slices[-1].append(i)
+        held += len(doc)
+    parts = []
+    for own in slices:
+        sizes = np.array([len(docs[i]) for i in own])
+        words = np.concatenate([docs[i] for i in own])
+        parts.append((words, sizes, marked[words] & np.repeat(toxic[own], sizes)))
+    docs.clear()
+    seen_pairs = sum((_neighbours(truth, sizes) for _, sizes, truth in parts), np.zeros((2, 2)))
     squares, other_squares = np.full(DIMENSIONS, 1e-6), np.full(5, 1e-6)
     for _ in range(epochs):
-        emission = np.where(is_feature, model.weights[used], 0).sum(axis=2) + model.bias
-        chance, pairs = model.marginals(emission, there)
-        error = np.where(there, state - chance, 0)
-        slope = np.bincount(index, np.broadcast_to(error[..., None], used.shape)[is_feature], minlength=DIMENSIONS)
-        slope -= penalty * len(rows) * model.weights
+        error, pairs = np.zeros(len(features)), np.zeros((2, 2))
+        weight = np.append(model.weights, 0)[features].sum(axis=1) + model.bias
+        for words, sizes, truth in parts:
+            chance, own_pairs = model.marginals(weight[words], sizes)
+            error += np.bincount(words, truth - chance, len(features))
+            pairs += own_pairs
+        slope = np.bincount(features.ravel(), np.repeat(error, features.shape[1]), DIMENSIONS + 1)[:-1]
+        slope -= penalty * len(toxic) * model.weights
         squares += slope**2
         model.weights += (0.5 * slope / np.sqrt(squares)).astype(np.float32)
-        others = np.concatenate([[error.sum()], (seen_pairs - pairs[pair_there].sum(axis=0)).ravel() - model.steps.ravel()])
+        others = np.concatenate([[error.sum()], (seen_pairs - pairs).ravel() - model.steps.ravel()])
         other_squares += others**2
         change = 0.3 * others / np.sqrt(other_squares)
         model.bias += float(change[0])
         model.steps = model.steps + change[1:].reshape(2, 2)
-    emission = np.where(features >= 0, model.weights[features], 0).sum(axis=1) + model.bias
-    evidence = Field._evidence(model.word_chances(emission, sizes), sizes)
+    weight = np.append(model.weights, 0)[features].sum(axis=1) + model.bias
+    evidence = np.concatenate([Field._evidence(model.marginals(weight[words], sizes)[0], sizes) for words, sizes, _ in parts])
     for _ in range(200):
         chance = 1 / (1 + np.exp(-(evidence @ model.score)))
         curve = (evidence.T * (chance * (1 - chance))) @ evidence + np.eye(3)
@@ -198,6 +234,13 @@ def fit(texts: list[str], toxic: np.ndarray, epochs: int = 25, penalty: float =
     return model
 
 
+def _neighbours(state: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many neighbours within documents are in each two states."""
+    same = np.ones(len(state), bool)
+    same[(np.cumsum(sizes) - sizes)[sizes > 0]] = False
+    return np.bincount(2 * state[:-1][same[1:]] + state[1:][same[1:]], minlength=4).reshape(2, 2)
+
+
 class Scorer:
     """Applies a field to texts; what a word speaks for is worked out once per distinct word."""
 
@@ -213,7 +256,7 @@ class Scorer:
             self._known[word] = float(self._model.weights[hashed(word)].sum()) + self._model.bias
         sizes = [len(w) for w in words]
         emission = np.concatenate([np.fromiter(map(self._known.__getitem__, w), np.float32, len(w)) for w in words])
-        chances = self._model.word_chances(emission, sizes)
+        chances = self._model.marginals(emission, sizes)[0]
         spans, at = [], 0
         for text, size in zip(texts, sizes):
             own = chances[at : at + size] > 0.5
@@ -247,15 +290,16 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, label: str = "toxic", size
     sample = tables.kept(
         docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id"), "labelled-texts"
     )
-    running = 0
-    texts, toxic = [], []
-    for row in sample.select("text", "label").toLocalIterator():
-        running += len(row.text)
-        if running > SAMPLE_LETTERS:
-            break
-        texts.append(row.text)
-        toxic.append(row.label == 1)
-    return fit(texts, np.array(toxic, bool))
+
+    def labelled() -> Iterator[tuple[str, bool]]:
+        letters = 0
+        for row in sample.select("text", "label").toLocalIterator():
+            letters += len(row.text)
+            if letters > SAMPLE_LETTERS:
+                break
+            yield row.text, row.label == 1
+
+    return fit(labelled())
 
 
 def score_toxicity(docs: DataFrame, model: Field, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
