@@ -32,10 +32,14 @@ AT_HAND = 512
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence holds at most."""
+    """What one sequence holds at most.
+
+    By default the segments are as many as the tokens, so only these count;
+    fewer suit instruction data, where each segment has a cost of its own.
+    """
 
     tokens: int = 2048
-    segments: int = 64
+    segments: int = 2048
     loss_tokens: int = 2048
 
 
