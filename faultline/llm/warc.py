@@ -27,6 +27,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Equal payloads of fewer bytes are stored again rather than referred to.
 LEAST_REVISIT = 100
 RANGE = 32 << 20
+# Tasks that read archives at most; beyond it each has several ranges.
+MOST_TASKS = 10_000
 CHUNK = 1 << 20
 
 # Header fields that a record is returned with, and the columns they are in.
@@ -194,7 +196,9 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE) ->
                             rows, held = [], 0
                 yield pd.DataFrame(rows, columns=COLUMNS)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInPandas(
+    # With the number given, Spark doesn't merge the ranges, which look tiny to it, into one task.
+    n_tasks = max(1, min(ranges.count(), MOST_TASKS))
+    return ranges.repartitionByRange(n_tasks, "path", "start").mapInPandas(
         read,
         "path string, place long, type string, record_id string, uri string, refers_to string, digest string, size long, payload binary",
     )

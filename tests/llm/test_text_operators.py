@@ -104,6 +104,16 @@ def test_packing_keeps_the_limit_on_loss():
     assert not segments
 
 
+def test_short_documents_are_packed_tightly(spark):
+    docs = spark.range(2000).selectExpr("id doc_id", "repeat('the ', 9) text").repartition(1)
+    rows = packing.pack_texts(docs, TOKENIZER).collect()
+    sizes = collections.Counter()
+    for r in rows:
+        sizes[r.sequence_id] += r.length
+    places = sum(n if n & (n - 1) == 0 else 2048 for n in sizes.values())
+    assert sum(sizes.values()) == 20_000 and places < 1.02 * 20_000
+
+
 def test_repeated_strings_equal_brute_force(docs, texts, nothing):
     length, starts = 400, collections.Counter()
     data = [(i, (t or "").encode()) for i, t in texts]
@@ -271,7 +281,10 @@ def test_archives_round_trip_in_any_ranges(spark, tmp_path):
     folder = str(tmp_path / "archives")
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), folder)
     for size in (10_000, 1 << 30):
-        rows = {r.record_id: r for r in warc.read_archives(spark, folder, size).collect()}
+        records = warc.read_archives(spark, folder, size)
+        n_bytes = [os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder) if name.endswith(".txt")]
+        assert records.rdd.getNumPartitions() == sum(-(-n // size) for n in n_bytes)
+        rows = {r.record_id: r for r in records.collect()}
         assert len(rows) == 7
         for i, _, html in pages:
             row = rows[f"<urn:page:{i}>"]
