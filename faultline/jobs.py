@@ -20,6 +20,7 @@ from faultline.plans import impact as P
 from faultline.plans import incidents as I
 from faultline.plans import inventory as V
 from faultline.plans import repairs as R
+from faultline.plans import replay as Replay
 from faultline.plans import reporting as Rep
 from faultline.plans import scoring as S
 from faultline.plans import transcripts as T
@@ -400,6 +401,19 @@ def scoring_run(spark, data_dir, score_dir: str | None = None):
     return S.scoring_run(spark, *_score_inputs(spark, data_dir), folder)
 
 
+def repair_attempt_replay(spark, data_dir):
+    """Overlap of each mart with the clean one before and after the rows that an attempt wrote.
+
+    Writes the overlaps in the form of attempt_marts, and the refused changes.
+    """
+    folder = _last_build(spark, data_dir) or _new_build(spark, data_dir)
+    raw = _raw(spark, data_dir)
+    return Replay.replay_attempts(
+        spark, raw, _written_damage(spark, data_dir, raw), spark.read.parquet(f"{folder}/impact_exact.parquet"),
+        _attempts(spark, data_dir), read_table(spark, data_dir, "attempt_changes"),
+        storage.run_dir(spark, "repair_attempt_replay"))
+
+
 def _scores(spark, data_dir):
     return score_attempts(spark, data_dir)
 

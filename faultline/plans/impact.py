@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -281,19 +282,23 @@ def impact(
     spark: SparkSession, raw: Tables, catalogue: DataFrame,
     damaged: dict[str, Scenario] | None = None,
 ) -> DataFrame:
-    """Per (incident, mart): unrounded jaccard of the damaged mart, primary flag, error."""
+    """Per (incident, mart): unrounded jaccard of the damaged mart, primary flag, error.
+
+    If any incident can be planted, also the distinct rows missing and extra.
+    """
     scenarios = {iid: (damaged or {}).get(iid) or damaged_scenario(raw, I.INJECTORS[iid])
                  for iid in with_injector(catalogue)}
     parts = [_without_rule(catalogue, None, injector=I.INJECTORS)]
     if scenarios:
         res = compare_scenarios(spark, build_marts(raw), scenarios)
-        parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", "error"))
-    res = _union(parts)
+        parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", "error", "missing", "extra"))
+    res = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     cat = catalogue.select("incident_id", "primary_mart")
     j = res.join(cat, on="incident_id", how="left")
     return j.select(
         "incident_id", "mart", "jaccard",
         (F.col("mart") == F.col("primary_mart")).alias("is_primary"), "error",
+        *[c for c in ("missing", "extra") if c in j.columns],
     )
 
 
@@ -321,7 +326,7 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
         written = storage.persist_tables(spark, changed, f"{folder}/tasks/{iid}")
         damaged[iid] = changed_scenario(raw, written)
     imp = impact(spark, raw, catalogue, damaged)
-    storage.write_table(with_inert(imp).select(*IMPACT.fieldNames()), folder, "impact_exact")
+    storage.write_table(with_inert(imp), folder, "impact_exact")
     exact_rows = storage.read_written(spark, folder, "impact_exact", IMPACT)
     rows = exact_rows.withColumn("jaccard", F.bround("jaccard", 4))
     storage.write_table(rows, folder, "impact")

@@ -162,27 +162,44 @@ def fct_order_revenue(raw: Tables, by: By = ()) -> DataFrame:
     )
 
 
+# All marts but order revenue come in two steps: exact sums per group, which may
+# be added and taken from one another, and the rows that follow from them.  Each
+# sum comes with n, the rows it has added up; a group without any has no row.
+
+DAY_REVENUE = T.DecimalType(28, 2)
+
+
+def daily_sums(raw: Tables, by: By = ()) -> DataFrame:
+    return order_revenue_exact(raw, by).groupBy(*by, "order_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("revenue_usd").cast(DAY_REVENUE).alias("rev")
+    )
+
+
+def daily_rows(sums: DataFrame, by: By = ()) -> DataFrame:
+    return sums.select(
+        *by, "order_date", F.col("n").alias("order_count"), X.to_double(F.round(F.col("rev"), 2)).alias("revenue_usd")
+    )
+
+
 def fct_daily_revenue(raw: Tables, by: By = ()) -> DataFrame:
     """Per order day: order rows and the sum of their rounded USD revenue."""
-    r = order_revenue_exact(raw, by)
-    return r.groupBy(*by, "order_date").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        X.to_double(F.round(F.sum("revenue_usd"), 2)).alias("revenue_usd"),
-    )
+    return daily_rows(daily_sums(raw, by), by)
 
 
-def dim_product_margin(raw: Tables, by: By = ()) -> DataFrame:
-    """Units, USD revenue, cost of goods and margin per (sku, category)."""
+def sku_sums(raw: Tables, by: By = ()) -> DataFrame:
+    """Units and USD revenue per sku."""
     orders = qualifying_orders(raw, by).select(*by, "order_id", "sign", "rate")
     lines = _lines_exact(raw, by).select(*by, "order_id", "sku", "quantity", "line_amount")
     pairs = lines.join(orders, on=_k(by, "order_id"), how="inner")
     line_rev = (F.col("line_amount") * F.col("sign")).cast(X.LINE) * F.col("rate")
-    per_sku = pairs.groupBy(*by, "sku").agg(
-        F.sum("quantity").alias("units"),
-        F.sum(line_rev).alias("rev"),
+    return pairs.groupBy(*by, "sku").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum(line_rev).cast(X.REVENUE).alias("rev")
     )
+
+
+def margin_rows(sums: DataFrame, raw: Tables, by: By = ()) -> DataFrame:
     products = stg_products(raw, by).select(*by, "sku", "category", X.dec("cost_usd", X.COST).alias("cost"))
-    j = per_sku.join(products, on=_k(by, "sku"), how="inner")
+    j = sums.join(products, on=_k(by, "sku"), how="inner")
     cogs = X.dec(F.col("units"), X.QTY) * F.col("cost")
     grouped = j.groupBy(*by, "sku", "category").agg(
         F.sum("units").alias("units_sold"),
@@ -201,20 +218,26 @@ def dim_product_margin(raw: Tables, by: By = ()) -> DataFrame:
     )
 
 
-def fct_shipment_performance(raw: Tables, by: By = ()) -> DataFrame:
-    """Per carrier: count, mean transit hours, weight, cost and cost per kg."""
-    s = stg_shipments(raw, by)
-    g = s.groupBy(*by, "carrier").agg(
-        F.count(F.lit(1)).alias("shipment_count"),
+def dim_product_margin(raw: Tables, by: By = ()) -> DataFrame:
+    """Units, USD revenue, cost of goods and margin per (sku, category)."""
+    return margin_rows(sku_sums(raw, by), raw, by)
+
+
+def carrier_sums(raw: Tables, by: By = ()) -> DataFrame:
+    return stg_shipments(raw, by).groupBy(*by, "carrier").agg(
+        F.count(F.lit(1)).alias("n"),
         F.sum(X.dec("transit_hours", X.QTY)).alias("t_sum"),
         F.count("transit_hours").alias("t_n"),
         F.sum(X.dec("weight_kg", X.WEIGHT)).alias("w"),
         F.sum(X.dec("cost_usd", X.COST)).alias("c"),
     )
+
+
+def carrier_rows(g: DataFrame, by: By = ()) -> DataFrame:
     mean = X.rounded_ratio(F.col("t_sum"), X.dec(F.col("t_n"), X.QTY), 2)
     return g.select(
         *by, "carrier",
-        F.col("shipment_count").cast("bigint").alias("shipment_count"),
+        F.col("n").cast("bigint").alias("shipment_count"),
         mean.alias("avg_transit_hours"),
         X.to_double(F.round(F.col("w"), 2)).alias("total_weight_kg"),
         X.to_double(F.round(F.col("c"), 2)).alias("total_cost_usd"),
@@ -222,15 +245,13 @@ def fct_shipment_performance(raw: Tables, by: By = ()) -> DataFrame:
     )
 
 
-def mart_monthly_margin(raw: Tables, by: By = ()) -> DataFrame:
-    """Monthly USD revenue, cost of goods and gross margin percent.
+def fct_shipment_performance(raw: Tables, by: By = ()) -> DataFrame:
+    """Per carrier: count, mean transit hours, weight, cost and cost per kg."""
+    return carrier_rows(carrier_sums(raw, by), by)
 
-    Each header row pairs with each revenue row of its order, and each pair
-    carries the order's cost of goods.  Instead of a per-order correlated
-    lookup of every line's product, the pair multiplicity is computed per
-    (order, month), pushed down to the lines, and lines are summed per
-    (sku, month) before the products join: the same sums, no hot-sku skew.
-    """
+
+def _months_of_orders(raw: Tables, by: By = ()) -> DataFrame:
+    """Per order and month of a header: header rows, revenue rows and their USD revenue."""
     headers = stg_orders(raw, by).select(
         *by, "order_id", F.trunc("order_date", "month").alias("month")
     )
@@ -238,20 +259,35 @@ def mart_monthly_margin(raw: Tables, by: By = ()) -> DataFrame:
     rev = order_revenue_exact(raw, by).groupBy(*by, "order_id").agg(
         F.sum("revenue_usd").alias("rsum"), F.count(F.lit(1)).alias("nr")
     )
-    pairs = h_count.join(rev, on=_k(by, "order_id"), how="inner")
-    month_rev = pairs.groupBy(*by, "month").agg(
-        F.sum(F.col("rsum") * F.col("nh")).alias("rev")
+    return h_count.join(rev, on=_k(by, "order_id"), how="inner")
+
+
+def month_sums(raw: Tables, by: By = ()) -> DataFrame:
+    """USD revenue per month; each header row pairs with each revenue row of its order."""
+    return _months_of_orders(raw, by).groupBy(*by, "month").agg(
+        F.sum(F.col("nh") * F.col("nr")).alias("n"), F.sum(F.col("rsum") * F.col("nh")).cast(DAY_REVENUE).alias("rev")
     )
-    weights = pairs.select(*by, "order_id", "month", (F.col("nh") * F.col("nr")).alias("w"))
+
+
+def sku_month_sums(raw: Tables, by: By = ()) -> DataFrame:
+    """Units per sku and month, counted once for each pair of a header and a revenue row."""
+    weights = _months_of_orders(raw, by).select(*by, "order_id", "month", (F.col("nh") * F.col("nr")).alias("w"))
     lines = raw["order_lines"].select(*by, "order_id", "sku", "quantity")
-    wq = lines.join(weights, on=_k(by, "order_id"), how="inner").groupBy(*by, "sku", "month").agg(
-        F.sum(F.col("w") * F.col("quantity")).alias("wq")
+    return lines.join(weights, on=_k(by, "order_id"), how="inner").groupBy(*by, "sku", "month").agg(
+        F.sum("w").alias("n"), F.sum(F.col("w") * F.col("quantity")).alias("wq")
     )
+
+
+def month_cogs(sums: DataFrame, raw: Tables, by: By = ()) -> DataFrame:
+    """Cost of goods per month from sku_month_sums."""
     products = stg_products(raw, by).select(*by, "sku", X.dec("cost_usd", X.COST).alias("cost"))
-    month_cogs = wq.join(products, on=_k(by, "sku"), how="inner").groupBy(*by, "month").agg(
-        F.sum(X.dec(F.col("wq"), X.QTY) * F.col("cost")).alias("cogs")
+    return sums.join(products, on=_k(by, "sku"), how="inner").groupBy(*by, "month").agg(
+        F.sum("n").alias("n"), F.sum(X.dec(F.col("wq"), X.QTY) * F.col("cost")).cast(X.COGS).alias("cogs")
     )
-    m = month_rev.join(month_cogs, on=_k(by, "month"), how="left")
+
+
+def month_rows(revenue: DataFrame, cogs: DataFrame, by: By = ()) -> DataFrame:
+    m = revenue.drop("n").join(cogs.drop("n"), on=_k(by, "month"), how="left")
     pct = X.rounded_ratio(F.col("rev") - F.col("cogs"), F.col("rev"), 2, scale=100)
     return m.select(
         *by, "month",
@@ -261,6 +297,18 @@ def mart_monthly_margin(raw: Tables, by: By = ()) -> DataFrame:
     )
 
 
+def mart_monthly_margin(raw: Tables, by: By = ()) -> DataFrame:
+    """Monthly USD revenue, cost of goods and gross margin percent.
+
+    Each header row pairs with each revenue row of its order, and each pair
+    carries the order's cost of goods.  Instead of a per-order correlated
+    lookup of every line's product, the pair multiplicity is computed per
+    (order, month), pushed down to the lines, and lines are summed per
+    (sku, month) before the products join: the same sums, no hot-sku skew.
+    """
+    return month_rows(month_sums(raw, by), month_cogs(sku_month_sums(raw, by), raw, by), by)
+
+
 MART_BUILDERS = {
     "fct_order_revenue": fct_order_revenue,
     "fct_daily_revenue": fct_daily_revenue,

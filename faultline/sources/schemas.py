@@ -73,6 +73,13 @@ ATTEMPTS = _schema(
 
 ATTEMPT_MARTS = _schema(("attempt_id", _L), ("mart", _S), ("jaccard_end", _D))
 
+# A changed row has the columns of its table; those of all others are null.
+CHANGED_TABLES = ("order_headers", "order_lines", "shipments", "products", "fx_rates")
+ATTEMPT_CHANGES = T.StructType([
+    *_schema(("change_id", _L), ("attempt_id", _L), ("table_name", _S), ("removed", _B)).fields,
+    *{f.name: f for name in CHANGED_TABLES for f in RAW_SCHEMAS[name].fields}.values(),
+])
+
 HEARTBEATS = _schema(
     ("model", _S), ("task", _S), ("done", _I), ("total", _I), ("state", _S),
     ("at", _TS),
@@ -82,6 +89,7 @@ RECORD_SCHEMAS = {
     "incident_catalogue": INCIDENT_CATALOGUE,
     "attempts": ATTEMPTS,
     "attempt_marts": ATTEMPT_MARTS,
+    "attempt_changes": ATTEMPT_CHANGES,
     "heartbeats": HEARTBEATS,
 }
 
