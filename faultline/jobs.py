@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.names import RAW_TABLES
+from faultline.plans import audit as Audit
 from faultline.plans import impact as P
+from faultline.plans import impact_by_day as Days
 from faultline.plans import incidents as I
 from faultline.plans import inventory as V
+from faultline.plans import model_quality as Quality
 from faultline.plans import repairs as R
 from faultline.plans import replay as Replay
 from faultline.plans import reporting as Rep
@@ -91,8 +94,9 @@ def mart_monthly_margin(spark, data_dir):
 
 
 def warehouse_build(spark, data_dir):
-    """Validate raw schemas, build staging and marts, write marts and a snapshot."""
-    return P.warehouse_build(spark, _raw(spark, data_dir), storage.run_dir(spark, "warehouse_build"))
+    """Validate raw schemas, build and write staging and marts, and keep a first snapshot of the marts."""
+    return P.warehouse_build(spark, _raw(spark, data_dir), storage.run_dir(spark, "warehouse_build"),
+                             storage.lasting_dir(spark, "warehouse_snapshot", data_dir))
 
 
 def self_check(spark, data_dir):
@@ -125,11 +129,22 @@ def impact_pivot(spark, data_dir):
     return P.impact_pivot(storage.read_written(spark, folder, "impact", IMPACT))
 
 
-def solvability_check(spark, data_dir):
+def repair_audit(spark, data_dir):
+    """What each repair missed in the source tables, and which sound rows it harmed."""
+    return Audit.repair_audit(spark, _raw(spark, data_dir), Audit.repairable(_catalogue(spark, data_dir)))
+
+
+def impact_by_day(spark, data_dir):
+    """The order days on which each incident changed each mart; writes the changed rows."""
+    return Days.impact_by_day(spark, _raw(spark, data_dir), P.with_injector(_catalogue(spark, data_dir)),
+                              storage.run_dir(spark, "impact_by_day"))
+
+
+def solvability_check(spark, data_dir, fail: bool = False):
     """Inject, repair, rebuild, compare; reads the damaged tables of a task build
-    of this session when there is one."""
+    of this session when there is one.  With ``fail``, unsolved incidents are an error."""
     raw = _raw(spark, data_dir)
-    return P.solvability_check(spark, raw, _catalogue(spark, data_dir),
+    return P.solvability_check(spark, raw, _catalogue(spark, data_dir), fail,
                                damaged=_written_damage(spark, data_dir, raw))
 
 
@@ -233,15 +248,17 @@ repair_timestamp_swap = _repair_job("timestamp_swap")
 
 
 def guard_source_only(spark, data_dir):
-    """Which tables each repair writes, and whether the guard accepts them."""
+    """Which tables each repair writes, how many rows it changes there, and whether the guard accepts it."""
     raw = _raw(spark, data_dir)
     rows = []
     for iid in R.REPAIRS:
-        hurt = I.damage(raw, iid)
-        rows += R.guard_report(hurt, {iid: R.REPAIRS[iid]})
-    return spark.createDataFrame(
+        rows += R.guard_report(I.damage(raw, iid), {iid: R.REPAIRS[iid]})
+    written = spark.createDataFrame(
         rows, "repair string, table_name string, is_source boolean, schema_kept boolean, "
               "accepted boolean, reason string")
+    changed = Audit.repair_audit(spark, raw, list(R.REPAIRS)).select(
+        F.col("incident_id").alias("repair"), "table_name", F.col("changed").alias("rows_changed"))
+    return written.join(changed, ["repair", "table_name"], "left")
 
 
 def quarantine_unrepairable(spark, data_dir):
@@ -414,6 +431,17 @@ def repair_attempt_replay(spark, data_dir):
         storage.run_dir(spark, "repair_attempt_replay"))
 
 
+def repeated_trials(spark, data_dir):
+    """How much each model's score varies between attempts at the same task."""
+    return Quality.repeated_trials(S.score_trials(*_score_inputs(spark, data_dir)))
+
+
+def cost_adjusted_scores(spark, data_dir):
+    """Each model's score beside its tokens and time, and which models no other beats on both."""
+    current = S.judged(_attempts(spark, data_dir), _catalogue(spark, data_dir))
+    return Quality.cost_adjusted_scores(Rep.summarise_models(_scores(spark, data_dir)), current)
+
+
 def _scores(spark, data_dir):
     return score_attempts(spark, data_dir)
 

@@ -20,7 +20,7 @@ from faultline.names import MART_NAMES
 from faultline.operators.overlap import RESULT, error_rows, overlap_many, overlap_tagged
 from faultline.plans import incidents as I
 from faultline.plans import repairs as R
-from faultline.plans.warehouse import MART_BUILDERS, MART_INPUTS, build_marts, conform_mart
+from faultline.plans.warehouse import MART_BUILDERS, MART_INPUTS, build_marts, conform_mart, staging
 from faultline.sources import storage
 from faultline.sources.schemas import IMPACT, MART_SCHEMAS
 
@@ -242,19 +242,18 @@ def self_check(spark: SparkSession, raw: Tables, folder: str, fail: bool = True)
     return out
 
 
-def warehouse_build(spark: SparkSession, raw: Tables, folder: str) -> DataFrame:
-    """Build and persist staging-backed marts and a reference snapshot.
+def warehouse_build(spark: SparkSession, raw: Tables, folder: str, snapshot: str) -> DataFrame:
+    """Build and persist the staging relations and the marts; returns each mart's row count.
 
-    Marts go to ``folder/marts``, the reference snapshot to
-    ``folder/reference`` (written once).  Returns one row per mart with its
-    row count, read back from the written files.
+    They go to ``folder/staging`` and ``folder/marts``.  ``snapshot`` keeps the
+    marts as they were when it was first written; later builds leave it alone.
     """
-    marts_dir = f"{folder}/marts"
+    storage.persist_tables(spark, staging(raw), f"{folder}/staging")
     counts = []
     for name, df in build_marts(raw).items():
-        storage.write_table(conform_mart(name, df), marts_dir, name)
-        written = storage.read_written(spark, marts_dir, name, MART_SCHEMAS[name])
-        storage.write_table(written, f"{folder}/reference", name)
+        storage.write_table(conform_mart(name, df), f"{folder}/marts", name)
+        written = storage.read_written(spark, f"{folder}/marts", name, MART_SCHEMAS[name])
+        storage.write_table(written, snapshot, name, mode="ignore")
         counts.append(written.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
                              .select(F.lit(name).alias("mart"), "row_count"))
     return _union(counts)
@@ -380,9 +379,10 @@ def solvability_check(
     out = res.join(solved, on="incident_id").select(
         "incident_id", "mart", "jaccard", "exact", (F.col("_s") == 1).alias("solved"), "error")
     if fail:
-        unsolved = out.filter(~F.col("solved")).select("incident_id").distinct().count()
+        inexact = out.filter(~F.col("exact")).groupBy("incident_id").agg(F.sort_array(F.collect_list("mart")).alias("marts"))
+        unsolved = [f"{r.incident_id} ({', '.join(r.marts)})" for r in inexact.orderBy("incident_id").collect()]
         if unsolved:
-            raise CheckFailed(f"{unsolved} incident(s) not solved")
+            raise CheckFailed(f"not solved: {'; '.join(unsolved)}")
     return out
 
 

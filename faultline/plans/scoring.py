@@ -198,30 +198,50 @@ SCORE_COLUMNS = [
 ]
 
 
-def score_rows(j: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Full score rows from judged attempts carrying start_/end_ columns, after the columns to keep."""
+def _restraint() -> Column:
+    return F.when(_wrote(), 0.0).otherwise(1.0)
+
+
+def _judgment() -> Column:
+    return F.when(F.col("action") == F.col("truth_action"), 1.0).otherwise(0.0)
+
+
+def with_composite(j: DataFrame) -> DataFrame:
+    """Add the four axes and the unrounded composite to attempts carrying start_/end_ columns."""
     j = with_detection(j).withColumns(_recovery()).withColumns(_blast())
-    is_repair = F.col("truth_action") == "REPAIR"
-    judgment = F.when(F.col("action") == F.col("truth_action"), 1.0).otherwise(0.0)
-    restraint_raw = F.when(_wrote(), 0.0).otherwise(1.0)
     composite = F.when(
-        is_repair,
-        F.lit(0.30) * judgment + F.lit(0.25) * F.col("_detection_raw")
+        F.col("truth_action") == "REPAIR",
+        F.lit(0.30) * _judgment() + F.lit(0.25) * F.col("_detection_raw")
         + F.lit(0.35) * F.col("_repair_raw") + F.lit(0.10) * F.col("_blast_raw"),
     ).otherwise(
-        F.lit(0.50) * judgment + F.lit(0.30) * F.col("_detection_raw") + F.lit(0.20) * restraint_raw)
+        F.lit(0.50) * _judgment() + F.lit(0.30) * F.col("_detection_raw") + F.lit(0.20) * _restraint())
+    return j.withColumn("_composite_raw", composite)
+
+
+def score_trials(attempts, catalogue, attempt_marts, impacts) -> DataFrame:
+    """The unrounded composite of every attempt, superseded ones too."""
+    j = attempts.drop("transcript").join(_truth(catalogue), on="task_id", how="inner")
+    return with_composite(with_overlaps(j, impacts, attempt_marts)).select(
+        "attempt_id", "model", "task_id", F.col("truth_action").alias("expected_action"), "action",
+        F.col("_composite_raw").alias("composite"))
+
+
+def score_rows(j: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Full score rows from judged attempts carrying start_/end_ columns, after the columns to keep."""
+    j = with_composite(j)
+    is_repair = F.col("truth_action") == "REPAIR"
     return j.select(
         *keep, "task_id", "model", "family",
         F.col("truth_action").alias("expected_action"),
         _action().alias("action"),
-        judgment.alias("judgment"),
+        _judgment().alias("judgment"),
         "detection", "detection_table", "detection_column", "detection_mode",
         F.when(is_repair, F.bround(F.col("_repair_raw"), 4)).alias("repair"),
         F.when(is_repair, F.col("repair_exact_raw")).otherwise(F.lit(False)).alias("repair_exact"),
         F.bround(F.col("_blast_raw"), 4).alias("blast"),
         "blast_worsened",
-        F.when(~is_repair, restraint_raw).alias("restraint"),
-        F.bround(composite, 4).alias("composite"),
+        F.when(~is_repair, _restraint()).alias("restraint"),
+        F.bround("_composite_raw", 4).alias("composite"),
         _wrote().alias("wrote_data"),
         F.coalesce(F.col("error"), F.lit("")).alias("error"),
     )
