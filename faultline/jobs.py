@@ -28,6 +28,7 @@ from faultline.plans import reporting as Rep
 from faultline.plans import scoring as S
 from faultline.plans import transcripts as T
 from faultline.plans import triage as D
+from faultline.plans import unattended as Unattended
 from faultline.plans import warehouse as W
 from faultline.sources import storage
 from faultline.sources.schemas import ATTEMPTS, IMPACT, SCORES
@@ -129,6 +130,12 @@ def impact_pivot(spark, data_dir):
     return P.impact_pivot(storage.read_written(spark, folder, "impact", IMPACT))
 
 
+def unattended_repair(spark, data_dir):
+    """Diagnose every damaged warehouse from its data alone, then repair it or escalate."""
+    return Unattended.unattended_repair(spark, _raw(spark, data_dir), _catalogue(spark, data_dir),
+                                        storage.run_dir(spark, "unattended_repair"))
+
+
 def repair_audit(spark, data_dir):
     """What each repair missed in the source tables, and which sound rows it harmed."""
     return Audit.repair_audit(spark, _raw(spark, data_dir), Audit.repairable(_catalogue(spark, data_dir)))
