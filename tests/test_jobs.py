@@ -10,7 +10,9 @@ from conftest import TINY
 from pyspark.sql import functions as F
 
 from faultline import jobs
-from faultline.names import RAW_TABLES
+from faultline.names import RAW_TABLES, STAGING_NAMES
+from faultline.plans import impact
+from faultline.sources.tables import read_raw
 
 
 def copied(folder) -> str:
@@ -39,3 +41,15 @@ def test_scores_follow_changed_tables_and_runs_resume(spark, tmp_path):
 def test_scoring_leaves_transcripts_in_the_files(spark):
     plan = jobs.score_judgment(spark, TINY)._jdf.queryExecution().executedPlan().toString()
     assert "transcript" not in plan
+
+
+def test_warehouse_builds_keep_the_first_snapshot(spark, tmp_path):
+    raw = read_raw(spark, TINY)
+    snapshot = str(tmp_path / "snapshot")
+    first = impact.warehouse_build(spark, raw, str(tmp_path / "a"), snapshot).collect()
+    halved = {**raw, "order_headers": raw["order_headers"].where("order_id % 2 = 0")}
+    second = {r.mart: r.row_count for r in impact.warehouse_build(spark, halved, str(tmp_path / "b"), snapshot).collect()}
+    kept = impact.read_snapshot(spark, snapshot)
+    assert {r.mart: r.row_count for r in first} == {name: df.count() for name, df in kept.items()}
+    assert second["fct_order_revenue"] < kept["fct_order_revenue"].count()
+    assert sorted(os.listdir(tmp_path / "b" / "staging")) == sorted(f"{name}.parquet" for name in STAGING_NAMES)
