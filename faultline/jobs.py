@@ -31,7 +31,7 @@ from faultline.plans import triage as D
 from faultline.plans import unattended as Unattended
 from faultline.plans import warehouse as W
 from faultline.sources import storage
-from faultline.sources.schemas import ATTEMPTS, IMPACT, SCORES
+from faultline.sources.schemas import ATTEMPTS, IMPACT
 from faultline.sources.tables import read_raw, read_table, tables_state
 
 Tables = dict[str, DataFrame]
