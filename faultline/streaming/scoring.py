@@ -1,11 +1,12 @@
 """Scoring attempts as they arrive, reruns superseding earlier attempts.
 
 Attempts and the mart overlaps measured after them (``attempt_marts``) arrive
-as one stream of events, in any order.  Each micro-batch is added to a log of
-either kind; then every attempt that the batch says something about is scored
-against all of its overlaps received so far, and its score appended.  An
-attempt is thus scored again when an overlap comes in late.  A reader takes,
-per task and model, the latest attempt with the most overlaps.
+as one stream of events, in any order.  The stream's state keeps each attempt with
+the overlaps received so far, so a micro-batch looks up the attempts that it says
+something about and reads nothing else of what came before.  These attempts are
+scored and their scores appended; an attempt is thus scored again when an
+overlap comes in late.  A reader takes, per task and model, the latest attempt
+with the most overlaps.
 
 Nothing is replaced, and rows that come twice don't count twice, so a stopped
 stream may repeat its last batch: the result is the same.
@@ -35,25 +36,22 @@ def events(attempts: DataFrame, overlaps: DataFrame) -> DataFrame:
         overlaps.select(F.struct(*ATTEMPT_MARTS.fieldNames()).alias("overlap")), allowMissingColumns=True)
 
 
-def _logged(batch: DataFrame, kind: str, schema: T.StructType, folder: str) -> DataFrame:
-    """Add a batch's events of one kind to their log; returns the whole log."""
-    path = os.path.join(folder, f"{kind}s.parquet")
-    batch.where(F.col(kind).isNotNull()).select(f"{kind}.*").write.mode("append").parquet(path)
-    return batch.sparkSession.read.schema(schema).parquet(path)
+def known_attempts(events: DataFrame) -> DataFrame:
+    """Each attempt with its overlaps, five at most; of a stream, those that a batch changes."""
+    return events.groupBy(F.coalesce("attempt.attempt_id", "overlap.attempt_id").alias("attempt_id")).agg(
+        F.max("attempt").alias("attempt"), F.collect_set("overlap").alias("overlaps"))
 
 
 def score_batch(batch: DataFrame, catalogue: DataFrame, impacts: DataFrame, folder: str) -> None:
-    """Score every attempt that a batch of events has news of."""
-    attempts = _logged(batch, "attempt", KEPT, folder)
-    overlaps = _logged(batch, "overlap", ATTEMPT_MARTS, folder)
-    news = batch.select(F.coalesce("attempt.attempt_id", "overlap.attempt_id").alias("attempt_id")).distinct()
-    known = overlaps.join(news, on="attempt_id", how="left_semi")
-    n_known = known.groupBy("attempt_id").agg(F.count_distinct("mart").alias("n_overlaps"))
-    due = (attempts.join(news, on="attempt_id", how="left_semi").dropDuplicates(["attempt_id"])
-           .join(n_known, on="attempt_id", how="left").fillna(0, ["n_overlaps"])
-           .join(_truth(catalogue), on="task_id", how="inner"))
-    score_rows(with_overlaps(due, impacts, known), keep=VERSION).write.mode("append").parquet(
-        os.path.join(folder, "scores.parquet"))
+    """Append the scores of known attempts; overlaps whose attempt has not come yet wait."""
+    batch = batch.where("attempt is not null").persist()
+    try:
+        due = batch.select("attempt.*", F.size("overlaps").alias("n_overlaps")).join(_truth(catalogue), on="task_id")
+        overlaps = batch.select(F.inline("overlaps"))
+        score_rows(with_overlaps(due, impacts, overlaps), keep=VERSION).write.mode("append").parquet(
+            os.path.join(folder, "scores.parquet"))
+    finally:
+        batch.unpersist()
 
 
 def latest_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +65,7 @@ def scoring_stream(spark: SparkSession, data_dir: str, impacts: DataFrame, folde
     """Take in what has arrived since the last run over the same folder; returns all current scores."""
     catalogue = read_table(spark, data_dir, "incident_catalogue")
     stream = events(read_stream(spark, data_dir, "attempts"), read_stream(spark, data_dir, "attempt_marts"))
-    (stream.writeStream.option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    (known_attempts(stream).writeStream.outputMode("update").option("checkpointLocation", os.path.join(folder, "checkpoint"))
         .foreachBatch(lambda batch, _: score_batch(batch, catalogue, impacts, folder))
         .trigger(availableNow=True).start().awaitTermination())
     return latest_scores(spark, folder).select("task_id", "model", "composite", "judgment", "detection")

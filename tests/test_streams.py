@@ -41,22 +41,45 @@ def test_scoring_stream_equals_batch(spark):
         sorted(map(tuple, want.select(*cols).collect()))
 
 
-def test_repeated_batches_and_late_overlaps_end_at_the_batch_result(spark):
+def test_repeated_rows_and_late_overlaps_end_at_the_batch_result(spark):
     catalogue = read_table(spark, TINY, "incident_catalogue")
     attempts, overlaps = (read_table(spark, TINY, name) for name in ("attempts", "attempt_marts"))
     impacts = made_up_impacts(spark, catalogue)
-    folder = os.path.join(_fresh(), "s")
-    first = overlaps.where("mart = 'fct_daily_revenue'")
-    later = overlaps.where("mart <> 'fct_daily_revenue'")
-    batches = [scoring.events(attempts, first), scoring.events(attempts.limit(0), later)]
-    for batch in (batches[0], batches[0], batches[1], batches[1]):
-        scoring.score_batch(batch, catalogue, impacts, folder)
+    data, folder = _fresh(), os.path.join(_fresh(), "s")
+    catalogue.write.parquet(os.path.join(data, "incident_catalogue.parquet"))
+    is_late = "mart <> 'fct_daily_revenue'"
+    one = overlaps.where(is_late).join(attempts.select("attempt_id", "task_id"), "attempt_id").join(
+        catalogue.select(F.col("incident_id").alias("task_id")), "task_id").agg(F.min("attempt_id")).first()[0]
+    arrivals = [  # the second run brings news of one attempt alone
+        {"attempts": attempts, "attempt_marts": overlaps.where(f"not ({is_late})")},
+        {"attempt_marts": overlaps.where(is_late).where(F.col("attempt_id") == one)},
+        {"attempts": attempts, "attempt_marts": overlaps},
+    ]
+    n_scored = [0]
+    for tables in arrivals:
+        for name, df in tables.items():
+            df.coalesce(1).write.mode("append").parquet(os.path.join(data, f"{name}.parquet"))
+        scoring.scoring_stream(spark, data, impacts, folder)
+        n_scored.append(spark.read.parquet(os.path.join(folder, "scores.parquet")).count())
+    assert n_scored[2] - n_scored[1] == 1
     got = scoring.latest_scores(spark, folder)
     want = S.score_attempts(attempts, catalogue, overlaps, impacts)
     assert sorted(map(repr, got.select(*S.SCORE_COLUMNS).collect())) == \
         sorted(map(repr, want.select(*S.SCORE_COLUMNS).collect()))
 
 
+def test_a_repeated_batch_changes_no_score(spark):
+    catalogue = read_table(spark, TINY, "incident_catalogue")
+    attempts, overlaps = (read_table(spark, TINY, name) for name in ("attempts", "attempt_marts"))
+    impacts = made_up_impacts(spark, catalogue)
+    folder = os.path.join(_fresh(), "s")
+    for _ in range(2):
+        scoring.score_batch(scoring.known_attempts(scoring.events(attempts, overlaps)), catalogue, impacts, folder)
+    want = S.score_attempts(attempts, catalogue, overlaps, impacts)
+    assert sorted(map(repr, scoring.latest_scores(spark, folder).select(*S.SCORE_COLUMNS).collect())) == \
+        sorted(map(repr, want.select(*S.SCORE_COLUMNS).collect()))
+
+
 def test_a_stopped_progress_stream_goes_on(spark):
     folder = os.path.join(_fresh(), "p")
     heartbeats = read_table(spark, SMALL, "heartbeats")
