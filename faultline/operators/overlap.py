@@ -75,27 +75,6 @@ def _matched(
     return _compare(ref, tagged, [k for k, _ in currents], unchanged)
 
 
-def overlap_tagged(
-    reference: DataFrame,
-    tagged: DataFrame,
-    keys: Sequence[str],
-    unchanged: Sequence[str] = (),
-) -> DataFrame:
-    """Like overlap_many for currents held in one frame with a ``_src`` index column.
-
-    Row i of ``keys`` names the current whose rows carry ``_src = i``.  This
-    lets one plan build all variants of a table (a scenario-tagged build)
-    and compare them with the reference in the same single aggregation.
-    """
-    ref = normalised(reference)
-    cur = normalised(tagged)
-    cur = cur.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in ref.schema.fields],
-        F.col(_SRC).cast("int").alias(_SRC),
-    )
-    return _compare(ref, cur, list(keys), unchanged)
-
-
 def _compare(
     ref: DataFrame, tagged: DataFrame | None, keys: Sequence[str], unchanged: Sequence[str]
 ) -> DataFrame:

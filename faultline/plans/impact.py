@@ -1,9 +1,9 @@
 """How incidents damage the marts, and whether repairs undo the damage.
 
-Every comparison here is a row-set overlap with the clean marts
-(``faultline.operators.overlap``).  Comparisons that share a reference mart
-run in a single aggregation: the clean mart is read once, and the damaged
-copies of all incidents are grouped with it in one shuffle per mart.
+Every comparison here is a row-set overlap with the clean marts.  Two whole
+warehouses are compared mart by mart (``faultline.operators.overlap``).  For many
+incidents at once, the marts are only revised where an incident or its repair
+touched them (``faultline.plans.revision``).
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from faultline.names import MART_NAMES
-from faultline.operators.overlap import RESULT, error_rows, overlap_many, overlap_tagged
+from faultline.operators.overlap import RESULT, error_rows, overlap_many
 from faultline.plans import incidents as I
 from faultline.plans import repairs as R
+from faultline.plans.revision import revised_overlaps
 from faultline.plans.warehouse import MART_BUILDERS, MART_INPUTS, build_marts, conform_mart, staging
 from faultline.sources import storage
 from faultline.sources.schemas import IMPACT, MART_SCHEMAS
@@ -55,61 +56,6 @@ class Scenario:
 
     build: Callable[[], Tables]
     changed: set[str] | None = None
-    tables: Tables | None = None
-    base: Tables | None = None
-
-
-def damaged_scenario(raw: Tables, change: Callable[[Tables], Tables]) -> Scenario:
-    """The warehouse after a rewrite returning only the tables it changes."""
-    changed = change(raw)
-    return changed_scenario(raw, changed)
-
-
-def changed_scenario(raw: Tables, changed: Tables) -> Scenario:
-    """The warehouse raw with the given tables replaced."""
-    return Scenario(lambda: {**raw, **changed}, set(changed), changed, raw)
-
-
-SRC = "_src"
-
-
-def tagged_tables(raw: Tables, variants: list[Tables], names: set[str]) -> Tables:
-    """Source tables of many warehouse variants in one frame each, tagged by variant.
-
-    ``variants[i]`` holds the tables variant i changed; every other table of
-    variant i is the clean one, fanned out by exploding the list of variant
-    indices that kept it.  Marts built with ``by=("_src",)`` over the result
-    compute all variants in one plan.
-    """
-    out = {}
-    for name in names:
-        parts = [v[name].withColumn(SRC, F.lit(i)) for i, v in enumerate(variants) if name in v]
-        kept = [i for i, v in enumerate(variants) if name not in v]
-        if kept:
-            ids = F.array(*[F.lit(i) for i in kept]) if len(kept) > 1 else None
-            src = F.explode(ids) if ids is not None else F.lit(kept[0])
-            parts.append(raw[name].withColumn(SRC, src))
-        frame = parts[0]
-        for p in parts[1:]:
-            frame = frame.unionByName(p)
-        out[name] = frame
-    return out
-
-
-def _tagged_overlap(
-    spark: SparkSession, raw: Tables, ref: DataFrame, mart: str,
-    keys: list[str], variants: list[Tables], unchanged: list[str],
-) -> DataFrame:
-    try:
-        tagged = tagged_tables(raw, variants, MART_INPUTS[mart])
-        cur = MART_BUILDERS[mart](tagged, by=(SRC,))
-        return overlap_tagged(ref, cur, keys, unchanged)
-    except (AnalysisException, KeyError, ValueError) as exc:
-        msg = f"{mart}: {type(exc).__name__}: {str(exc).splitlines()[0]}"
-        out = error_rows(spark, [(k, msg) for k in keys])
-        if unchanged:
-            out = out.unionByName(overlap_many(ref, [], unchanged))
-        return out
 
 
 def compare_scenarios(
@@ -122,12 +68,9 @@ def compare_scenarios(
 
     Result: the RESULT columns (``key`` is the scenario) plus ``mart``.
     """
-    tagged_keys = [k for k, sc in scenarios.items() if sc.tables is not None]
     built: dict[str, Tables] = {}
     failed: dict[str, str] = {}
     for key, sc in scenarios.items():
-        if sc.tables is not None:
-            continue
         tables, err = _try_build(key, sc.build)
         if err is not None:
             failed[key] = err
@@ -155,15 +98,6 @@ def compare_scenarios(
         if ref is None:
             errors = [(k, f"reference {mart} unreadable") for k in scenarios]
             currents, unchanged = [], []
-        elif tagged_keys:
-            hit = [k for k in tagged_keys if MART_INPUTS[mart] & set(scenarios[k].tables)]
-            same = [k for k in tagged_keys if k not in hit]
-            if hit:
-                parts.append(_tagged_overlap(
-                    spark, scenarios[hit[0]].base, ref, mart, hit,
-                    [scenarios[k].tables for k in hit], same).withColumn("mart", F.lit(mart)))
-            elif same:
-                unchanged.extend(same)
         if currents or unchanged:
             parts.append(overlap_many(ref, currents, unchanged).withColumn("mart", F.lit(mart)))
         if errors:
@@ -279,18 +213,17 @@ def _without_rule(catalogue: DataFrame, jaccard: float | None, **rules: Iterable
 
 def impact(
     spark: SparkSession, raw: Tables, catalogue: DataFrame,
-    damaged: dict[str, Scenario] | None = None,
+    damaged: dict[str, Tables] | None = None,
 ) -> DataFrame:
     """Per (incident, mart): unrounded jaccard of the damaged mart, primary flag, error.
 
     If any incident can be planted, also the distinct rows missing and extra.
     """
-    scenarios = {iid: (damaged or {}).get(iid) or damaged_scenario(raw, I.INJECTORS[iid])
-                 for iid in with_injector(catalogue)}
+    hurt = {iid: (damaged or {}).get(iid) or I.INJECTORS[iid](raw) for iid in with_injector(catalogue)}
     parts = [_without_rule(catalogue, None, injector=I.INJECTORS)]
-    if scenarios:
-        res = compare_scenarios(spark, build_marts(raw), scenarios)
-        parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", "error", "missing", "extra"))
+    if hurt:
+        res = revised_overlaps(spark, raw, hurt, storage.run_dir(spark, "impact"))
+        parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", "missing", "extra"))
     res = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     cat = catalogue.select("incident_id", "primary_mart")
     j = res.join(cat, on="incident_id", how="left")
@@ -319,11 +252,10 @@ def task_build(spark: SparkSession, raw: Tables, catalogue: DataFrame, folder: s
     (non-inert incidents with their impact per mart) are written too; the
     returned frame reads the written 4-dp impact table.
     """
-    damaged = {}
-    for iid in with_injector(catalogue):
-        changed = I.INJECTORS[iid](raw)
-        written = storage.persist_tables(spark, changed, f"{folder}/tasks/{iid}")
-        damaged[iid] = changed_scenario(raw, written)
+    damaged = {iid: I.INJECTORS[iid](raw) for iid in with_injector(catalogue)}
+    written = storage.persist_tables(
+        spark, {f"{iid}/{name}": df for iid, tables in damaged.items() for name, df in tables.items()}, f"{folder}/tasks")
+    damaged = {iid: {name: written[f"{iid}/{name}"] for name in tables} for iid, tables in damaged.items()}
     imp = impact(spark, raw, catalogue, damaged)
     storage.write_table(with_inert(imp), folder, "impact_exact")
     exact_rows = storage.read_written(spark, folder, "impact_exact", IMPACT)
@@ -356,7 +288,7 @@ def solvability_check(
     derived again.
     """
     repairable = catalogue.filter(F.col("expected_action") == "REPAIR")
-    scenarios = {}
+    repaired = {}
     for iid in with_injector(repairable):
         if iid in R.REPAIRS:
             if damaged is not None and iid in damaged:
@@ -367,11 +299,11 @@ def solvability_check(
             fixed_changed = R.REPAIRS[iid](hurt)
             fixed = R.guard_source_only(hurt, fixed_changed)
             touched = set(hurt_changed) | set(fixed_changed)
-            scenarios[iid] = changed_scenario(raw, {t: fixed[t] for t in touched})
+            repaired[iid] = {t: fixed[t] for t in touched}
     parts = [_without_rule(repairable, 0.0, injector=I.INJECTORS, repair=R.REPAIRS)]
-    if scenarios:
-        res = compare_scenarios(spark, build_marts(raw), scenarios)
-        parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", "error"))
+    if repaired:
+        res = revised_overlaps(spark, raw, repaired, storage.run_dir(spark, "solvability_check"))
+        parts.append(res.select(F.col("key").alias("incident_id"), "mart", "jaccard", F.lit(None).cast("string").alias("error")))
     res = _union(parts)
     exact = F.coalesce((F.col("jaccard") >= EXACT) & F.col("error").isNull(), F.lit(False))
     res = res.withColumn("exact", exact)

@@ -12,12 +12,15 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from faultline.sources.tables import check_schema
 
+WRITES_AT_ONCE = 6
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by the session."""
@@ -63,9 +66,11 @@ def read_written(
 def persist_tables(
     spark: SparkSession, tables: dict[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
-    """Write each table and return frames that read the written files."""
-    out = {}
-    for name, df in tables.items():
-        write_table(df, folder, name)
-        out[name] = read_written(spark, folder, name, df.schema)
-    return out
+    """Write the tables, several at a time, and return frames that read the written files."""
+    def written(name: str) -> DataFrame:
+        write_table(tables[name], folder, name)
+        return read_written(spark, folder, name, tables[name].schema)
+
+    # Spark shares its cores between jobs, so a small one doesn't leave most of them idle.
+    with ThreadPoolExecutor(WRITES_AT_ONCE) as pool:
+        return dict(zip(tables, pool.map(written, tables)))
