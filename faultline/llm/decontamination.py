@@ -23,6 +23,9 @@ from faultline.llm.tables import let
 WINDOW = 10
 # Lists that are intersected for each window, from the rarest word on.
 LISTS = 2
+# Near matches: how far words may have moved, and the percentage of a window's words that has to be there.
+SLACK = 2
+NEAR_PERCENT = 80
 
 
 def words(text: Column) -> Column:
@@ -62,19 +65,23 @@ def word_places(docs: DataFrame, terms: DataFrame, id_col: str, text_col: str) -
     return placed.join(terms.select("term"), "term")
 
 
-def rarest_words(windows: DataFrame, counts: DataFrame, lists: int = LISTS) -> DataFrame:
+def rarest_words(windows: DataFrame, counts: DataFrame, lists: int = LISTS, near: bool = False) -> DataFrame:
     """For each window its rarest words: (window, term, back, rank, of).
 
     ``back`` is the word's place in the window.  Windows with a word that no
-    document has can't be found and are left out.
+    document has can't be found and are left out.  To find them ``near``, they are
+    looked for by the rarest of their other words, if these fill the lists.
     """
     each = windows.select("window", F.posexplode(F.split("phrase", " ")).alias("back", "term"))
     ranked = (
         each.join(counts, "term", "left")
         .groupBy("window")
         .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "term", "back"))).alias("by_n"))
-        .where(F.col("by_n")[0]["n"] > 0)
     )
+    if near:
+        known = F.filter("by_n", lambda x: x["n"] > 0)
+        ranked = ranked.withColumn("by_n", F.when(F.size(known) >= F.least(F.size("by_n"), F.lit(lists)), known))
+    ranked = ranked.where(F.col("by_n")[0]["n"] > 0)
     chosen = F.slice("by_n", 1, lists)
     return ranked.select("window", F.size(chosen).alias("of"), F.posexplode(chosen).alias("rank", "x")).select(
         "window", "of", "rank", "x.term", "x.back"
@@ -114,8 +121,9 @@ def find_items(
 
     Added are ``n_words``, ``n_hit`` (words inside any occurrence of a
     window), ``item_ids`` (sorted strings), ``contaminated``, and with
-    ``slack`` also ``near_item_ids``: items of which a window's rarest words
-    stand near each other.  A null text has no words.  Items with a null id
+    ``slack`` also ``near_item_ids``: items with a window whose rarest words
+    stand near each other, at most ``slack`` words from their places, among at
+    least 80 percent of its words.  A null text has no words.  Items with a null id
     count as hits but have no id to list.  Rows equal in id and text get equal
     results.
     """
@@ -127,7 +135,7 @@ def find_items(
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    rare = tables.kept(rarest_words(windows, counts), "rarest-words")
+    rare = tables.kept(rarest_words(windows, counts, near=slack > 0), "rarest-words")
     places = tables.kept(word_places(docs, rare.select("term").distinct(), id_col, text_col), "word-places")
     found = (
         intersect(places, rare, slack)
@@ -136,6 +144,11 @@ def find_items(
         .agg(F.collect_list(F.struct("start", "phrase", "items")).alias("_found"))
     )
 
+    def is_near(w: Column, x: Column) -> Column:
+        own = F.split(x["phrase"], " ")
+        around = F.slice(w, F.greatest(x["start"] - slack, F.lit(0)) + 1, F.size(own) + 2 * slack)
+        return F.size(F.array_intersect(own, around)) * 100 >= F.size(F.array_distinct(own)) * NEAR_PERCENT
+
     def exact(w: Column) -> Column:
         size = lambda x: F.size(F.split(x["phrase"], " "))
         same = F.filter(
@@ -143,8 +156,10 @@ def find_items(
         )
         hit = lambda s: F.size(F.array_distinct(F.flatten(F.transform(s, lambda x: F.sequence(x["start"], x["start"] + size(x) - 1)))))
         ids = lambda s: F.array_sort(F.array_distinct(F.flatten(F.transform(s, lambda x: x["items"]))))
-        result = lambda s: F.struct(F.size(w).alias("n_words"), hit(s).alias("n_hit"), ids(s).alias("items"))
-        none = F.struct(F.size(w).alias("n_words"), F.lit(0).alias("n_hit"), F.array().cast("array<string>").alias("items"))
+        no_ids = F.array().cast("array<string>")
+        near = ids(F.filter("_found", lambda x: is_near(w, x))) if slack else no_ids
+        result = lambda s: F.struct(F.size(w).alias("n_words"), hit(s).alias("n_hit"), ids(s).alias("items"), near.alias("near"))
+        none = F.struct(F.size(w).alias("n_words"), F.lit(0).alias("n_hit"), no_ids.alias("items"), no_ids.alias("near"))
         return F.when(F.col("_found").isNull(), none).otherwise(let(same, result))
 
     joined = docs.withColumn("_row", _row_key(id_col, text_col)).join(found, F.col("_row") == F.col("_doc"), "left")
@@ -156,19 +171,19 @@ def find_items(
         .withColumn("contaminated", F.col("n_hit") > 0)
     )
     if slack:
-        near = F.array_sort(F.array_distinct(F.flatten(F.transform("_found", lambda x: x["items"]))))
-        out = out.withColumn("near_item_ids", F.coalesce(near, F.array().cast("array<string>")))
+        out = out.withColumn("near_item_ids", F.col("_result.near"))
     return out.drop("_row", "_doc", "_found", "_result")
 
 
 def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document holds of the benchmark."""
+    """What every document holds of the benchmark, exactly and nearly."""
     docs = tables.read(spark, data_dir, "documents").select("doc_id", "text")
-    return find_items(docs, tables.read(spark, data_dir, "benchmark")).select(
+    return find_items(docs, tables.read(spark, data_dir, "benchmark"), slack=SLACK).select(
         "doc_id",
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "near_item_ids",
     )

@@ -239,6 +239,27 @@ def test_changed_passages_are_found_near(spark):
     assert found[2].near_item_ids == [] and found[3].contaminated
 
 
+def test_passages_with_unknown_words_are_found_near(spark):
+    # made-up passages: in the first document two words of ten are other ones, in the second four
+    passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa"
+    two = passage.replace("gamma", "x").replace("theta", "y")
+    rows = [(1, f"so {two} then"), (2, two.replace("beta", "z").replace("iota", "z")), (3, None)]
+    items = spark.createDataFrame([(9, passage)], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.near_item_ids for r in decontamination.find_items(docs, items, slack=2).collect()}
+    assert found == {1: ["9"], 2: [], 3: []}
+
+
+def test_registered_columns_of_benchmark_items(spark, tmp_path):
+    rng = random.Random(8)
+    item = words(rng, 12)
+    spark.createDataFrame([(1, f"a {item} b", "x"), (2, None, "x")], "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(10, item), (9, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = {r.doc_id: tuple(r)[1:] for r in decontamination.find_benchmark_items(spark, str(tmp_path)).collect()}
+    digest = lambda ids: hashlib.sha256(ids.encode()).hexdigest()
+    assert rows == {1: (14, 12, 2, digest("10,9"), True, ["10", "9"]), 2: (0, 0, 0, digest(""), False, [])}
+
+
 def test_quality_counts_equal_plain_python(docs, texts):
     rows = {r.doc_id: r for r in quality_rules.measures(docs).collect()}
     for i, t in texts:
