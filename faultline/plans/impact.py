@@ -21,7 +21,7 @@ from faultline.operators.overlap import RESULT, error_rows, overlap_many
 from faultline.plans import incidents as I
 from faultline.plans import repairs as R
 from faultline.plans.revision import revised_overlaps
-from faultline.plans.warehouse import MART_BUILDERS, MART_INPUTS, build_marts, conform_mart, staging
+from faultline.plans.warehouse import MART_BUILDERS, MART_INPUTS, build_marts, conform_mart, order_revenue_exact, staging
 from faultline.sources import storage
 from faultline.sources.schemas import IMPACT, MART_SCHEMAS
 
@@ -118,9 +118,22 @@ def _readable_marts(tables: Tables, marts: tuple[str, ...]) -> dict[str, DataFra
     return {m: found and found[m] for m, found in built.items()}
 
 
+def _with_order_revenue(spark: SparkSession, sides: dict[str, Tables], folder: str) -> dict[str, Tables]:
+    """The sides with their order revenue written once, which three marts read; without it if it can't be built."""
+    built = {side: _try_build(side, lambda t=t: {side: order_revenue_exact(t)})[0] for side, t in sides.items()}
+    written = storage.persist_tables(spark, {side: found[side] for side, found in built.items() if found}, folder)
+    return {side: t | ({"order_revenue": written[side]} if side in written else {}) for side, t in sides.items()}
+
+
 def compare_all_marts(spark: SparkSession, current: Tables, reference: Tables) -> DataFrame:
     """One row per mart: overlap of current's marts with reference's marts."""
-    res = compare_scenarios(spark, _readable_marts(reference, MART_NAMES), {"current": _scenario_of(current, reference)})
+    scenario = _scenario_of(current, reference)
+    sides = {"reference": reference}
+    if scenario.changed & MART_INPUTS["fct_order_revenue"]:
+        sides["current"] = current
+    sides = _with_order_revenue(spark, sides, storage.run_dir(spark, "compare_all_marts"))
+    scenario.build = lambda: sides.get("current", current)
+    res = compare_scenarios(spark, _readable_marts(sides["reference"], MART_NAMES), {"current": scenario})
     return res.select(
         "mart", "ok", "jaccard", "rows_current", "rows_reference", "missing",
         "extra", "error", (F.col("ok") & (F.col("jaccard") >= EXACT)).alias("exact"),

@@ -43,34 +43,14 @@ SUMS = {
 SRC = "_src"
 
 
-def tagged_tables(raw: Tables, variants: list[Tables], names: set[str]) -> Tables:
-    """Source tables of many warehouse variants in one frame each, tagged by variant.
+class Damaged:
+    """The warehouses that incidents damaged, without a copy of the tables they left alone.
 
-    ``variants[i]`` holds the tables variant i changed; every other table of
-    variant i is the clean one, fanned out by exploding the list of variant
-    indices that kept it.  Marts built with ``by=("_src",)`` over the result
-    compute all variants in one plan.
+    ``parts`` holds the sums of what the incidents touched, from ``touched_sums``.
     """
-    out = {}
-    for name in names:
-        parts = [v[name].withColumn(SRC, F.lit(i)) for i, v in enumerate(variants) if name in v]
-        kept = [i for i, v in enumerate(variants) if name not in v]
-        if kept:
-            ids = F.array(*[F.lit(i) for i in kept]) if len(kept) > 1 else None
-            src = F.explode(ids) if ids is not None else F.lit(kept[0])
-            parts.append(raw[name].withColumn(SRC, src))
-        frame = parts[0]
-        for p in parts[1:]:
-            frame = frame.unionByName(p)
-        out[name] = frame
-    return out
-
-
-class Damaged:
-    """The warehouses that incidents damaged, without a copy of the tables they left alone."""
 
-    def __init__(self, clean: Tables, hurt: dict[str, Tables]):
-        self._clean, self._hurt = clean, hurt
+    def __init__(self, clean: Tables, hurt: dict[str, Tables], parts: Tables | None = None):
+        self._clean, self._hurt, self._parts = clean, hurt, parts or {}
 
     def version(self, *tables: str) -> Column:
         """Names the state of the tables that a row's task starts from; empty if it is the clean one."""
@@ -107,18 +87,34 @@ class Damaged:
         return reduce(DataFrame.unionByName, [df] + [clean.withColumn("version", F.lit(task)) for task in more])
 
     def sums(self, kind: str) -> DataFrame:
-        """The sums of a kind for each version of its tables."""
+        """The sums of a kind for each version of its tables: the clean ones, and what each incident made of them."""
         build, tables, keys = SUMS[kind]
         tasks = self._changed(tables)
-        tagged = tagged_tables(self._clean, [{}, *(self._hurt[t] for t in tasks)], set(tables))
-        names = F.array(*map(F.lit, ["", *tasks]))
-        return build(tagged, by=(SRC,)).withColumn("version", F.get(names, F.col(SRC))).drop(SRC)
+        versions = F.explode(F.array(*map(F.lit, ["", *tasks])))
+        clean = build(self._clean).withColumn("version", versions)
+        if not tasks:
+            return clean
+        change = _change(self._parts[kind], keys).withColumnRenamed("attempt_id", "version").drop("task_id", "after")
+        return _total(clean.unionByName(change), ["version", *keys])
 
 
 def two_states(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.withColumn("after", F.lit(0)).unionByName(after.withColumn("after", F.lit(1)))
 
 
+def _change(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """What to add to a whole group: less its touched part as it was, and that part as it is."""
+    sums = [f for f in parts.schema.fields if f.name not in (*ATTEMPT, "after", *keys)]
+    signed = [F.when(F.col("after") == 1, F.col(f.name)).otherwise(-F.col(f.name)).cast(f.dataType).alias(f.name) for f in sums]
+    return parts.select(*ATTEMPT, F.lit(1).alias("after"), *keys, *signed)
+
+
+def _total(sums: DataFrame, by: list[str]) -> DataFrame:
+    """Exact sums added up; groups of which nothing is left go."""
+    measures = [f for f in sums.schema.fields if f.name not in by]
+    return sums.groupBy(*by).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in measures]).where("n > 0")
+
+
 def _revised(
     kind: str, parts: DataFrame, damaged: Damaged, whole: DataFrame, more: DataFrame | None = None
 ) -> DataFrame:
@@ -133,16 +129,7 @@ def _revised(
     start = whole.join(groups.withColumn("version", damaged.version(*tables)), ["version", keys[0]])
     measures = [c for c in parts.columns if c not in (*ATTEMPT, "after", *keys)]
     start = start.select(*ATTEMPT, F.explode(F.array(F.lit(0), F.lit(1))).alias("after"), *keys, *measures)
-    # What a touched group has become: all of it, less its touched part as it was, and that part as it is.
-    change = parts.select(
-        *ATTEMPT, F.lit(1).alias("after"), *keys,
-        *[F.when(F.col("after") == 1, F.col(m)).otherwise(-F.col(m)).cast(parts.schema[m].dataType).alias(m) for m in measures],
-    )
-    types = {m: parts.schema[m].dataType for m in measures}
-    return (
-        start.unionByName(change).groupBy(*ATTEMPT, "after", *keys)
-        .agg(*[F.sum(m).cast(types[m]).alias(m) for m in measures]).where("n > 0")
-    )
+    return _total(start.unionByName(_change(parts, keys)), [*ATTEMPT, "after", *keys])
 
 
 def _matches(mart: str, rows: DataFrame, clean: DataFrame) -> DataFrame:
@@ -214,7 +201,7 @@ def grown_marts(
     """
     first = persist_tables(spark, {
         **{f"whole-{kind}": start.sums(kind) for kind in SUMS},
-        **{f"parts-{kind}": build(states, by=(*BY, "task_id")) for kind, (build, _, _) in SUMS.items()},
+        **{f"parts-{kind}": df for kind, df in _sums_of(states).items()},
         **{f"clean-{name}": df for name, df in W.build_marts(clean).items()},
     }, folder)
     whole, marts = {kind: first[f"whole-{kind}"] for kind in SUMS}, {name: first[f"clean-{name}"] for name in MART_NAMES}
@@ -255,12 +242,11 @@ def _changed_rows(clean: Tables, changed: dict[str, Tables], table: str) -> Data
         "task_id", F.col("attempt_id"))
 
 
-def revised_overlaps(spark: SparkSession, clean: Tables, changed: dict[str, Tables], folder: str) -> DataFrame:
-    """Overlap of every mart with the clean one, for each of many changed warehouses.
+def _touched(spark: SparkSession, clean: Tables, changed: dict[str, Tables], folder: str) -> tuple[Tables, Tables]:
+    """What differs between each changed warehouse and the clean one.
 
-    ``changed`` holds the tables that each warehouse does not share with the
-    clean one.  Returns key, mart, jaccard, and the distinct rows missing and
-    extra; intermediate results are written to ``folder``.
+    Returns the differing rows of each table, and the touched orders and
+    shipments in both states with all that they consist of.
     """
     start, end = Damaged(clean, {}), Damaged(clean, changed)
 
@@ -281,8 +267,34 @@ def revised_overlaps(spark: SparkSession, clean: Tables, changed: dict[str, Tabl
         "order_lines": both("order_lines", orders, ["order_id"]),
         "shipments": both("shipments", rows["shipments"].select(*ATTEMPT, "shipment_id").distinct(), ["shipment_id"]),
     }, f"{folder}/states")
+    return rows, states
+
+
+def _sums_of(states: Tables) -> Tables:
+    return {kind: build(states, by=(*BY, "task_id")) for kind, (build, _, _) in SUMS.items()}
+
+
+def touched_sums(spark: SparkSession, clean: Tables, hurt: dict[str, Tables], folder: str) -> Tables:
+    """The sums of what each incident touched, before and after it."""
+    _, states = _touched(spark, clean, hurt, folder)
+    return persist_tables(spark, _sums_of(states), f"{folder}/sums")
+
+
+def revised_overlaps(spark: SparkSession, clean: Tables, changed: dict[str, Tables], folder: str) -> DataFrame:
+    """Overlap of every mart with the clean one, for each of many changed warehouses.
+
+    ``changed`` holds the tables that each warehouse does not share with the
+    clean one.  Returns key, mart, jaccard, and the distinct rows missing and
+    extra; intermediate results are written to ``folder``.
+    """
+    start, end = Damaged(clean, {}), Damaged(clean, changed)
+    rows, states = _touched(spark, clean, changed, folder)
     skus = rows["products"].select(*ATTEMPT, "sku").distinct()
-    grown, sizes = grown_marts(spark, clean, start, states, skus, lambda sold: both("products", sold, ["sku"]), folder)
+
+    def products_of(sold: DataFrame) -> DataFrame:
+        return two_states(start.rows("products", sold, ["sku"]), end.rows("products", sold, ["sku"]))
+
+    grown, sizes = grown_marts(spark, clean, start, states, skus, products_of, folder)
     keys = spark.createDataFrame([(name, mart) for name in changed for mart in MART_NAMES], "attempt_id string, mart string")
     more, hits = (F.coalesce(c, F.lit(0)) for c in ("more", "more_hits"))
     return persist_tables(spark, {"overlaps": keys.join(sizes, "mart").join(grown, ["attempt_id", "mart"], "left").select(

@@ -135,7 +135,9 @@ def _order_line_sums(raw: Tables, by: By = ()) -> DataFrame:
 
 
 def order_revenue_exact(raw: Tables, by: By = ()) -> DataFrame:
-    """fct_order_revenue with decimal money columns (internal)."""
+    """fct_order_revenue with decimal money columns; read if the tables hold it as ``order_revenue``."""
+    if "order_revenue" in raw:
+        return raw["order_revenue"]
     orders = qualifying_orders(raw, by)
     sums = _order_line_sums(raw, by)
     j = orders.join(sums, on=_k(by, "order_id"), how="inner")
