@@ -20,6 +20,9 @@ ABRIDGE_TO = 180
 SQUEEZE_TO = (120, 60)
 SQUEEZE_KEEP = 2
 LAST_RESORT = 400
+# Arguments of older calls follow once shorter results don't suffice.
+KEEP_FULL_STEPS = 3
+ARGUMENTS_TO = (200, 90)
 TOKEN_BUDGET = 2600
 MARKER = "\n... [abridged]"
 
@@ -95,47 +98,51 @@ def token_estimate(attempts: DataFrame) -> DataFrame:
 
 
 def history_abridge(attempts: DataFrame, budget: int = TOKEN_BUDGET) -> DataFrame:
-    """Shorten older tool results of each transcript until it fits a token budget.
+    """Shorten older tool results and arguments of each transcript until it fits a token budget.
 
     Passes, in order: results older than the last three are cut to 180
     characters; while over budget, all but the last two are cut to 120, then
-    60; if still over budget, every result is cut to 400.  A cut keeps the
-    head and appends a marker.  Returns one row per tool call with its
-    result before and after, and per attempt the token estimate before and
-    after.  Each attempt's calls are one window partition, bounded by its
-    step budget.
+    60; while still over budget, arguments of calls before the last three steps
+    with calls are cut to 200, then 90; at last, every result is cut to 400.  A
+    cut keeps the head and appends a marker.  Returns one row per tool call with
+    its result and arguments before and after, and per attempt the token
+    estimate before and after.  Each attempt's calls are one window partition,
+    bounded by its step budget.
     """
-    calls = transcript_explode(attempts).filter(F.col("call_pos").isNotNull())
-    w_all = Window.partitionBy("attempt_id")
-    w_rev = Window.partitionBy("attempt_id").orderBy(F.col("step_pos").desc(), F.col("call_pos").desc())
-    base = attempts.select("attempt_id", transcript_chars(F.col("transcript")).alias("_chars"))
-    c = calls.join(base, on="attempt_id").withColumn("_back", F.row_number().over(w_rev))
-    c = c.withColumn("_len0", _len(F.col("result")))
-
-    def cut(col: Column, limit: int, cond: Column) -> Column:
-        long = F.char_length(col) > limit
-        return F.when(cond & F.coalesce(long, F.lit(False)),
-                      F.concat(F.substring(col, 1, limit), F.lit(MARKER))).otherwise(col)
-
-    def over_budget(col: str) -> Column:
-        delta = F.sum(_len(F.col(col)) - F.col("_len0")).over(w_all)
-        return F.floor((F.col("_chars") + delta) / F.lit(CHARS_PER_TOKEN)) > budget
-
-    c = c.withColumn("r1", cut(F.col("result"), ABRIDGE_TO, F.col("_back") > KEEP_FULL_RESULTS))
-    prev = "r1"
-    for i, limit in enumerate(SQUEEZE_TO):
-        name = f"r{i + 2}"
-        c = c.withColumn(f"_over{i}", over_budget(prev))
-        c = c.withColumn(name, F.when(F.col(f"_over{i}"), cut(F.col(prev), limit, F.col("_back") > SQUEEZE_KEEP))
-                         .otherwise(F.col(prev)))
-        prev = name
-    c = c.withColumn("_over_last", over_budget(prev))
-    c = c.withColumn("abridged", F.when(F.col("_over_last"), cut(F.col(prev), LAST_RESORT, F.lit(True)))
-                     .otherwise(F.col(prev)))
-    after = F.floor((F.col("_chars") + F.sum(_len(F.col("abridged")) - F.col("_len0")).over(w_all))
-                    / F.lit(CHARS_PER_TOKEN)).cast("bigint")
-    return c.select(
+    whole = Window.partitionBy("attempt_id")
+    latest_call = whole.orderBy(F.col("step_pos").desc(), F.col("call_pos").desc())
+    latest_step = whole.orderBy(F.col("step_pos").desc())
+    chars = attempts.select("attempt_id", transcript_chars(F.col("transcript")).alias("chars"))
+    calls = (
+        transcript_explode(attempts).where("call_pos is not null").join(chars, "attempt_id")
+        .withColumns({"back": F.row_number().over(latest_call), "steps_back": F.dense_rank().over(latest_step)})
+        .withColumns({"result_after": F.col("result"), "args_after": F.col("args")})
+    )
+
+    def size(result: str, args: str) -> Column:
+        values = F.aggregate(F.coalesce(F.col(args), F.array()), F.lit(0).cast("bigint"), lambda n, a: n + _len(a["value"]))
+        return _len(F.col(result)) + values
+
+    saved = F.sum(size("result", "args") - size("result_after", "args_after")).over(whole)
+    tokens = F.floor((F.col("chars") - saved) / F.lit(CHARS_PER_TOKEN)).cast("bigint")
+
+    def cut(text: Column, limit: int) -> Column:
+        return F.when(F.char_length(text) > limit, F.concat(F.substring(text, 1, limit), F.lit(MARKER))).otherwise(text)
+
+    def shorter_args(limit: int) -> Column:
+        return F.transform("args", lambda a: a.withField("value", cut(a["value"], limit)))
+
+    older = F.col("back") > SQUEEZE_KEEP
+    passes = [("result_after", older, cut(F.col("result"), limit)) for limit in SQUEEZE_TO]
+    passes += [("args_after", F.col("steps_back") > KEEP_FULL_STEPS, shorter_args(limit)) for limit in ARGUMENTS_TO]
+    passes += [("result_after", F.lit(True), cut(F.col("result_after"), LAST_RESORT))]
+    calls = calls.withColumn(
+        "result_after", F.when(F.col("back") > KEEP_FULL_RESULTS, cut(F.col("result"), ABRIDGE_TO)).otherwise(F.col("result")))
+    for column, chosen, shorter in passes:
+        calls = calls.withColumn("over", tokens > budget).withColumn(
+            column, F.when(F.col("over") & chosen, shorter).otherwise(F.col(column)))
+    return calls.select(
         "attempt_id", "step_pos", "call_pos", "tool",
-        F.col("result").alias("result_before"), F.col("abridged").alias("result_after"),
-        F.floor(F.col("_chars") / F.lit(CHARS_PER_TOKEN)).cast("bigint").alias("tokens_before"),
-        after.alias("tokens_after"))
+        F.col("result").alias("result_before"), "result_after",
+        F.floor(F.col("chars") / F.lit(CHARS_PER_TOKEN)).cast("bigint").alias("tokens_before"),
+        tokens.alias("tokens_after"), F.col("args").alias("args_before"), "args_after")
