@@ -205,7 +205,8 @@ def apply_quality_rules(
     ``keep`` names further columns to return.
     """
     measured = tables.kept(measures(docs, id_col, text_col, (stratum, *keep)), "quality-measures")
-    known = labels.select(F.col(id_col).alias("_id"), F.col(label).alias("_label"))
+    # A repeated row is no further evidence.
+    known = labels.select(F.col(id_col).alias("_id"), F.col(label).alias("_label")).distinct()
     limits = cutoffs(measured.join(known, F.col(id_col) == F.col("_id")), "_label", stratum)
     return judge(measured, limits, stratum)
 

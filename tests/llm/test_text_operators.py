@@ -284,6 +284,13 @@ def test_cutoffs_need_evidence_and_keep_their_promise(spark):
     assert quality_rules.apply_quality_rules(docs.limit(0), labels).count() == 0
 
 
+def test_repeated_labels_are_no_further_evidence(spark):
+    rows = [(i, words(random.Random(i), 30) if i < 20 else words(random.Random(i), 30).replace(" ", "### "), "fr") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 20)) for i, _, _ in rows] * 50, "doc_id long, quality int")
+    assert all(r.kept for r in quality_rules.apply_quality_rules(docs, labels).collect())
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
 
