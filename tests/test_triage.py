@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from faultline.plans import incidents as I
 from faultline.plans import triage as D
+from faultline.sources import storage
 from faultline.sources.tables import read_raw
 
-from conftest import DATA_SETS, SMALL, TINY, assert_same_rows, duck
+from conftest import DATA_SETS, SMALL, TINY, assert_same_rows, duck, rows_of_spark
 
 # rule -> (reference SQL, the incident it is meant to expose)
 CASES = {
@@ -81,6 +82,17 @@ def test_each_rule_fires_more_on_its_incident(spark):
     assert mismatched[1] > mismatched[0]
 
 
+def test_sweep_writes_each_incident_and_reads_no_source_table_again(spark):
+    raw = read_raw(spark, TINY)
+    catalogue = spark.createDataFrame([(i,) for i in ("category_case", "fx_inverted", "unknown")], "incident_id string")
+    folder = storage.run_dir(spark, "test")
+    clean = storage.persist_tables(spark, {"clean": D.triage_all_rules(raw, raw["products"])}, folder)["clean"]
+    sweep = D.triage_sweep(raw, catalogue, I.INJECTORS, clean, f"{folder}/incidents")
+    assert {path.split("/")[-2] for path in sweep.inputFiles()} == {
+        "clean.parquet", "category_case.parquet", "fx_inverted.parquet"}
+    assert rows_of_spark(sweep) == rows_of_spark(D.triage_sweep(raw, catalogue, I.INJECTORS, clean))
+
+
 def test_trap_exact_and_conflicting_duplicates_are_told_apart(spark):
     """Replayed lines are exact repeats; backfilled lines conflict on price."""
     raw = read_raw(spark, TINY)
