@@ -61,3 +61,8 @@ def test_costs_follow_from_touched_months_and_changed_products(spark):
     assert sorted((r.sku, r.month, r.after, r.n, r.wq) for r in found) == [
         ("a", 1, 0, 2, 20), ("a", 1, 1, 2, 30), ("b", 1, 0, 5, 50), ("b", 1, 1, 5, 60),
         *[("b", month, after, 5, 50) for month in (2, 3) for after in (0, 1)]]
+
+
+def test_written_tables_are_compressed_well(spark):
+    path = storage.write_table(spark.range(9), storage.run_dir(spark, "test"), "t")
+    assert all(".zstd." in name for name in spark.read.parquet(path).inputFiles())
