@@ -45,6 +45,15 @@ def salted_lookup(
     return joined.drop(SALT)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` to all of the session's shuffle partitions.
+
+    Spark joins small partitions by their bytes, and ids take up few: a task could
+    get tens of millions of rows to sort.  Joins on the same keys keep this number.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row of df.
 

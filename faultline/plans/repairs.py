@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from faultline.functions import exact as X
 from faultline.functions.domain import canonical_category, currency_of_country, in_dates
 from faultline.names import RAW_TABLES
-from faultline.operators.joins import salted_lookup
+from faultline.operators.joins import salted_lookup, spread
 from faultline.operators.rewrite import keep_first, rows_of_orders, set_where, set_where_orders, swap_where
 from faultline.plans.incidents import OFFSET
 
@@ -190,7 +190,7 @@ def quarantine(raw: Tables) -> DataFrame:
     lines = raw["order_lines"]
     products = raw["products"]
     kept = F.col("status") != "cancelled"
-    line_orders = lines.select("order_id").distinct()
+    line_orders = spread(lines.select("order_id"), "order_id").distinct()
     lost = (h.filter(kept & in_dates(F.col("order_ts"), "2024-09-20", None))
              .join(line_orders, on="order_id", how="left_anti")
              .select(F.lit("source_rows_deleted").alias("reason"),

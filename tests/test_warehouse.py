@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from faultline.plans import warehouse as W
+from faultline.plans.repairs import quarantine
 from faultline.sources.tables import read_raw
 
-from conftest import DATA_SETS, assert_same_rows, duck
+from conftest import DATA_SETS, TINY, assert_same_rows, duck
 
 CASES = {
     "stg_orders": W.STG_ORDERS_SQL,
@@ -53,3 +54,10 @@ def test_line_amount_equals_wide_decimal_product(spark, folder):
         fast = X.line_amount("quantity", "unit_price", "discount_pct")
         differ = lines.filter(~fast.eqNullSafe(wide("quantity", "unit_price", "discount_pct")))
         assert differ.count() == 0
+
+
+@pytest.mark.parametrize("build", [quarantine])
+def test_orders_are_dealt_to_all_partitions(spark, build):
+    # Spark joins partitions by their bytes, and a task would get too many orders.
+    plan = build(read_raw(spark, TINY))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
