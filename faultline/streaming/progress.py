@@ -35,8 +35,11 @@ def add_status(latest: DataFrame, batch_id: int, folder: str) -> None:
         os.path.join(folder, STATUS))
 
 
-def start(spark: SparkSession, data_dir: str, folder: str, files_per_batch: int = 1):
-    """Start (or resume) the progress stream; returns the StreamingQuery."""
+def start(spark: SparkSession, data_dir: str, folder: str, files_per_batch: int | None = None):
+    """Start (or resume) the progress stream; returns the StreamingQuery.
+
+    By default a batch takes all files that have arrived, since each batch goes through the whole state.
+    """
     stream = read_stream(spark, data_dir, "heartbeats", files_per_batch)
 
     return (latest_per_model(stream).writeStream.outputMode("complete")

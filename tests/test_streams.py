@@ -110,3 +110,12 @@ def test_scoring_run_resumes_without_rescoring(spark):
     # a third run finds nothing left to score
     again = S.scoring_run(spark, attempts, catalogue, marts, impacts, folder)
     assert again.count() == len(rows)
+
+
+def test_one_batch_takes_all_heartbeats_that_have_arrived(spark):
+    source, folder = _fresh(), _fresh()
+    heartbeats = read_table(spark, SMALL, "heartbeats")
+    heartbeats.repartition(3).write.parquet(os.path.join(source, "heartbeats.parquet"))
+    got = progress.progress_stream(spark, source, folder).first()
+    assert got == Rep.progress_merge(heartbeats).first()
+    assert spark.read.parquet(os.path.join(folder, progress.STATUS)).count() == 1
