@@ -80,3 +80,9 @@ def test_an_unreadable_reference_gives_a_row(spark):
     bad = rows.pop("fct_shipment_performance")
     assert (bad.ok, bad.jaccard) == (False, 0.0) and bad.error
     assert all(r.exact for r in rows.values()) and len(rows) == 4
+
+
+def test_compared_rows_are_moved_once(spark):
+    df = spark.createDataFrame([("a", 1.0, 1)], SCHEMA)
+    plan = overlap_many(df, [("c", df)])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(k#") == 1
