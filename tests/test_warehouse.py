@@ -61,3 +61,10 @@ def test_orders_are_dealt_to_all_partitions(spark, build):
     # Spark joins partitions by their bytes, and a task would get too many orders.
     plan = build(read_raw(spark, TINY))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("sums", [W.month_sums, W.sku_month_sums])
+def test_monthly_sums_join_orders_once(spark, sums):
+    # Each further join and grouping by order takes memory of its own in the same task.
+    plan = sums(read_raw(spark, TINY))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
